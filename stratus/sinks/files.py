@@ -50,9 +50,23 @@ def partitioned_overwrite(df: DataFrame, path: str, partition_cols, fmt: str = "
 def snapshot_csv(df: DataFrame, base_path: str, stamp_col: str = "run_stamp") -> None:
     """Add time-stamped CSV snapshots under ``base_path/<stamp_col>=<stamp>/``, with a header.
 
-    Earlier runs stay; writing a stamp again replaces only that stamp's folder.
+    Earlier runs stay; writing a stamp again replaces only that stamp's folder.  Rows are
+    clustered by stamp first, so each stamp's folder is written by one task as one file instead
+    of one small file per task per stamp.
     """
-    partitioned_overwrite(df, base_path, stamp_col, fmt="csv", header=True, **_PLAIN_CSV)
+    partitioned_overwrite(cluster_by(df, stamp_col), base_path, stamp_col, fmt="csv",
+                          header=True, **_PLAIN_CSV)
+
+
+def cluster_by(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-cluster rows by ``cols`` over the session's shuffle partition count.
+
+    Used before partitioned writes: every output folder is written by a single task, and the
+    explicit partition count keeps the writers parallel (an unnumbered repartition of a small
+    input may be coalesced by AQE into one task that then creates every folder in turn).
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
 
 
 def raw_document_append(df: DataFrame, target: str, body_col: str = "body",
