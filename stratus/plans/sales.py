@@ -238,7 +238,7 @@ def run_customer_name_variants(spark: SparkSession, tables_dir: str) -> DataFram
     return customer_name_variants(_sales(spark, tables_dir))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfkc(text):
     import unicodedata
     return text.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s))
