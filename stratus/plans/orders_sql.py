@@ -73,3 +73,6 @@ SELECT CAST(CAST(timezone('UTC', ordered_at) AS DATE) AS TIMESTAMP) AT TIME ZONE
        COUNT(*) AS lines, SUM(total) AS gross, SUM(final_price) AS net
 FROM ({PRICED.format(source=UNIQUE_LINES)}) GROUP BY 1, 2
 """
+
+SALES_REPORT_STREAM = "SELECT order_id, line_no, customer, product, quantity, total, discount, final_price FROM (" + \
+    PRICED.format(source="order_lines") + ")"

@@ -96,6 +96,10 @@ obs AS (
          arg_max(country, response_id) AS country, arg_max(humidity, response_id) AS humidity,
          arg_max(wind_speed, response_id) AS wind_speed,
          arg_max(sunrise_s, response_id) AS sunrise_s, arg_max(sunset_s, response_id) AS sunset_s,
+         arg_max(city, response_id) AS city, arg_max(description, response_id) AS description,
+         arg_max(feels_like_f, response_id) AS feels_like_f, arg_max(pressure, response_id) AS pressure,
+         arg_max(cloudiness, response_id) AS cloudiness,
+         arg_max_null(visibility, response_id) AS visibility,
          COUNT(DISTINCT response_id) AS responses, MIN(requested_at) AS first_requested_at,
          MAX(requested_at) AS last_requested_at
   FROM valid GROUP BY location_id, dt)"""
@@ -267,3 +271,41 @@ FROM obs GROUP BY 1, 2, 3
 """
 
 RESPONSE_LANDING = "SELECT DISTINCT ON (response_id) * FROM weather_responses"
+
+OBSERVATION_HISTORY_TABLE = f"""WITH {OBS}
+SELECT location_id, to_timestamp(dt) AS observed_at, CAST(make_timestamp((dt + tz) * 1000000) AS DATE) AS local_date,
+       tz AS offset_s, city, country, condition AS weather, description, temperature_f, feels_like_f,
+       pressure, humidity, wind_speed, cloudiness, visibility
+FROM obs
+"""
+
+_SNAPSHOT_COLUMNS = ("response_id, run_stamp, city, country, weather, description, temperature_f, "
+                     "feels_like_f, min_temp_f, max_temp_f, pressure, humidity, wind_speed, cloudiness, "
+                     "visibility, recorded_at, sunrise, sunset")
+
+WEATHER_ARCHIVE = f"""WITH {VALID}
+SELECT {_SNAPSHOT_COLUMNS}, TIMESTAMPTZ '2026-04-01 00:00:00+00' AS created_at FROM valid
+"""
+
+# Catch-up from 2026-01-01 00:00 UTC up to the latest request time, in 5-minute slices.
+CATCHUP_SLICES = """
+WITH b AS (SELECT epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') AS s0, MAX(requested_at) AS now
+           FROM weather_responses),
+k AS (SELECT r.response_id, r.location_id, r.requested_at,
+             b.s0 + ((epoch_us(r.requested_at) - b.s0) // 300000000) * 300000000 AS slice_us
+      FROM weather_responses r, b
+      WHERE r.requested_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND r.requested_at <= b.now)
+SELECT response_id, location_id, requested_at, make_timestamptz(slice_us) AS slice_start,
+       make_timestamptz(slice_us + 300000000) AS slice_end
+FROM k
+"""
+
+SNAPSHOT_BACKFILL = f"""WITH {VALID}
+SELECT response_id,
+       strftime(make_timestamp(epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00')
+         + ((epoch_us(requested_at) - epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00')) // 300000000) * 300000000),
+         '%Y%m%d_%H%M%S') AS run_stamp,
+       city, country, weather, description, temperature_f, feels_like_f, min_temp_f, max_temp_f,
+       pressure, humidity, wind_speed, cloudiness, visibility, recorded_at, sunrise, sunset
+FROM valid WHERE requested_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""

@@ -53,6 +53,11 @@ CASES = {
     "location_coverage": (weather.run_location_coverage, weather_sql.LOCATION_COVERAGE),
     "silent_locations": (weather.run_silent_locations, weather_sql.SILENT_LOCATIONS),
     "archive_compaction": (weather.run_archive_compaction, weather_sql.ARCHIVE_COMPACTION),
+    "observation_history_table": (weather.run_observation_history_table,
+                                  weather_sql.OBSERVATION_HISTORY_TABLE),
+    "weather_archive": (weather.run_weather_archive, weather_sql.WEATHER_ARCHIVE),
+    "catchup_slices": (weather.run_catchup_slices, weather_sql.CATCHUP_SLICES),
+    "snapshot_backfill": (weather.run_snapshot_backfill, weather_sql.SNAPSHOT_BACKFILL),
 }
 
 DATASETS = ["sf0.001", "odd"]
