@@ -22,6 +22,11 @@ def _shifted_seconds(epoch_s, offset_s=None) -> Column:
     return seconds
 
 
+def _two(c: Column) -> Column:
+    """Zero-padded two-digit text of a small non-negative integer (cheaper than format_string)."""
+    return F.lpad(c.cast("string"), 2, "0")
+
+
 def _split(seconds: Column):
     """(date, hour, minute, second) of a count of seconds since 1970-01-01 00:00:00."""
     days = F.floor(seconds / F.lit(86400))
@@ -39,7 +44,7 @@ def epoch_to_local(epoch_s, offset_s=None) -> Column:
 def local_wall_text(epoch_s, offset_s=None) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of epoch seconds at a fixed UTC offset."""
     d, h, m, s = _split(_shifted_seconds(epoch_s, offset_s))
-    return F.concat(d.cast("string"), F.lit(" "), F.format_string("%02d:%02d:%02d", h, m, s))
+    return F.concat(d.cast("string"), F.lit(" "), _two(h), F.lit(":"), _two(m), F.lit(":"), _two(s))
 
 
 def utc_seconds(ts) -> Column:
@@ -68,11 +73,11 @@ def format_offset(offset_s) -> Column:
     o = as_col(offset_s).cast("long")
     a = F.abs(o)
     sign = F.when(o < 0, F.lit("-")).otherwise(F.lit("+"))
-    hhmm = F.format_string("%s%02d:%02d", sign, F.floor(a / 3600), F.floor(F.pmod(a, F.lit(3600)) / 60))
+    hhmm = F.concat(sign, _two(F.floor(a / 3600)), F.lit(":"), _two(F.floor(F.pmod(a, F.lit(3600)) / 60)))
     secs = F.pmod(a, F.lit(60))
     return F.when(o.isNull(), F.lit(None).cast("string")) \
         .when(secs == 0, hhmm) \
-        .otherwise(F.concat(hhmm, F.format_string(":%02d", secs)))
+        .otherwise(F.concat(hhmm, F.lit(":"), _two(secs)))
 
 
 def format_offset_time(epoch_s, offset_s) -> Column:
@@ -83,8 +88,7 @@ def format_offset_time(epoch_s, offset_s) -> Column:
 def run_stamp(ts) -> Column:
     """A run time as ``yyyyMMdd_HHmmss`` in UTC, the key of a snapshot folder."""
     d, h, m, s = _split(utc_seconds(ts))
-    return F.concat(F.regexp_replace(d.cast("string"), "-", ""), F.lit("_"),
-                    F.format_string("%02d%02d%02d", h, m, s))
+    return F.concat(F.date_format(d, "yyyyMMdd"), F.lit("_"), _two(h), _two(m), _two(s))
 
 
 def ingest_time(run_ts=None) -> Column:

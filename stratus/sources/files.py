@@ -7,9 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus import schemas
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    With ``spread`` an input that the scan splits into fewer partitions than the cluster has
+    cores (one large row group, say) is spread round-robin over all cores, so CPU-heavy parsing
+    is not confined to one task.  Large inputs already scan as many splits and are left as they
+    are, so at scale this adds no shuffle.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
