@@ -22,17 +22,18 @@ def _bucket(order_col: str, bucket_seconds: int, is_timestamp: bool):
 
 def with_previous(df: DataFrame, key: str, order_col: str, carry: list[str],
                   prefix: str = "prev_", bucket_seconds: int = DAY_SECONDS,
-                  is_timestamp: bool = False) -> DataFrame:
+                  is_timestamp: bool = False, bucket_col: str | None = None) -> DataFrame:
     """Add ``prev_<c>`` for ``order_col`` and each ``carry`` column: the row just before in the key.
 
     ``df`` must hold at most one row per (key, order_col).  The first row of a key gets nulls.
+    ``bucket_col`` names an existing bucket column (monotone in ``order_col``); when ``df`` is
+    already hash-partitioned by (key, bucket_col) the in-bucket work needs no further shuffle.
     """
     cols = [order_col, *carry]
-    b = "_bucket"
-    staged = df.withColumn(b, _bucket(order_col, bucket_seconds, is_timestamp))
+    b = bucket_col or "_bucket"
+    staged = df if bucket_col else df.withColumn(b, _bucket(order_col, bucket_seconds, is_timestamp))
     w_in = Window.partitionBy(key, b).orderBy(order_col)
-    for c in cols:
-        staged = staged.withColumn(prefix + c, F.lag(c).over(w_in))
+    staged = staged.withColumns({prefix + c: F.lag(c).over(w_in) for c in cols})
     # Last row of every (key, bucket), then the last row of the previous non-empty bucket.
     lasts = staged.groupBy(key, b).agg(
         F.max_by(F.struct(*cols), F.col(order_col)).alias("_last"))
@@ -40,32 +41,43 @@ def with_previous(df: DataFrame, key: str, order_col: str, carry: list[str],
     carry_in = lasts.select(key, b, F.lag("_last").over(w_b).alias("_from_prev"))
     joined = staged.join(carry_in, [key, b], "left") \
         .withColumn("_first_in_bucket", F.col(prefix + order_col).isNull())
-    for c in cols:
-        joined = joined.withColumn(
-            prefix + c, F.when(F.col("_first_in_bucket"), F.col(f"_from_prev.{c}"))
-            .otherwise(F.col(prefix + c)))
-    return joined.drop(b, "_from_prev", "_first_in_bucket")
+    joined = joined.withColumns({
+        prefix + c: F.when(F.col("_first_in_bucket"), F.col(f"_from_prev.{c}")).otherwise(F.col(prefix + c))
+        for c in cols})
+    drop = ["_from_prev", "_first_in_bucket"] + ([] if bucket_col else [b])
+    return joined.drop(*drop)
 
 
 def running_count(df: DataFrame, key: str, order_cols: list[str], flag_col: str,
                   out_col: str, bucket_col_source: str, bucket_seconds: int = DAY_SECONDS,
-                  is_timestamp: bool = False) -> DataFrame:
+                  is_timestamp: bool = False, bucket_col: str | None = None) -> DataFrame:
     """Add ``out_col``: number of rows with ``flag_col`` true up to and including this row.
 
-    Rows of a key are ordered by ``order_cols`` (the first of which, ``bucket_col_source``,
-    must be monotone with the order).  Computed as an in-bucket running sum plus the total of
-    all earlier buckets of the key.
+    Rows of a key are ordered by ``order_cols`` (the bucket, from ``bucket_col_source`` or the
+    existing ``bucket_col``, must be monotone with that order).  Computed as an in-bucket
+    running sum plus the total of all earlier buckets of the key.
     """
-    b = "_bucket"
-    flag = F.col(flag_col).cast("long")
-    staged = df.withColumn(b, _bucket(bucket_col_source, bucket_seconds, is_timestamp)) \
-        .withColumn("_flag", flag)
+    b = bucket_col or "_bucket"
+    staged = df if bucket_col else df.withColumn(b, _bucket(bucket_col_source, bucket_seconds, is_timestamp))
+    staged = staged.withColumn("_flag", F.col(flag_col).cast("long"))
     w_in = Window.partitionBy(key, b).orderBy(*order_cols) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = staged.withColumn("_local", F.sum("_flag").over(w_in))
     totals = staged.groupBy(key, b).agg(F.sum("_flag").alias("_bucket_total"))
     w_b = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, b, F.coalesce(F.sum("_bucket_total").over(w_b), F.lit(0)).alias("_offset"))
-    return staged.join(offsets, [key, b], "left") \
-        .withColumn(out_col, F.col("_offset") + F.col("_local")) \
-        .drop(b, "_flag", "_local", "_offset")
+    out = staged.join(offsets, [key, b], "left") \
+        .withColumn(out_col, F.col("_offset") + F.col("_local"))
+    drop = ["_flag", "_local", "_offset"] + ([] if bucket_col else [b])
+    return out.drop(*drop)
+
+
+def cluster_by_day(df: DataFrame, key: str, seconds_col, bucket_col: str = "_day",
+                   bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Add ``bucket_col`` (day number of ``seconds_col``) and hash-partition by (key, bucket).
+
+    Aggregations grouped by (key, bucket, ...) and the bucketed sequence operators then all run
+    on this one partitioning, so a chain of them costs a single shuffle of the input.
+    """
+    c = F.col(seconds_col) if isinstance(seconds_col, str) else seconds_col
+    return df.withColumn(bucket_col, F.floor(c / F.lit(bucket_seconds))).repartition(key, bucket_col)

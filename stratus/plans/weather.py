@@ -173,8 +173,11 @@ def run_flat_observation_archive(spark: SparkSession, tables_dir: str) -> DataFr
 # --- observations ---------------------------------------------------------------------------
 
 def _observations(responses: DataFrame, values: dict[str, Column],
-                  extra_aggs: list[Column] | None = None) -> DataFrame:
-    return distinct_observations(valid_responses(responses), values, extra_aggs)
+                  extra_aggs: list[Column] | None = None, day_bucket: str | None = None) -> DataFrame:
+    return distinct_observations(valid_responses(responses), values, extra_aggs, day_bucket)
+
+
+DAY = "_day"
 
 
 def observation_dedup(responses: DataFrame) -> DataFrame:
@@ -253,8 +256,8 @@ def run_condition_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def temperature_change(responses: DataFrame) -> DataFrame:
     """Each observation's temperature change against the location's previous observation."""
-    obs = _observations(responses, {"temperature_f": temperature_f()})
-    prev = with_previous(obs, "location_id", "dt", ["temperature_f"])
+    obs = _observations(responses, {"temperature_f": temperature_f()}, day_bucket=DAY)
+    prev = with_previous(obs, "location_id", "dt", ["temperature_f"], bucket_col=DAY)
     return prev.select("location_id", _obs_time().alias("observed_at"), "temperature_f",
                        F.timestamp_seconds("prev_dt").alias("prev_observed_at"),
                        (F.col("temperature_f") - F.col("prev_temperature_f")).alias("delta_f"))
@@ -266,8 +269,8 @@ def run_temperature_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def observation_gaps(responses: DataFrame, max_gap: int = 1800) -> DataFrame:
     """Consecutive observations of a location more than ``max_gap`` seconds apart."""
-    obs = _observations(responses, {})
-    prev = with_previous(obs, "location_id", "dt", [])
+    obs = _observations(responses, {}, day_bucket=DAY)
+    prev = with_previous(obs, "location_id", "dt", [], bucket_col=DAY)
     return prev.filter(F.col("dt") - F.col("prev_dt") > max_gap).select(
         "location_id", F.timestamp_seconds("prev_dt").alias("gap_start"),
         _obs_time().alias("gap_end"), (F.col("dt") - F.col("prev_dt")).alias("gap_s"))
@@ -283,12 +286,12 @@ def weather_episodes(responses: DataFrame, max_gap: int = 1800) -> DataFrame:
     Gaps-and-islands: a row starts an episode when its condition differs from the previous
     observation's or the gap is too long; a running count of starts numbers the episodes.
     """
-    obs = _observations(responses, {"condition": first_condition("main")})
-    prev = with_previous(obs, "location_id", "dt", ["condition"])
+    obs = _observations(responses, {"condition": first_condition("main")}, day_bucket=DAY)
+    prev = with_previous(obs, "location_id", "dt", ["condition"], bucket_col=DAY)
     starts = prev.withColumn("_start", F.col("prev_dt").isNull()
                              | (F.col("condition") != F.col("prev_condition"))
                              | (F.col("dt") - F.col("prev_dt") > max_gap))
-    numbered = running_count(starts, "location_id", ["dt"], "_start", "_episode", "dt")
+    numbered = running_count(starts, "location_id", ["dt"], "_start", "_episode", "dt", bucket_col=DAY)
     return numbered.groupBy("location_id", "_episode").agg(
         F.first("condition").alias("condition"),
         F.min("dt").alias("_first"), F.max("dt").alias("_last"),
@@ -347,8 +350,8 @@ def run_approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> Da
 
 def timezone_changes(responses: DataFrame) -> DataFrame:
     """Observations whose reported UTC offset differs from the location's previous observation."""
-    obs = _observations(responses, {"tz": payload("timezone")})
-    prev = with_previous(obs, "location_id", "dt", ["tz"])
+    obs = _observations(responses, {"tz": payload("timezone")}, day_bucket=DAY)
+    prev = with_previous(obs, "location_id", "dt", ["tz"], bucket_col=DAY)
     return prev.filter(F.col("prev_tz").isNotNull() & (F.col("tz") != F.col("prev_tz"))).select(
         "location_id", _obs_time().alias("changed_at"),
         F.col("prev_tz").alias("old_offset_s"), F.col("tz").alias("new_offset_s"))
@@ -451,10 +454,12 @@ def error_streaks(responses: DataFrame, min_fetches: int = 3) -> DataFrame:
     location precede it, so a running count of successes (bucketed by day, see
     :mod:`stratus.operators.sequences`) identifies every streak without a per-location sort.
     """
-    fetches = _fetches(responses).withColumn(
-        "_ok", F.col("status").isNotNull() & (F.col("status") == 200))
+    from stratus.operators.sequences import cluster_by_day
+    fetches = cluster_by_day(responses.drop("body"), "location_id", F.unix_seconds("requested_at"), DAY) \
+        .dropDuplicates(["location_id", DAY, "response_id"]) \
+        .withColumn("_ok", F.col("status").isNotNull() & (F.col("status") == 200))
     numbered = running_count(fetches, "location_id", ["requested_at", "response_id"], "_ok",
-                             "_streak", "requested_at", is_timestamp=True)
+                             "_streak", "requested_at", bucket_col=DAY)
     failed = numbered.filter(~F.col("_ok"))
     order = F.struct("requested_at", "response_id")
     return failed.groupBy("location_id", "_streak").agg(
