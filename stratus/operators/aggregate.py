@@ -35,3 +35,14 @@ def approx_quantiles(df: DataFrame, keys, value, quantiles: dict[str, float],
     )
     return agg.select(*keys, count_alias,
                       *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
+
+
+def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (a total, a median) to every row of ``df``.
+
+    ``scalars`` must be a global aggregate, so it holds exactly one row whatever the input size;
+    it is broadcast and joined on a constant key, which keeps the plan a plain broadcast
+    equi-join instead of a nested-loop product.
+    """
+    return df.withColumn("_one", F.lit(1)).join(
+        F.broadcast(scalars.withColumn("_one", F.lit(1))), "_one").drop("_one")

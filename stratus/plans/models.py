@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.operators.observations import distinct_observations, first_condition, payload, valid_responses
+from stratus.operators.aggregate import with_scalars
 from stratus.plans.weather import LOCATIONS, TABLE, temperature_f
 from stratus.sources import read_table
 
@@ -144,8 +145,8 @@ def visibility_imputation(responses: DataFrame, neighbour_s: int = 3 * 3600) ->
     overall = obs.agg(F.percentile_approx("visibility", 0.5, 1000).cast("double").alias("_all_median"))
     joined = staged.withColumn("_band", band) \
         .join(by_band, ["location_id", "_band"], "left") \
-        .join(by_loc, "location_id", "left") \
-        .crossJoin(F.broadcast(overall))
+        .join(by_loc, "location_id", "left")
+    joined = with_scalars(joined, overall)
     filled = F.coalesce(F.col("visibility"), neighbours, F.col("_band_median"),
                         F.col("_loc_median"), F.col("_all_median"))
     method = F.when(F.col("visibility").isNotNull(), "observed") \

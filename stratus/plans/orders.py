@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions import trim_ws, upper_name, utc_date
-from stratus.operators.aggregate import approx_quantiles
+from stratus.operators.aggregate import approx_quantiles, with_scalars
 from stratus.operators.cleaning import dedup_by_key
 from stratus.operators.pricing import price_lines
 from stratus.session import new_run_dir
@@ -214,7 +214,7 @@ def customer_segments(lines: DataFrame, as_of=None) -> DataFrame:
         .withColumn("monetary", F.coalesce("net", F.lit(0.0)))
     if as_of is None:
         # One-row aggregate joined back as a broadcast: the latest order time of all customers.
-        cust = cust.crossJoin(F.broadcast(cust.agg(F.max("last_ordered_at").alias("_ref"))))
+        cust = with_scalars(cust, cust.agg(F.max("last_ordered_at").alias("_ref")))
     else:
         cust = cust.withColumn("_ref", F.lit(as_of).cast("timestamp"))
     cust = cust.withColumn("recency_days",
@@ -224,7 +224,7 @@ def customer_segments(lines: DataFrame, as_of=None) -> DataFrame:
         F.percentile_approx("recency_days", probs, 1000).alias("_r"),
         F.percentile_approx("orders", probs, 1000).alias("_f"),
         F.percentile_approx("monetary", probs, 1000).alias("_m"))
-    cust = cust.crossJoin(F.broadcast(cuts))
+    cust = with_scalars(cust, cuts)
 
     def score(col, cuts_col, higher_is_better=True):
         s = F.lit(1)

@@ -20,7 +20,7 @@ from stratus.functions import (
     upper_name,
     utc_date,
 )
-from stratus.operators.aggregate import approx_quantiles, grouped_sum
+from stratus.operators.aggregate import approx_quantiles, grouped_sum, with_scalars
 from stratus.operators.cleaning import (
     SALES_TEXT_FIELDS,
     all_present,
@@ -136,8 +136,7 @@ def region_revenue_share(sales: DataFrame) -> DataFrame:
     """Each region's revenue and its share of the total of all non-null region revenues."""
     per_region = region_revenue(sales).withColumnRenamed("region_revenue", "revenue")
     total = per_region.agg(F.sum("revenue").alias("_total"))
-    # The total is a one-row aggregate: a broadcast nested-loop join of a single row.
-    return per_region.crossJoin(F.broadcast(total)).select(
+    return with_scalars(per_region, total).select(
         "region", "revenue",
         F.when((F.col("_total") != 0) & F.col("revenue").isNotNull(),
                F.col("revenue") / F.col("_total")).alias("share"))

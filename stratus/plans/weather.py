@@ -580,15 +580,15 @@ def payload_field_paths(responses: DataFrame, max_depth: int = 64) -> DataFrame:
 
     Bodies are parsed once into VARIANT; each level expands objects into members and arrays into
     elements with plain ``explode``.  Levels are unrolled until one comes out empty, so nesting of
-    any depth (up to ``max_depth``) is walked.
+    any depth (up to ``max_depth``) is walked.  Each level of still-nested values is checkpointed
+    (a reliable checkpoint under ``spark.checkpoint.dir``), so testing it for emptiness and
+    expanding it further never re-parses the bodies.
     """
-    v = F.expr("try_parse_json(body)")
-    roots = responses.select("response_id", v.alias("v")) \
-        .filter(F.expr("try_variant_get(v, '$', 'map<string,variant>')").isNotNull()) \
-        .select("response_id", F.lit("").alias("path"), "v")
-    level = roots.persist()
+    is_object = F.expr("try_variant_get(v, '$', 'map<string,variant>')").isNotNull()
+    is_array = F.expr("try_variant_get(v, '$', 'array<variant>')").isNotNull()
+    level = responses.select("response_id", F.lit("").alias("path"),
+                             F.expr("try_parse_json(body)").alias("v")).filter(is_object)
     found = []
-    cached = [level]
     for _ in range(max_depth):
         members = level.select(
             "response_id", "path",
@@ -601,24 +601,21 @@ def payload_field_paths(responses: DataFrame, max_depth: int = 64) -> DataFrame:
             "response_id", F.concat(F.col("path"), F.lit("[]")).alias("path"),
             F.explode(F.expr("try_variant_get(v, '$', 'array<variant>')")).alias("v"))
         found.append(members.select("response_id", F.col("path").alias("field_path")))
-        nested = members.unionByName(elements).filter(
-            F.expr("try_variant_get(v, '$', 'map<string,variant>')").isNotNull()
-            | F.expr("try_variant_get(v, '$', 'array<variant>')").isNotNull()).persist()
-        cached.append(nested)
+        nested = members.unionByName(elements).filter(is_object | is_array).checkpoint(eager=True)
         if nested.isEmpty():
             break
         level = nested
     paths = found[0]
     for f in found[1:]:
         paths = paths.unionByName(f)
-    return paths, cached
+    return paths
 
 
 def unknown_fields_inventory(responses: DataFrame) -> DataFrame:
     """Field paths outside the known observation schema and how many bodies carry each."""
     ok = dedup_by_key(responses.filter(F.col("status") == 200).select("response_id", "body"),
                       ["response_id"])
-    paths, _ = payload_field_paths(ok)
+    paths = payload_field_paths(ok)
     known = F.col("field_path").isin(schemas.KNOWN_PAYLOAD_PATHS)
     return paths.filter(~known).groupBy("field_path").agg(
         F.countDistinct("response_id").alias("bodies"))

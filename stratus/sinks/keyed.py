@@ -19,6 +19,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers at ``path`` whose write finished."""
     fs, hpath, jvm = _fs(spark, path)

@@ -47,7 +47,7 @@ def url_transport(base_url: str, api_key: str, timeout_s: float = 10.0) -> Trans
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace") if err.fp else None
-        except Exception:
+        except (OSError, ValueError):  # timeouts, refused connections, bad URLs: no answer
             return None, None
 
     return send

@@ -11,7 +11,7 @@ from stratus.functions import parse_amount, parse_strict_date
 from stratus.operators.cleaning import complete_sales
 from stratus.plans.sales import SALES_KEY, region_revenue
 from stratus.sinks import csv_overwrite
-from stratus.sinks.keyed import merge_keyed, read_version
+from stratus.sinks.keyed import merge_keyed, path_exists, read_version
 from stratus.streaming.common import start
 
 
@@ -49,10 +49,10 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targ
     """
     key_schema = T.StructType([T.StructField("file_name", T.StringType()),
                                T.StructField("line_no", T.IntegerType())])
-    try:
+    if path_exists(spark, merged_keys):
         seen = spark.read.schema(T.StructType(key_schema.fields + [T.StructField("batch", T.LongType())])) \
             .parquet(merged_keys).filter(F.col("batch") < batch_id).drop("batch")
-    except Exception:  # no batch recorded yet
+    else:
         seen = spark.createDataFrame([], key_schema)
     fresh = batch.dropDuplicates(list(SALES_KEY)).join(seen, list(SALES_KEY), "left_anti").persist()
     try:
