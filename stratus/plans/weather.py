@@ -40,6 +40,7 @@ from stratus.sinks import partitioned_overwrite, raw_document_append, snapshot_c
 from stratus.sinks.files import cluster_by, flat_document_append
 from stratus.sinks.keyed import read_version, version_path
 from stratus.sources import read_table
+from stratus.sources.files import spread_input
 
 TABLE = "weather_responses"
 LOCATIONS = "locations"
@@ -574,21 +575,24 @@ def run_archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- payload schema drift ---------------------------------------------------------------------
 
-def payload_field_paths(responses: DataFrame, max_depth: int = 64) -> DataFrame:
+def payload_field_paths(responses: DataFrame, max_depth: int = 64) -> tuple[DataFrame, list[DataFrame]]:
     """Every member path (``a.b``, ``arr[].c``) of each JSON-object body, one row per
-    (response_id, field_path).
+    (response_id, field_path), plus the cached intermediate levels (for the caller to release).
 
     Bodies are parsed once into VARIANT; each level expands objects into members and arrays into
     elements with plain ``explode``.  Levels are unrolled until one comes out empty, so nesting of
-    any depth (up to ``max_depth``) is walked.  Each level of still-nested values is checkpointed
-    (a reliable checkpoint under ``spark.checkpoint.dir``), so testing it for emptiness and
-    expanding it further never re-parses the bodies.
+    any depth (up to ``max_depth``) is walked.  Each level of still-nested values is cached
+    (memory, spilling to disk) so that testing it for emptiness and expanding it further never
+    re-parses the bodies.
     """
+    from pyspark import StorageLevel
+
     is_object = F.expr("try_variant_get(v, '$', 'map<string,variant>')").isNotNull()
     is_array = F.expr("try_variant_get(v, '$', 'array<variant>')").isNotNull()
     level = responses.select("response_id", F.lit("").alias("path"),
-                             F.expr("try_parse_json(body)").alias("v")).filter(is_object)
-    found = []
+                             F.expr("try_parse_json(body)").alias("v")).filter(is_object) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    cached, found = [level], []
     for _ in range(max_depth):
         members = level.select(
             "response_id", "path",
@@ -601,24 +605,35 @@ def payload_field_paths(responses: DataFrame, max_depth: int = 64) -> DataFrame:
             "response_id", F.concat(F.col("path"), F.lit("[]")).alias("path"),
             F.explode(F.expr("try_variant_get(v, '$', 'array<variant>')")).alias("v"))
         found.append(members.select("response_id", F.col("path").alias("field_path")))
-        nested = members.unionByName(elements).filter(is_object | is_array).checkpoint(eager=True)
+        nested = members.unionByName(elements).filter(is_object | is_array) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(nested)
         if nested.isEmpty():
             break
         level = nested
     paths = found[0]
     for f in found[1:]:
         paths = paths.unionByName(f)
-    return paths
+    return paths, cached
 
 
 def unknown_fields_inventory(responses: DataFrame) -> DataFrame:
-    """Field paths outside the known observation schema and how many bodies carry each."""
-    ok = dedup_by_key(responses.filter(F.col("status") == 200).select("response_id", "body"),
-                      ["response_id"])
-    paths = payload_field_paths(ok)
-    known = F.col("field_path").isin(schemas.KNOWN_PAYLOAD_PATHS)
-    return paths.filter(~known).groupBy("field_path").agg(
-        F.countDistinct("response_id").alias("bodies"))
+    """Field paths outside the known observation schema and how many bodies carry each.
+
+    The result (one row per path) is small; it is checkpointed eagerly so the cached levels of
+    the walk can be released before returning.
+    """
+    # Copies of a response carry the same body, so they yield the same paths: the walk runs on
+    # every row and only the small (response_id, path) pairs are de-duplicated, never the bodies.
+    ok = spread_input(responses.filter(F.col("status") == 200).select("response_id", "body"))
+    paths, cached = payload_field_paths(ok)
+    try:
+        known = F.col("field_path").isin(schemas.KNOWN_PAYLOAD_PATHS)
+        per_body = paths.filter(~known).distinct()
+        return per_body.groupBy("field_path").agg(F.count(F.lit(1)).alias("bodies")).checkpoint(eager=True)
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def run_unknown_fields_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -706,7 +721,18 @@ def pick_latest():
 
 
 def latest_observations(responses: DataFrame) -> DataFrame:
-    """One row per location: its newest usable observation."""
-    picked = latest_candidates(responses).groupBy("location_id").agg(*pick_latest())
-    return picked.select("location_id", "_r.observed_at", "_r.received_at",
-                         *[f"_r.{c}" for c in LATEST_VALUES])
+    """One row per location: its newest usable observation.
+
+    The newest response is picked on raw payload fields first (``max_by`` with a map-side
+    partial step), and only the winners are converted and formatted.
+    """
+    valid = valid_responses(responses)
+    order = F.struct(payload("dt").alias("dt"), F.col("received_at"), F.col("response_id"))
+    picked = valid.groupBy("location_id").agg(
+        F.max_by(F.struct("received_at", "response_id", F.col("payload")), order).alias("_r"))
+    winner = picked.select("location_id", F.col("_r.received_at").alias("received_at"),
+                           F.col("_r.response_id").alias("response_id"), F.col("_r.payload").alias("payload"))
+    cols = observation_columns()
+    return winner.select("location_id", F.timestamp_seconds(payload("dt")).alias("observed_at"),
+                         "received_at", "response_id",
+                         *[cols[c].alias(c) for c in LATEST_VALUES if c != "response_id"])
