@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators.observations import distinct_observations, first_condition, payload, valid_responses
 from stratus.operators.aggregate import with_scalars
-from stratus.plans.weather import LOCATIONS, TABLE, temperature_f
+from stratus.plans.weather import LOCATIONS, TABLE, load_responses, temperature_f
 from stratus.sources import read_table
 
 NUMERIC_READINGS = ["temperature_f", "humidity", "pressure", "wind_speed", "cloudiness", "visibility"]
@@ -71,7 +71,7 @@ def temperature_forecast(responses: DataFrame, history_s: int = 6 * 3600, horizo
 
 
 def run_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return temperature_forecast(read_table(spark, tables_dir, TABLE))
+    return temperature_forecast(load_responses(spark, tables_dir))
 
 
 # --- condition classifier ---------------------------------------------------------------------
@@ -105,7 +105,7 @@ def condition_classifier(responses: DataFrame, num_trees: int = 40, max_depth: i
 
 
 def run_condition_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    predictions, _ = condition_classifier(read_table(spark, tables_dir, TABLE))
+    predictions, _ = condition_classifier(load_responses(spark, tables_dir))
     return predictions
 
 
@@ -161,7 +161,7 @@ def visibility_imputation(responses: DataFrame, neighbour_s: int = 3 * 3600) ->
 
 
 def run_visibility_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visibility_imputation(read_table(spark, tables_dir, TABLE))
+    return visibility_imputation(load_responses(spark, tables_dir))
 
 
 # --- climate clusters -------------------------------------------------------------------------
@@ -190,5 +190,5 @@ def location_climate_clusters(responses: DataFrame, locations: DataFrame, k: int
 
 
 def run_location_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return location_climate_clusters(read_table(spark, tables_dir, TABLE),
+    return location_climate_clusters(load_responses(spark, tables_dir),
                                      read_table(spark, tables_dir, LOCATIONS))

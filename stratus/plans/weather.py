@@ -46,8 +46,10 @@ TABLE = "weather_responses"
 LOCATIONS = "locations"
 
 
-def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TABLE)
+def load_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The response table.  Parsing JSON bodies is CPU-heavy, so a scan with fewer splits than
+    cores is spread over all of them (see :func:`stratus.sources.files.read_table`)."""
+    return read_table(spark, tables_dir, TABLE, spread=True)
 
 
 def _obs_time(c: str = "dt") -> Column:
@@ -116,7 +118,7 @@ def read_snapshots(spark: SparkSession, snapshot_path: str) -> DataFrame:
 
 def run_weather_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "weather_snapshot")
-    responses = _responses(spark, tables_dir)
+    responses = load_responses(spark, tables_dir)
     snapshot_job(responses, f"{run}/snapshots", f"{run}/quarantine")
     return weather_snapshot(responses)
 
@@ -124,7 +126,7 @@ def run_weather_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_weather_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected responses (raw body kept) to a quarantine table and return them."""
     out = new_run_dir(spark, "weather_rejects")
-    rejected = weather_rejects(_responses(spark, tables_dir), keep_body=True)
+    rejected = weather_rejects(load_responses(spark, tables_dir), keep_body=True)
     rejected.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).drop("body")
 
@@ -157,7 +159,7 @@ def weather_archive_job(responses: DataFrame, snapshot_path: str, archive_path:
 def run_weather_archive(spark: SparkSession, tables_dir: str, run_ts: str = "2026-04-01 00:00:00+00:00") -> DataFrame:
     run = new_run_dir(spark, "weather_archive")
     key = "20260401_000000"
-    weather_archive_job(_responses(spark, tables_dir), f"{run}/snapshots", f"{run}/archive", run_ts, key)
+    weather_archive_job(load_responses(spark, tables_dir), f"{run}/snapshots", f"{run}/archive", run_ts, key)
     schema = T.StructType(OBSERVATION_SCHEMA.fields + [T.StructField("created_at", T.TimestampType()),
                                                       T.StructField("run", T.StringType())])
     return spark.read.schema(schema).option("header", True).option("escape", '"') \
@@ -167,7 +169,7 @@ def run_weather_archive(spark: SparkSession, tables_dir: str, run_ts: str = "202
 def run_flat_observation_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the flat observation records as JSON documents (null fields written out)."""
     out = new_run_dir(spark, "flat_observation_archive")
-    flat_document_append(weather_snapshot(_responses(spark, tables_dir)), out)
+    flat_document_append(weather_snapshot(load_responses(spark, tables_dir)), out)
     return spark.read.schema(OBSERVATION_SCHEMA).json(out)
 
 
@@ -192,7 +194,7 @@ def observation_dedup(responses: DataFrame) -> DataFrame:
 
 
 def run_observation_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return observation_dedup(_responses(spark, tables_dir))
+    return observation_dedup(load_responses(spark, tables_dir))
 
 
 def daily_city_temperature(responses: DataFrame) -> DataFrame:
@@ -206,7 +208,7 @@ def daily_city_temperature(responses: DataFrame) -> DataFrame:
 
 
 def run_daily_city_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_city_temperature(_responses(spark, tables_dir))
+    return daily_city_temperature(load_responses(spark, tables_dir))
 
 
 def hourly_city_temperature(responses: DataFrame) -> DataFrame:
@@ -223,7 +225,7 @@ def hourly_city_temperature(responses: DataFrame) -> DataFrame:
 
 
 def run_hourly_city_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_city_temperature(_responses(spark, tables_dir))
+    return hourly_city_temperature(load_responses(spark, tables_dir))
 
 
 def day_length(responses: DataFrame) -> DataFrame:
@@ -239,7 +241,7 @@ def day_length(responses: DataFrame) -> DataFrame:
 
 
 def run_day_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return day_length(_responses(spark, tables_dir))
+    return day_length(load_responses(spark, tables_dir))
 
 
 def condition_frequency(responses: DataFrame) -> DataFrame:
@@ -252,7 +254,7 @@ def condition_frequency(responses: DataFrame) -> DataFrame:
 
 
 def run_condition_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return condition_frequency(_responses(spark, tables_dir))
+    return condition_frequency(load_responses(spark, tables_dir))
 
 
 def temperature_change(responses: DataFrame) -> DataFrame:
@@ -265,7 +267,7 @@ def temperature_change(responses: DataFrame) -> DataFrame:
 
 
 def run_temperature_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return temperature_change(_responses(spark, tables_dir))
+    return temperature_change(load_responses(spark, tables_dir))
 
 
 def observation_gaps(responses: DataFrame, max_gap: int = 1800) -> DataFrame:
@@ -278,7 +280,7 @@ def observation_gaps(responses: DataFrame, max_gap: int = 1800) -> DataFrame:
 
 
 def run_observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return observation_gaps(_responses(spark, tables_dir))
+    return observation_gaps(load_responses(spark, tables_dir))
 
 
 def weather_episodes(responses: DataFrame, max_gap: int = 1800) -> DataFrame:
@@ -302,7 +304,7 @@ def weather_episodes(responses: DataFrame, max_gap: int = 1800) -> DataFrame:
 
 
 def run_weather_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weather_episodes(_responses(spark, tables_dir))
+    return weather_episodes(load_responses(spark, tables_dir))
 
 
 def country_daily_summary(responses: DataFrame) -> DataFrame:
@@ -316,7 +318,7 @@ def country_daily_summary(responses: DataFrame) -> DataFrame:
 
 
 def run_country_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_daily_summary(_responses(spark, tables_dir))
+    return country_daily_summary(load_responses(spark, tables_dir))
 
 
 def temperature_anomalies(responses: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -336,7 +338,7 @@ def temperature_anomalies(responses: DataFrame, sigmas: float = 3.0) -> DataFram
 
 
 def run_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return temperature_anomalies(_responses(spark, tables_dir))
+    return temperature_anomalies(load_responses(spark, tables_dir))
 
 
 def approx_temperature_quantiles(responses: DataFrame) -> DataFrame:
@@ -346,7 +348,7 @@ def approx_temperature_quantiles(responses: DataFrame) -> DataFrame:
 
 
 def run_approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_temperature_quantiles(_responses(spark, tables_dir))
+    return approx_temperature_quantiles(load_responses(spark, tables_dir))
 
 
 def timezone_changes(responses: DataFrame) -> DataFrame:
@@ -359,7 +361,7 @@ def timezone_changes(responses: DataFrame) -> DataFrame:
 
 
 def run_timezone_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timezone_changes(_responses(spark, tables_dir))
+    return timezone_changes(load_responses(spark, tables_dir))
 
 
 HISTORY_VALUES = ["city", "country", "weather", "description", "temperature_f", "feels_like_f",
@@ -379,7 +381,7 @@ def observation_history(responses: DataFrame) -> DataFrame:
 def run_observation_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the history partitioned by local date (re-runs replace only their dates)."""
     out = new_run_dir(spark, "observation_history")
-    partitioned_overwrite(observation_history(_responses(spark, tables_dir)), out, "local_date")
+    partitioned_overwrite(observation_history(load_responses(spark, tables_dir)), out, "local_date")
     df = spark.read.parquet(out)
     return df.select("location_id", "observed_at", F.col("local_date").cast("date"), "offset_s",
                      *HISTORY_VALUES)
@@ -405,7 +407,7 @@ def fetch_status_summary(responses: DataFrame) -> DataFrame:
 
 
 def run_fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fetch_status_summary(_responses(spark, tables_dir))
+    return fetch_status_summary(load_responses(spark, tables_dir))
 
 
 def late_arrivals(responses: DataFrame, max_delay: int = 3600) -> DataFrame:
@@ -418,7 +420,7 @@ def late_arrivals(responses: DataFrame, max_delay: int = 3600) -> DataFrame:
 
 
 def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_arrivals(_responses(spark, tables_dir))
+    return late_arrivals(load_responses(spark, tables_dir))
 
 
 def fetch_latency_quantiles(responses: DataFrame) -> DataFrame:
@@ -431,7 +433,7 @@ def fetch_latency_quantiles(responses: DataFrame) -> DataFrame:
 
 
 def run_fetch_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fetch_latency_quantiles(_responses(spark, tables_dir))
+    return fetch_latency_quantiles(load_responses(spark, tables_dir))
 
 
 def stale_observations(responses: DataFrame, max_age: int = 1800) -> DataFrame:
@@ -445,7 +447,7 @@ def stale_observations(responses: DataFrame, max_age: int = 1800) -> DataFrame:
 
 
 def run_stale_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stale_observations(_responses(spark, tables_dir))
+    return stale_observations(load_responses(spark, tables_dir))
 
 
 def error_streaks(responses: DataFrame, min_fetches: int = 3) -> DataFrame:
@@ -472,7 +474,7 @@ def error_streaks(responses: DataFrame, min_fetches: int = 3) -> DataFrame:
 
 
 def run_error_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return error_streaks(_responses(spark, tables_dir))
+    return error_streaks(load_responses(spark, tables_dir))
 
 
 # --- selection by schedule period -------------------------------------------------------------
@@ -502,7 +504,7 @@ def run_catchup_slices(spark: SparkSession, tables_dir: str,
                        start: str = "2026-01-01 00:00:00+00:00", now: str | None = None,
                        catchup: bool = True) -> DataFrame:
     """Catch-up selection from ``start`` to ``now`` (default: the latest request time)."""
-    responses = _responses(spark, tables_dir).select("response_id", "location_id", "requested_at")
+    responses = load_responses(spark, tables_dir).select("response_id", "location_id", "requested_at")
     if now is None:
         now_col = responses.agg(F.max("requested_at")).first()[0]
         now = now_col
@@ -520,7 +522,7 @@ def snapshot_backfill(responses: DataFrame, start, now, period_seconds: int = 30
 def run_snapshot_backfill(spark: SparkSession, tables_dir: str,
                           start: str = "2026-01-01 00:00:00+00:00", now: str | None = None) -> DataFrame:
     """Backfill all slots into one CSV folder per slot (re-running a slot replaces only it)."""
-    responses = _responses(spark, tables_dir)
+    responses = load_responses(spark, tables_dir)
     if now is None:
         now = responses.agg(F.max("requested_at")).first()[0]
     out = new_run_dir(spark, "snapshot_backfill")
@@ -567,7 +569,7 @@ def compact_archive(spark: SparkSession, archive_path: str) -> DataFrame:
 def run_archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every usable raw body (version 1), then compact it (version 2)."""
     archive = new_run_dir(spark, "raw_archive")
-    docs = valid_responses(_responses(spark, tables_dir)).select(
+    docs = valid_responses(load_responses(spark, tables_dir)).select(
         "response_id", "location_id", "received_at", "body")
     docs.write.mode("overwrite").parquet(version_path(archive, 1))
     return compact_archive(spark, archive)
@@ -637,7 +639,7 @@ def unknown_fields_inventory(responses: DataFrame) -> DataFrame:
 
 
 def run_unknown_fields_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unknown_fields_inventory(_responses(spark, tables_dir))
+    return unknown_fields_inventory(load_responses(spark, tables_dir))
 
 
 # --- locations --------------------------------------------------------------------------------
@@ -677,7 +679,7 @@ def location_coverage(locations: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def run_location_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return location_coverage(read_table(spark, tables_dir, LOCATIONS), _responses(spark, tables_dir))
+    return location_coverage(read_table(spark, tables_dir, LOCATIONS), load_responses(spark, tables_dir))
 
 
 def silent_locations(locations: DataFrame, responses: DataFrame) -> DataFrame:
@@ -694,7 +696,7 @@ def silent_locations(locations: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def run_silent_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silent_locations(read_table(spark, tables_dir, LOCATIONS), _responses(spark, tables_dir))
+    return silent_locations(read_table(spark, tables_dir, LOCATIONS), load_responses(spark, tables_dir))
 
 
 # --- current conditions -----------------------------------------------------------------------
