@@ -43,3 +43,7 @@ def threshold_discount(total, threshold: float = DISCOUNT_THRESHOLD,
 def net_price(total, discount, places: int = 2) -> Column:
     """total x (1 - discount) in double precision, rounded half-even from the exact binary value."""
     return round_half_even(as_col(total) * (F.lit(1.0) - as_col(discount)), places)
+
+
+# Python's round(x, places) on a double, under the name the pricing rules use.
+round_exact = round_half_even

@@ -76,3 +76,5 @@ FROM ({PRICED.format(source=UNIQUE_LINES)}) GROUP BY 1, 2
 
 SALES_REPORT_STREAM = "SELECT order_id, line_no, customer, product, quantity, total, discount, final_price FROM (" + \
     PRICED.format(source="order_lines") + ")"
+
+NET_PRICE = "SELECT order_id, line_no, total, discount, final_price FROM (" + PRICED.format(source="order_lines") + ")"

@@ -115,3 +115,9 @@ FROM (SELECT DISTINCT ON (file_name, line_no) region, {STRICT_DATE} AS d, {AMOUN
       FROM sale_records WHERE {COMPLETE})
 WHERE d IS NOT NULL GROUP BY region, d
 """
+
+DROP_INCOMPLETE = f"SELECT * FROM sale_records WHERE {COMPLETE}"
+
+PARSE_AMOUNT = f"SELECT file_name, line_no, total_amount, {AMOUNT} AS amount FROM sale_records"
+
+UPPER_NAME = f"SELECT file_name, line_no, customer_name, {CUSTOMER} AS upper_name FROM sale_records"

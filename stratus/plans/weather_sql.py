@@ -309,3 +309,12 @@ SELECT response_id,
        pressure, humidity, wind_speed, cloudiness, visibility, recorded_at, sunrise, sunset
 FROM valid WHERE requested_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
 """
+
+SPLIT_INVALID = f"""
+SELECT response_id, location_id, status, {REASON} AS reject_reason FROM weather_responses
+"""
+
+RUN_STAMP = """
+SELECT response_id, requested_at, strftime(timezone('UTC', requested_at), '%Y%m%d_%H%M%S') AS run_stamp
+FROM weather_responses
+"""
