@@ -21,10 +21,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
 
 def spread_input(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when it has fewer partitions than that."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect): leave the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
