@@ -4,7 +4,8 @@ import os
 
 from stratus.plans import orders
 
-ROWS = [  # customer, product, price, quantity -> total, discount, final_price
+# Made-up order lines: customer, product, price, quantity -> total, discount, final_price.
+ROWS = [
     ("Alice", "Laptop", 1200.0, 1, 1200.0, 0.1, 1080.0),
     ("Bob", "Mouse", 25.0, 3, 75.0, 0.0, 75.0),
     ("Charlie", "Keyboard", 80.0, 2, 160.0, 0.1, 144.0),
