@@ -1,7 +1,7 @@
 """Run one named job from the command line and write its result.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/stratus -m stratus \\
-        daily_city_temperature --tables hdfs:///warehouse/current --out hdfs:///reports/daily_temp
+    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/stratus --py-files stratus.zip \\
+        stratus/__main__.py daily_city_temperature --tables hdfs:///warehouse/current --out hdfs:///reports/daily_temp
 
 or locally: ``python -m stratus region_daily_revenue --tables ./tables --out ./out --format csv``.
 A job name is any ``run_<name>`` function of the job modules; ``--list`` prints them.
