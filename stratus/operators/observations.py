@@ -123,19 +123,16 @@ def distinct_observations(valid: DataFrame, values: dict[str, Column],
 
     ``values`` are taken from the response with the greatest response_id of that observation
     (``max_by`` over a struct, an aggregate with a map-side partial step, so repeated fetches
-    of one observation collapse before the shuffle).  ``extra_aggs`` add aggregates over all
-    of the observation's responses.  With ``day_bucket`` the responses are first clustered by
-    (location_id, day of dt) and the result keeps that day column and that partitioning, so
-    bucketed sequence operators downstream need no shuffle of their own.
+    of one observation collapse before the shuffle and a location holding a large share of
+    all fetches is pre-aggregated on every mapper).  ``extra_aggs`` add aggregates over all of
+    the observation's responses.  With ``day_bucket`` the result also carries the UTC day
+    number of ``dt`` under that name, for the bucketed sequence operators: after this
+    de-duplication a (location, day) holds at most 86,400 observations, one per second.
     """
-    from stratus.operators.sequences import cluster_by_day
-
     picked = F.struct(*[c.alias(n) for n, c in values.items()]) if values else F.struct(F.lit(1).alias("_"))
-    keys = ["location_id", "dt"]
-    source = valid.withColumn("dt", payload("dt"))
+    keys = [F.col("location_id"), payload("dt").alias("dt")]
     if day_bucket:
-        source = cluster_by_day(source, "location_id", "dt", day_bucket)
-        keys = ["location_id", day_bucket, "dt"]
-    grouped = source.groupBy(*keys).agg(F.max_by(picked, "response_id").alias("_v"), *(extra_aggs or []))
+        keys.append(F.floor(payload("dt") / F.lit(86400)).alias(day_bucket))
+    grouped = valid.groupBy(*keys).agg(F.max_by(picked, "response_id").alias("_v"), *(extra_aggs or []))
     keep = [c for c in grouped.columns if c != "_v"]
     return grouped.select(*keep, *[F.col(f"_v.{n}").alias(n) for n in values])

@@ -1,7 +1,8 @@
 """Ordered per-key sequences (previous row, runs, gaps) that do not funnel a key into one task.
 
 A window ``PARTITION BY key ORDER BY t`` sorts all rows of a key in a single task; when one key
-holds a third of the data that task is the whole job.  These helpers split each key's sequence
+holds a third of the data that task is the whole job.  Inputs should already be pre-aggregated
+(one row per key and time, as the observation de-duplication produces) so a bucket is bounded.  These helpers split each key's sequence
 into time buckets: the in-bucket work is a window over (key, bucket), and only one summary row
 per (key, bucket) crosses bucket boundaries, so the per-key window runs over summaries whose
 count is the number of buckets (days), not the number of rows.
@@ -15,6 +16,17 @@ from pyspark.sql import functions as F
 DAY_SECONDS = 86_400
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint (under ``spark.checkpoint.dir``) and read it back.
+
+    The bucketed operators read their input twice - once for the in-bucket windows, once for the
+    per-bucket summaries they join back - and Spark would otherwise evaluate the whole upstream
+    plan (JSON parsing, de-duplication) for each branch.  The checkpoint also bounds lineage, so a
+    lost executor downstream is recovered from these files rather than from the raw input.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _bucket(order_col: str, bucket_seconds: int, is_timestamp: bool):
     t = F.unix_seconds(F.col(order_col)) if is_timestamp else F.col(order_col)
     return F.floor(t / F.lit(bucket_seconds))
@@ -26,11 +38,12 @@ def with_previous(df: DataFrame, key: str, order_col: str, carry: list[str],
     """Add ``prev_<c>`` for ``order_col`` and each ``carry`` column: the row just before in the key.
 
     ``df`` must hold at most one row per (key, order_col).  The first row of a key gets nulls.
-    ``bucket_col`` names an existing bucket column (monotone in ``order_col``); when ``df`` is
-    already hash-partitioned by (key, bucket_col) the in-bucket work needs no further shuffle.
+    ``bucket_col`` names an existing bucket column (monotone in ``order_col``).  All windows,
+    aggregates and joins here are keyed by (key, bucket), so they share one shuffle of ``df``.
     """
     cols = [order_col, *carry]
     b = bucket_col or "_bucket"
+    df = materialize(df)
     staged = df if bucket_col else df.withColumn(b, _bucket(order_col, bucket_seconds, is_timestamp))
     w_in = Window.partitionBy(key, b).orderBy(order_col)
     staged = staged.withColumns({prefix + c: F.lag(c).over(w_in) for c in cols})
@@ -58,6 +71,7 @@ def running_count(df: DataFrame, key: str, order_cols: list[str], flag_col: str,
     running sum plus the total of all earlier buckets of the key.
     """
     b = bucket_col or "_bucket"
+    df = materialize(df)
     staged = df if bucket_col else df.withColumn(b, _bucket(bucket_col_source, bucket_seconds, is_timestamp))
     staged = staged.withColumn("_flag", F.col(flag_col).cast("long"))
     w_in = Window.partitionBy(key, b).orderBy(*order_cols) \
@@ -70,14 +84,3 @@ def running_count(df: DataFrame, key: str, order_cols: list[str], flag_col: str,
         .withColumn(out_col, F.col("_offset") + F.col("_local"))
     drop = ["_flag", "_local", "_offset"] + ([] if bucket_col else [b])
     return out.drop(*drop)
-
-
-def cluster_by_day(df: DataFrame, key: str, seconds_col, bucket_col: str = "_day",
-                   bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Add ``bucket_col`` (day number of ``seconds_col``) and hash-partition by (key, bucket).
-
-    Aggregations grouped by (key, bucket, ...) and the bucketed sequence operators then all run
-    on this one partitioning, so a chain of them costs a single shuffle of the input.
-    """
-    c = F.col(seconds_col) if isinstance(seconds_col, str) else seconds_col
-    return df.withColumn(bucket_col, F.floor(c / F.lit(bucket_seconds))).repartition(key, bucket_col)

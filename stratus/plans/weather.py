@@ -181,6 +181,7 @@ def _observations(responses: DataFrame, values: dict[str, Column],
 
 
 DAY = "_day"
+FETCH_BUCKET_SECONDS = 60
 
 
 def observation_dedup(responses: DataFrame) -> DataFrame:
@@ -454,15 +455,16 @@ def error_streaks(responses: DataFrame, min_fetches: int = 3) -> DataFrame:
     """Runs of at least ``min_fetches`` consecutive failed fetches per location.
 
     A failed fetch belongs to the streak numbered by how many successful fetches of the same
-    location precede it, so a running count of successes (bucketed by day, see
+    location precede it, so a running count of successes (bucketed by minute, see
     :mod:`stratus.operators.sequences`) identifies every streak without a per-location sort.
     """
-    from stratus.operators.sequences import cluster_by_day
-    fetches = cluster_by_day(responses.drop("body"), "location_id", F.unix_seconds("requested_at"), DAY) \
-        .dropDuplicates(["location_id", DAY, "response_id"]) \
-        .withColumn("_ok", F.col("status").isNotNull() & (F.col("status") == 200))
+    fetches = _fetches(responses).withColumn(
+        "_ok", F.col("status").isNotNull() & (F.col("status") == 200))
+    # Minute buckets: fetches (unlike observations) are not bounded per second, so a busy
+    # location is cut finely; the per-location window then runs over one summary per minute.
     numbered = running_count(fetches, "location_id", ["requested_at", "response_id"], "_ok",
-                             "_streak", "requested_at", bucket_col=DAY)
+                             "_streak", "requested_at", bucket_seconds=FETCH_BUCKET_SECONDS,
+                             is_timestamp=True)
     failed = numbered.filter(~F.col("_ok"))
     order = F.struct("requested_at", "response_id")
     return failed.groupBy("location_id", "_streak").agg(
