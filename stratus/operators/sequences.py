@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.session import reliable_checkpoint
+
 DAY_SECONDS = 86_400
 
 
@@ -24,7 +26,7 @@ def materialize(df: DataFrame) -> DataFrame:
     plan (JSON parsing, de-duplication) for each branch.  The checkpoint also bounds lineage, so a
     lost executor downstream is recovered from these files rather than from the raw input.
     """
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def _bucket(order_col: str, bucket_seconds: int, is_timestamp: bool):

@@ -35,7 +35,7 @@ from stratus.operators.observations import (
     valid_responses,
 )
 from stratus.operators.sequences import running_count, with_previous
-from stratus.session import new_run_dir
+from stratus.session import new_run_dir, reliable_checkpoint
 from stratus.sinks import partitioned_overwrite, raw_document_append, snapshot_csv
 from stratus.sinks.files import cluster_by, flat_document_append
 from stratus.sinks.keyed import read_version, version_path
@@ -634,7 +634,7 @@ def unknown_fields_inventory(responses: DataFrame) -> DataFrame:
     try:
         known = F.col("field_path").isin(schemas.KNOWN_PAYLOAD_PATHS)
         per_body = paths.filter(~known).distinct()
-        return per_body.groupBy("field_path").agg(F.count(F.lit(1)).alias("bodies")).checkpoint(eager=True)
+        return reliable_checkpoint(per_body.groupBy("field_path").agg(F.count(F.lit(1)).alias("bodies")))
     finally:
         for df in cached:
             df.unpersist()

@@ -8,20 +8,21 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs, made known to the SparkContext.
 
-    Jobs that must write intermediate tables, stream checkpoints or outputs of their own put them
-    under this folder, which on a cluster is shared storage reachable from every executor.
+    Taken from the context's checkpoint directory or ``spark.checkpoint.dir``; on a cluster this
+    is shared storage reachable from every executor.  A local-mode session with neither gets a
+    fresh folder on this machine, which is where all of its executors run.  Anything else is an
+    error rather than a silent machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # Single-machine session without a configured folder: every executor shares this
-        # machine's disk, so a fresh local folder serves.  Clusters must configure one.
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    if not root and sc.master.startswith("local"):
         import tempfile
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stratus-"))
-        root = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stratus-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job outputs "
@@ -30,6 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint(eager=True)`` into the shared checkpoint folder (set up if needed)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
