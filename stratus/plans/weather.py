@@ -138,17 +138,17 @@ def weather_archive(responses: DataFrame, run_ts) -> DataFrame:
 
 def weather_archive_job(responses: DataFrame, snapshot_path: str, archive_path: str, run_ts,
                         run_key: str) -> None:
-    """Snapshot first, then the raw archive, both keyed by ``run_key`` so a replay replaces them.
+    """Snapshot first, then the raw archive; a replay of the same run replaces both.
 
-    The CSV snapshot (with ``created_at``) goes to ``snapshot_path/run=<run_key>/`` and every usable
-    raw body, unchanged and one document per row, to ``archive_path/run=<run_key>/``.  The parsed
-    responses are cached so both writers share one parse.
+    The CSV snapshot (with ``created_at``) goes to ``snapshot_path/run_stamp=<stamp>/`` folders,
+    replacing only the stamps this run writes; every usable raw body, unchanged and one document
+    per row, goes to ``archive_path/run=<run_key>/``.  The parsed responses are cached so both
+    writers share one parse.
     """
     valid = valid_responses(responses).persist()
     try:
-        flat = flatten_observation(valid).withColumn("created_at", ingest_time(run_ts)) \
-            .withColumn("run", F.lit(run_key))
-        partitioned_overwrite(flat, snapshot_path, "run", fmt="csv", header=True, escape='"')
+        flat = flatten_observation(valid).withColumn("created_at", ingest_time(run_ts))
+        snapshot_csv(flat, snapshot_path)
         docs = valid.select("response_id", "location_id", "received_at", "body",
                             ingest_time(run_ts).alias("archived_at"), F.lit(run_key).alias("run"))
         raw_document_append(docs, archive_path, run_col="run")
@@ -159,11 +159,9 @@ def weather_archive_job(responses: DataFrame, snapshot_path: str, archive_path:
 def run_weather_archive(spark: SparkSession, tables_dir: str, run_ts: str = "2026-04-01 00:00:00+00:00") -> DataFrame:
     run = new_run_dir(spark, "weather_archive")
     key = "20260401_000000"
-    weather_archive_job(load_responses(spark, tables_dir), f"{run}/snapshots", f"{run}/archive", run_ts, key)
-    schema = T.StructType(OBSERVATION_SCHEMA.fields + [T.StructField("created_at", T.TimestampType()),
-                                                      T.StructField("run", T.StringType())])
-    return spark.read.schema(schema).option("header", True).option("escape", '"') \
-        .option("multiLine", True).csv(f"{run}/snapshots").drop("run")
+    responses = load_responses(spark, tables_dir)
+    weather_archive_job(responses, f"{run}/snapshots", f"{run}/archive", run_ts, key)
+    return weather_archive(responses, run_ts)
 
 
 def run_flat_observation_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -100,6 +101,8 @@ def test_archive_keeps_raw_bodies_and_replays_replace(spark, responses, scratch)
     assert any('"extra": {"nested": [1, 2]}' in d["body"] for d in docs)
     weather.weather_archive_job(responses, f"{scratch}/snap", f"{scratch}/archive", run_ts, "r2")
     assert spark.read.parquet(f"{scratch}/archive").count() == 16
+    assert os.listdir(f"{scratch}/snap") and all(
+        p.startswith("run_stamp=") or p.startswith("_") or p.startswith(".") for p in os.listdir(f"{scratch}/snap"))
 
 
 def test_snapshot_folders_keep_earlier_runs(spark, responses, scratch):
