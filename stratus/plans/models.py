@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators.observations import distinct_observations, first_condition, payload, valid_responses
 from stratus.operators.aggregate import with_scalars
-from stratus.plans.weather import LOCATIONS, TABLE, load_responses, temperature_f
+from stratus.plans.weather import LOCATIONS, load_responses, temperature_f
 from stratus.sources import read_table
 
 NUMERIC_READINGS = ["temperature_f", "humidity", "pressure", "wind_speed", "cloudiness", "visibility"]

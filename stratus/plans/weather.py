@@ -38,7 +38,7 @@ from stratus.operators.sequences import running_count, with_previous
 from stratus.session import new_run_dir, reliable_checkpoint
 from stratus.sinks import partitioned_overwrite, raw_document_append, snapshot_csv
 from stratus.sinks.files import cluster_by, flat_document_append
-from stratus.sinks.keyed import read_version, version_path
+from stratus.sinks.keyed import version_path
 from stratus.sources import read_table
 from stratus.sources.files import spread_input
 

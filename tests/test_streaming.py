@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.plans import orders, sales
