@@ -90,3 +90,18 @@ def http_json_fetch(locations: DataFrame, transport_factory: Callable[[], Transp
             yield frame
 
     return requests.mapInPandas(fetch, FETCH_SCHEMA)
+
+
+def fetch_and_land(locations: DataFrame, transport_factory: Callable[[], Transport], landing_path: str,
+                   run_key: str, **fetch_options) -> DataFrame:
+    """Fetch every enabled location once and land the results under ``run=<run_key>``.
+
+    Requests are side effects, so their results are written once and every later job reads the
+    landed rows instead of fetching again.  A replay of the same run key replaces that run's
+    folder (dynamic partition overwrite), so a retried run never lands a fetch twice.
+    """
+    from stratus.sinks import partitioned_overwrite
+
+    fetched = http_json_fetch(locations, transport_factory, **fetch_options).withColumn("run", F.lit(run_key))
+    partitioned_overwrite(fetched, landing_path, "run")
+    return locations.sparkSession.read.schema(FETCH_SCHEMA).parquet(f"{landing_path.rstrip('/')}/run={run_key}")

@@ -86,3 +86,18 @@ def test_fetch_retries_transient_failures_only(spark):
            http_json_fetch(locations, factory, retries=2, partitions=3).collect()}
     assert 5 not in got
     assert got[1] == (200, 2) and got[2] == (None, 3) and got[3] == (404, 1) and got[0] == (200, 1)
+
+
+def test_fetch_landing_replay_replaces_the_run(spark, scratch):
+    from stratus.sources.http import fetch_and_land
+    locations = spark.createDataFrame([(i, f"City{i},XX", True) for i in range(5)],
+                                      "location_id long, query string, enabled boolean")
+
+    def factory():
+        return lambda row: (200, "{}")
+
+    for _ in range(2):
+        landed = fetch_and_land(locations, factory, f"{scratch}/landing", "r1", partitions=2)
+    fetch_and_land(locations, factory, f"{scratch}/landing", "r2", partitions=2)
+    assert landed.count() == 5
+    assert spark.read.parquet(f"{scratch}/landing").count() == 10
