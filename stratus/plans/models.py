@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stratus.operators.observations import distinct_observations, first_condition, payload, valid_responses
 from stratus.operators.aggregate import with_scalars
 from stratus.plans.weather import LOCATIONS, load_responses, temperature_f
+from stratus.session import reliable_checkpoint
 from stratus.sources import read_table
 
 NUMERIC_READINGS = ["temperature_f", "humidity", "pressure", "wind_speed", "cloudiness", "visibility"]
@@ -52,7 +53,8 @@ def temperature_forecast(responses: DataFrame, history_s: int = 6 * 3600, horizo
     extended ``horizon_s`` past the latest observation.  With fewer than ``min_points`` recent
     observations, or no variation in time, the latest temperature is carried forward.
     """
-    obs = observation_features(responses).select("location_id", "dt", "temperature_f")
+    # Read twice below (latest per location, then the recent window): materialized once.
+    obs = reliable_checkpoint(observation_features(responses).select("location_id", "dt", "temperature_f"))
     latest = obs.groupBy("location_id").agg(
         F.max("dt").alias("last_dt"), F.max_by("temperature_f", "dt").alias("last_temp_f"))
     recent = obs.join(latest, "location_id").filter(F.col("dt") >= F.col("last_dt") - history_s)
@@ -120,7 +122,8 @@ def visibility_imputation(responses: DataFrame, neighbour_s: int = 3 * 3600) ->
     2. otherwise the location's median visibility at the same cloudiness band;
     3. otherwise the location's median; 4. otherwise the overall median.
     """
-    obs = observation_features(responses)
+    # Read four times below (neighbours, two medians, overall median): materialized once.
+    obs = reliable_checkpoint(observation_features(responses))
     day = F.floor(F.col("dt") / 86400)
     w = Window.partitionBy("location_id", day.alias("_d")).orderBy("dt")
     known_dt = F.when(F.col("visibility").isNotNull(), F.col("dt"))

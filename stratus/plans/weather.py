@@ -326,7 +326,8 @@ def temperature_anomalies(responses: DataFrame, sigmas: float = 3.0) -> DataFram
     The per-location statistics are an aggregate (one row per location) joined back, which AQE
     broadcasts when it is small, instead of a window that sorts each location in one task.
     """
-    obs = _observations(responses, {"temperature_f": temperature_f()})
+    # Read twice (statistics, then the comparison): materialized once instead of parsed twice.
+    obs = reliable_checkpoint(_observations(responses, {"temperature_f": temperature_f()}))
     stats = obs.groupBy("location_id").agg(F.avg("temperature_f").alias("mean_f"),
                                            F.stddev_pop("temperature_f").alias("stddev_f"))
     return obs.join(stats, "location_id").filter(
