@@ -78,3 +78,12 @@ SALES_REPORT_STREAM = "SELECT order_id, line_no, customer, product, quantity, to
     PRICED.format(source="order_lines") + ")"
 
 NET_PRICE = "SELECT order_id, line_no, total, discount, final_price FROM (" + PRICED.format(source="order_lines") + ")"
+
+LINE_TOTAL = "SELECT order_id, line_no, price, quantity, CAST(price AS DOUBLE) * CAST(quantity AS DOUBLE) AS total FROM order_lines"
+
+THRESHOLD_DISCOUNT = "SELECT order_id, line_no, total, discount FROM (" + PRICED.format(source="order_lines") + ")"
+
+ROUND_EXACT = """
+SELECT order_id, line_no, x, CAST(printf('%.2f', x) AS DOUBLE) AS rounded
+FROM (SELECT order_id, line_no, CAST(price AS DOUBLE) * CAST(quantity AS DOUBLE) * 0.9::DOUBLE AS x FROM order_lines)
+"""

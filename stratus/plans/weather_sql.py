@@ -318,3 +318,5 @@ RUN_STAMP = """
 SELECT response_id, requested_at, strftime(timezone('UTC', requested_at), '%Y%m%d_%H%M%S') AS run_stamp
 FROM weather_responses
 """
+
+RAW_DOCUMENT_APPEND = f"WITH {VALID} SELECT response_id, location_id, body FROM valid"
