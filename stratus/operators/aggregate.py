@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative rank error of percentile_approx is 1/accuracy; 10,000 keeps ranks within 0.01% of n.
-PERCENTILE_ACCURACY = 10_000
+# Relative rank error of percentile_approx is at most 1/accuracy: 1,000 keeps every reported
+# quantile within 0.1% of n in rank, ten times inside a 1% requirement, while keeping each
+# group's sketch (the aggregation buffer, merged map-side) ten times smaller than at 10,000.
+PERCENTILE_ACCURACY = 1_000
 
 
 def grouped_sum(df: DataFrame, keys="region", value="total_amount",
