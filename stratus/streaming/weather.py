@@ -52,6 +52,24 @@ def observation_stream(responses: DataFrame, out_path: str, rejects_path: str, c
     return start(responses.writeStream.foreachBatch(write), checkpoint, every, available_now)
 
 
+def weather_archive_stream(responses: DataFrame, snapshot_path: str, archive_path: str,
+                           checkpoint: str, every: str = "5 minutes",
+                           available_now: bool = False) -> StreamingQuery:
+    """Snapshot plus raw-document archive for every micro-batch of landing responses.
+
+    Each batch runs the batch archive job (snapshot first, archive second, one shared parse)
+    with the batch's trigger time as ``created_at`` and ``batch-<id>`` as its run key, so a
+    replayed batch replaces its own snapshot stamps and archive folder instead of adding copies.
+    """
+    from stratus.plans.weather import weather_archive_job
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        run_ts = batch.sparkSession.sql("SELECT current_timestamp()").first()[0]
+        weather_archive_job(batch, snapshot_path, archive_path, run_ts, f"batch-{batch_id:012d}")
+
+    return start(responses.writeStream.foreachBatch(write), checkpoint, every, available_now)
+
+
 HOURLY_SCHEMA = T.StructType([
     T.StructField("location_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()), T.StructField("observations", T.LongType()),

@@ -116,3 +116,23 @@ def test_response_landing_ignores_replays(spark, scratch):
         weather_streams.response_landing_stream(src, out, ckpt, available_now=True).awaitTermination()
     landed = spark.read.parquet(out)
     assert landed.count() == len({r[0] for r in rows}) == landed.select("response_id").distinct().count()
+
+
+def test_archive_stream_writes_both_sinks_once(spark, scratch):
+    import json
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    # Made-up payloads: one usable body per response and one HTTP failure.
+    body = {"name": "X", "timezone": 0, "dt": 1767225600, "sys": {"country": "XX", "sunrise": 1, "sunset": 2},
+            "weather": [{"main": "Clear", "description": "clear"}],
+            "main": {"temp": 280.0, "feels_like": 280.0, "temp_min": 280.0, "temp_max": 280.0,
+                     "pressure": 1000, "humidity": 50}, "wind": {"speed": 1.0}, "clouds": {"all": 0}}
+    rows = [(i, 1, T0 + dt.timedelta(minutes=5 * i), T0 + dt.timedelta(minutes=5 * i, seconds=1),
+             200 if i % 4 else 500, 1, json.dumps(body)) for i in range(1, 21)]
+    for part in (rows[:10], rows[10:]):
+        _land(spark, part, schemas.WEATHER_RESPONSES, landing)
+        src = read_landing(spark, landing, schemas.WEATHER_RESPONSES, files_per_trigger=1)
+        weather_streams.weather_archive_stream(src, f"{scratch}/snap", f"{scratch}/archive", ckpt,
+                                               available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/archive").count() == 15
+    snap = spark.read.option("header", True).csv(f"{scratch}/snap")
+    assert snap.count() == 15 and "created_at" in snap.columns
