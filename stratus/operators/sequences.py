@@ -65,15 +65,19 @@ def with_previous(df: DataFrame, key: str, order_col: str, carry: list[str],
 
 def running_count(df: DataFrame, key: str, order_cols: list[str], flag_col: str,
                   out_col: str, bucket_col_source: str, bucket_seconds: int = DAY_SECONDS,
-                  is_timestamp: bool = False, bucket_col: str | None = None) -> DataFrame:
+                  is_timestamp: bool = False, bucket_col: str | None = None,
+                  checkpoint_input: bool = True) -> DataFrame:
     """Add ``out_col``: number of rows with ``flag_col`` true up to and including this row.
 
     Rows of a key are ordered by ``order_cols`` (the bucket, from ``bucket_col_source`` or the
     existing ``bucket_col``, must be monotone with that order).  Computed as an in-bucket
-    running sum plus the total of all earlier buckets of the key.
+    running sum plus the total of all earlier buckets of the key.  ``checkpoint_input=False``
+    skips materializing ``df`` when it is cheap to evaluate twice (windows over data that is
+    itself already checkpointed).
     """
     b = bucket_col or "_bucket"
-    df = materialize(df)
+    if checkpoint_input:
+        df = materialize(df)
     staged = df if bucket_col else df.withColumn(b, _bucket(bucket_col_source, bucket_seconds, is_timestamp))
     staged = staged.withColumn("_flag", F.col(flag_col).cast("long"))
     w_in = Window.partitionBy(key, b).orderBy(*order_cols) \

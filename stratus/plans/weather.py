@@ -293,7 +293,10 @@ def weather_episodes(responses: DataFrame, max_gap: int = 1800) -> DataFrame:
     starts = prev.withColumn("_start", F.col("prev_dt").isNull()
                              | (F.col("condition") != F.col("prev_condition"))
                              | (F.col("dt") - F.col("prev_dt") > max_gap))
-    numbered = running_count(starts, "location_id", ["dt"], "_start", "_episode", "dt", bucket_col=DAY)
+    # ``starts`` is windows over the observations with_previous already checkpointed: cheaper
+    # to evaluate twice than to write out again.
+    numbered = running_count(starts, "location_id", ["dt"], "_start", "_episode", "dt", bucket_col=DAY,
+                             checkpoint_input=False)
     return numbered.groupBy("location_id", "_episode").agg(
         F.first("condition").alias("condition"),
         F.min("dt").alias("_first"), F.max("dt").alias("_last"),
