@@ -40,6 +40,12 @@ def source_targets(sizes: DataFrame, max_repeats: float = 3.0) -> DataFrame:
                          .cast("double").alias("target"))
 
 
+def _per_source(table: DataFrame, rows: int, limit: int = 100_000) -> DataFrame:
+    """A table with a row per source, to be broadcast if it has at most ``limit`` rows, so that a large
+    source's documents stay spread over tasks; a longer one is left to an ordinary join."""
+    return F.broadcast(table) if rows <= limit else table
+
+
 def _uniform(*keys: Column, seed: int) -> Column:
     """A number strictly between 0 and 1 that depends only on the keys and the seed."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / F.lit(float(1 << 52))
@@ -52,9 +58,10 @@ def plan_copies(documents: DataFrame, targets: DataFrame, seed: int = 0, bin_doc
     ``bin_docs`` documents; sums over bins find the one in which the target is reached, and only
     there are documents looked at one by one.  No task holds a source as a whole.
     """
+    sources = targets.count()
     rate = F.col("target") / F.col("source_size")
     luck = _uniform(F.col("doc_id"), F.col("size"), seed=seed)
-    drawn = documents.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))) \
+    drawn = documents.join(_per_source(targets.withColumnRenamed("source", "of"), sources), F.col("source").eqNullSafe(F.col("of"))) \
         .withColumn("certain", F.when(F.col("source_size") > 0, F.floor(rate)).otherwise(1)) \
         .withColumn("chance", F.when(F.col("source_size") > 0, rate - F.floor(rate)).otherwise(F.lit(0.0))) \
         .drop("of")
@@ -72,7 +79,7 @@ def plan_copies(documents: DataFrame, targets: DataFrame, seed: int = 0, bin_doc
         .filter("before < wanted and before + bin_size >= wanted").select(
             F.col("source").alias("of"), F.col("bin").alias("cut"), F.col("wanted") - F.col("before"))\
         .toDF("of", "cut", "missing")
-    placed = drawn.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    placed = drawn.join(_per_source(cuts, sources), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
     # In the bin of the cut, a document is taken if more than half of it still fits.
     one_by_one = Window.partitionBy("source", "bin").orderBy("rank", "doc_id", "size") \
