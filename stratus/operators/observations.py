@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus import schemas
 from stratus.functions import format_offset_time, run_stamp, to_fahrenheit
@@ -39,11 +40,16 @@ def parse_payload(responses: DataFrame, body_col: str = "body") -> DataFrame:
 
     The parse sits in a generator (explode of a one-element array) so the optimizer cannot copy
     the ``from_json`` call into each later filter or projection: the plan holds exactly one
-    parse per row.
+    parse per row.  The body is parsed as the member of an outer object: text after the end of
+    the document, which the parser would otherwise ignore, then makes it malformed.
     """
-    parsed = F.from_json(F.col(body_col), schemas.PAYLOAD,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
-    return responses.select("*", F.explode(F.array(parsed)).alias(PAYLOAD_COL))
+    document = T.StructType([T.StructField("it", schemas.PAYLOAD), T.StructField(schemas.CORRUPT_FIELD, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"it":'), F.col(body_col), F.lit("}")), document, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    one = responses.select("*", F.explode(F.array(parsed)).alias(PAYLOAD_COL))
+    return one.withColumn(PAYLOAD_COL, F.col(PAYLOAD_COL)["it"].withField(
+        schemas.CORRUPT_FIELD, F.col(PAYLOAD_COL)[schemas.CORRUPT_FIELD]))
 
 
 _REQUIRED = [

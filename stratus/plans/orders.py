@@ -210,7 +210,9 @@ def customer_segments(lines: DataFrame, as_of=None) -> DataFrame:
     summary = customer_order_summary(lines)
     last = priced_unique_lines(lines).withColumn("customer", upper_name(trim_ws("customer"))) \
         .groupBy("customer").agg(F.max("ordered_at").alias("last_ordered_at"))
-    cust = summary.join(last, "customer", "left") \
+    # Null-safe: lines without a customer form one group like any other.
+    cust = summary.join(last.withColumnRenamed("customer", "_customer"),
+                        F.col("customer").eqNullSafe(F.col("_customer")), "left").drop("_customer") \
         .withColumn("monetary", F.coalesce("net", F.lit(0.0)))
     if as_of is None:
         # One-row aggregate joined back as a broadcast: the latest order time of all customers.

@@ -9,6 +9,9 @@ responses, each taking its values from the response with the greatest response_i
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,16 +43,14 @@ from stratus.sinks import partitioned_overwrite, raw_document_append, snapshot_c
 from stratus.sinks.files import cluster_by, flat_document_append
 from stratus.sinks.keyed import version_path
 from stratus.sources import read_table
-from stratus.sources.files import spread_input
 
 TABLE = "weather_responses"
 LOCATIONS = "locations"
 
 
 def load_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The response table.  Parsing JSON bodies is CPU-heavy, so a scan with fewer splits than
-    cores is spread over all of them (see :func:`stratus.sources.files.read_table`)."""
-    return read_table(spark, tables_dir, TABLE, spread=True)
+    """The response table."""
+    return read_table(spark, tables_dir, TABLE)
 
 
 def _obs_time(c: str = "dt") -> Column:
@@ -415,9 +416,9 @@ def run_fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(responses: DataFrame, max_delay: int = 3600) -> DataFrame:
     """Responses that landed more than ``max_delay`` seconds after they were requested."""
-    delay = F.floor((F.unix_micros("received_at") - F.unix_micros("requested_at")) / F.lit(1_000_000))
-    late = responses.drop("body", "attempts").withColumn("delay_s", delay.cast("long")) \
-        .filter(F.col("delay_s") > max_delay)
+    delay = F.unix_micros("received_at") - F.unix_micros("requested_at")
+    late = responses.drop("body", "attempts").filter(delay > max_delay * 1_000_000) \
+        .withColumn("delay_s", F.floor(delay / F.lit(1_000_000)).cast("long"))
     return dedup_by_key(late, ["response_id"]).select(
         "response_id", "location_id", "status", "requested_at", "received_at", "delay_s")
 
@@ -506,8 +507,8 @@ def catchup_slices(responses: DataFrame, start, now, period_seconds: int = 300,
 
 def run_catchup_slices(spark: SparkSession, tables_dir: str,
                        start: str = "2026-01-01 00:00:00+00:00", now: str | None = None,
-                       catchup: bool = True) -> DataFrame:
-    """Catch-up selection from ``start`` to ``now`` (default: the latest request time)."""
+                       catchup: bool = False) -> DataFrame:
+    """Responses of the slice that holds ``now`` (default: the latest request time), or of all since ``start``."""
     responses = load_responses(spark, tables_dir).select("response_id", "location_id", "requested_at")
     if now is None:
         now_col = responses.agg(F.max("requested_at")).first()[0]
@@ -549,10 +550,14 @@ COMPACT_SCHEMA = T.StructType([
 
 
 def compact_documents(documents: DataFrame) -> DataFrame:
-    """One row per distinct document text with its copy count, first arrival and least location."""
-    return documents.groupBy("body").agg(
+    """One row per distinct document text with its copy count, first arrival and least location.
+
+    Documents that were compacted before bring their count along, so compacting again changes nothing.
+    """
+    compacted = "copies" in documents.columns
+    return documents.withColumnsRenamed({"first_received_at": "received_at"} if compacted else {}).groupBy("body").agg(
         F.min("location_id").alias("location_id"),
-        F.count(F.lit(1)).alias("copies"),
+        (F.sum("copies") if compacted else F.count(F.lit(1))).alias("copies"),
         F.min("received_at").alias("first_received_at"))
 
 
@@ -564,7 +569,7 @@ def compact_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """
     from stratus.sinks.keyed import committed_versions
     versions = committed_versions(spark, archive_path)
-    current = spark.read.schema(ARCHIVE_SCHEMA).parquet(version_path(archive_path, versions[-1]))
+    current = spark.read.parquet(version_path(archive_path, versions[-1]))
     nxt = versions[-1] + 1
     compact_documents(current).write.mode("overwrite").parquet(version_path(archive_path, nxt))
     return spark.read.schema(COMPACT_SCHEMA).parquet(version_path(archive_path, nxt))
@@ -581,65 +586,47 @@ def run_archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- payload schema drift ---------------------------------------------------------------------
 
-def payload_field_paths(responses: DataFrame, max_depth: int = 64) -> tuple[DataFrame, list[DataFrame]]:
-    """Every member path (``a.b``, ``arr[].c``) of each JSON-object body, one row per
-    (response_id, field_path), plus the cached intermediate levels (for the caller to release).
+def json_field_paths(text: str | None) -> list[str]:
+    """Distinct member paths (``a.b``, ``arr[].c``) of a JSON object at any depth; none for other text.
 
-    Bodies are parsed once into VARIANT; each level expands objects into members and arrays into
-    elements with plain ``explode``.  Levels are unrolled until one comes out empty, so nesting of
-    any depth (up to ``max_depth``) is walked.  Each level of still-nested values is cached
-    (memory, spilling to disk) so that testing it for emptiness and expanding it further never
-    re-parses the bodies.
+    A key given twice in an object counts like any other.
     """
-    from pyspark import StorageLevel
-
-    is_object = F.expr("try_variant_get(v, '$', 'map<string,variant>')").isNotNull()
-    is_array = F.expr("try_variant_get(v, '$', 'array<variant>')").isNotNull()
-    level = responses.select("response_id", F.lit("").alias("path"),
-                             F.expr("try_parse_json(body)").alias("v")).filter(is_object) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    cached, found = [level], []
-    for _ in range(max_depth):
-        members = level.select(
-            "response_id", "path",
-            F.explode(F.expr("try_variant_get(v, '$', 'map<string,variant>')")).alias("key", "child")) \
-            .select("response_id",
-                    F.when(F.col("path") == "", F.col("key"))
-                    .otherwise(F.concat_ws(".", "path", "key")).alias("path"),
-                    F.col("child").alias("v"))
-        elements = level.select(
-            "response_id", F.concat(F.col("path"), F.lit("[]")).alias("path"),
-            F.explode(F.expr("try_variant_get(v, '$', 'array<variant>')")).alias("v"))
-        found.append(members.select("response_id", F.col("path").alias("field_path")))
-        nested = members.unionByName(elements).filter(is_object | is_array) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(nested)
-        if nested.isEmpty():
-            break
-        level = nested
-    paths = found[0]
-    for f in found[1:]:
-        paths = paths.unionByName(f)
-    return paths, cached
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        # Objects come as tuples of pairs, which tells them from arrays and keeps repeated keys.
+        document = json.loads(text or "", object_pairs_hook=tuple, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return []
+    found: set[str] = set()
+    nodes = [("", document)] if isinstance(document, tuple) else []
+    while nodes:
+        path, node = nodes.pop()
+        if isinstance(node, tuple):
+            for key, child in node:
+                member = f"{path}.{key}" if path else key
+                found.add(member)
+                nodes.append((member, child))
+        elif isinstance(node, list):
+            nodes.extend((path + "[]", child) for child in node)
+    return sorted(found)
 
 
 def unknown_fields_inventory(responses: DataFrame) -> DataFrame:
     """Field paths outside the known observation schema and how many bodies carry each.
 
-    The result (one row per path) is small; it is checkpointed eagerly so the cached levels of
-    the walk can be released before returning.
+    Each body is walked once.  Copies of a response carry the same body, so only the small
+    (response_id, path) pairs are de-duplicated, never the bodies.
     """
-    # Copies of a response carry the same body, so they yield the same paths: the walk runs on
-    # every row and only the small (response_id, path) pairs are de-duplicated, never the bodies.
-    ok = spread_input(responses.filter(F.col("status") == 200).select("response_id", "body"))
-    paths, cached = payload_field_paths(ok)
-    try:
-        known = F.col("field_path").isin(schemas.KNOWN_PAYLOAD_PATHS)
-        per_body = paths.filter(~known).distinct()
-        return reliable_checkpoint(per_body.groupBy("field_path").agg(F.count(F.lit(1)).alias("bodies")))
-    finally:
-        for df in cached:
-            df.unpersist()
+    @F.pandas_udf("array<string>")
+    def paths(bodies: pd.Series) -> pd.Series:
+        return bodies.map(json_field_paths)
+
+    return responses.filter(F.col("status") == 200) \
+        .select("response_id", F.explode(paths("body")).alias("field_path")) \
+        .filter(~F.col("field_path").isin(schemas.KNOWN_PAYLOAD_PATHS)).distinct() \
+        .groupBy("field_path").agg(F.count(F.lit(1)).alias("bodies"))
 
 
 def run_unknown_fields_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,7 +201,7 @@ FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses) GROUP BY locati
 LATE_ARRIVALS = """
 SELECT DISTINCT response_id, location_id, status, requested_at, received_at,
        (epoch_us(received_at) - epoch_us(requested_at)) // 1000000 AS delay_s
-FROM weather_responses WHERE (epoch_us(received_at) - epoch_us(requested_at)) // 1000000 > 3600
+FROM weather_responses WHERE epoch_us(received_at) - epoch_us(requested_at) > 3600000000
 """
 
 STALE_OBSERVATIONS = f"""WITH {VALID}
@@ -294,7 +294,8 @@ WITH b AS (SELECT epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') AS s0, MAX(requ
 k AS (SELECT r.response_id, r.location_id, r.requested_at,
              b.s0 + ((epoch_us(r.requested_at) - b.s0) // 300000000) * 300000000 AS slice_us
       FROM weather_responses r, b
-      WHERE r.requested_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND r.requested_at <= b.now)
+      WHERE r.requested_at <= b.now AND epoch_us(r.requested_at) >=
+            b.s0 + ((epoch_us(b.now) - b.s0) // 300000000) * 300000000)
 SELECT response_id, location_id, requested_at, make_timestamptz(slice_us) AS slice_start,
        make_timestamptz(slice_us + 300000000) AS slice_end
 FROM k

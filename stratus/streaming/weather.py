@@ -15,19 +15,30 @@ from stratus.streaming.common import start
 
 
 def response_landing_stream(responses: DataFrame, out_path: str, checkpoint: str,
-                            dedup_window: str = "1 hour", every: str | None = None,
-                            available_now: bool = False) -> StreamingQuery:
-    """Land each fetched response once into an append-only Parquet table keyed by response_id.
-
-    Copies of a response share its received_at, so ``dropDuplicatesWithinWatermark`` on
-    response_id with a watermark on received_at removes them with bounded state; a replay of
-    already landed input is either still in that state or older than the watermark, and in
-    both cases adds no row.  The file sink commits each batch exactly once.
+                            every: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Land each fetched response once into a Parquet table keyed by response_id, however late it comes.
+
+    Copies of a response share its ``received_at``.  Each micro-batch is compared with what earlier
+    batches landed for the days it touches, so only those partitions are read, and no response is
+    dropped for being late.  Rows are written under ``received_day`` and ``batch``; a replayed
+    batch replaces its own rows.
     """
-    unique = responses.withWatermark("received_at", dedup_window) \
-        .dropDuplicatesWithinWatermark(["response_id"])
-    writer = unique.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return start(writer, checkpoint, every, available_now)
+    spark = responses.sparkSession
+    day = F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int")
+    placed = T.StructType([*responses.schema.fields, T.StructField("received_day", T.IntegerType()),
+                           T.StructField("batch", T.LongType())])
+    # An empty append makes the table exist, so the first batch can read it like any other.
+    spark.createDataFrame([], placed).write.mode("append").partitionBy("received_day", "batch").parquet(out_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["response_id"]).withColumn("received_day", day) \
+            .withColumn("batch", F.lit(batch_id).cast("long"))
+        first, last = fresh.agg(F.min("received_day"), F.max("received_day")).first()
+        landed = batch.sparkSession.read.schema(placed).parquet(out_path).filter(
+            F.col("received_day").between(first, last) & (F.col("batch") < batch_id)).select("response_id")
+        partitioned_overwrite(fresh.join(landed, "response_id", "left_anti"), out_path, ["received_day", "batch"])
+
+    return start(responses.writeStream.foreachBatch(write), checkpoint, every, available_now)
 
 
 def observation_stream(responses: DataFrame, out_path: str, rejects_path: str, checkpoint: str,
@@ -59,13 +70,15 @@ def weather_archive_stream(responses: DataFrame, snapshot_path: str, archive_pat
 
     Each batch runs the batch archive job (snapshot first, archive second, one shared parse)
     with the batch's trigger time as ``created_at`` and ``batch-<id>`` as its run key, so a
-    replayed batch replaces its own snapshot stamps and archive folder instead of adding copies.
+    replayed batch replaces its own snapshot and archive folders instead of adding copies.  The
+    snapshots of a batch stand under ``batch=<id>``, so a later batch with responses of the same
+    second adds to them and erases nothing.
     """
     from stratus.plans.weather import weather_archive_job
 
     def write(batch: DataFrame, batch_id: int) -> None:
         run_ts = batch.sparkSession.sql("SELECT current_timestamp()").first()[0]
-        weather_archive_job(batch, snapshot_path, archive_path, run_ts, f"batch-{batch_id:012d}")
+        weather_archive_job(batch, f"{snapshot_path}/batch={batch_id}", archive_path, run_ts, f"batch-{batch_id:012d}")
 
     return start(responses.writeStream.foreachBatch(write), checkpoint, every, available_now)
 

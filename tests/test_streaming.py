@@ -118,6 +118,17 @@ def test_response_landing_ignores_replays(spark, scratch):
     assert landed.count() == len({r[0] for r in rows}) == landed.select("response_id").distinct().count()
 
 
+def test_response_landing_keeps_late_responses(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    on_time = [(i, 7, T0 + dt.timedelta(hours=i), T0 + dt.timedelta(hours=i), 200, 1, "{}") for i in range(1, 41)]
+    late = [(99, 7, T0 + dt.timedelta(hours=2), T0 + dt.timedelta(hours=2), 200, 1, "{}")]
+    for part in (on_time, late, late):
+        _land(spark, part, schemas.WEATHER_RESPONSES, landing)
+        src = read_landing(spark, landing, schemas.WEATHER_RESPONSES)
+        weather_streams.response_landing_stream(src, out, ckpt, available_now=True).awaitTermination()
+    assert spark.read.parquet(out).count() == 41
+
+
 def test_archive_stream_writes_both_sinks_once(spark, scratch):
     import json
     landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
@@ -126,7 +137,7 @@ def test_archive_stream_writes_both_sinks_once(spark, scratch):
             "weather": [{"main": "Clear", "description": "clear"}],
             "main": {"temp": 280.0, "feels_like": 280.0, "temp_min": 280.0, "temp_max": 280.0,
                      "pressure": 1000, "humidity": 50}, "wind": {"speed": 1.0}, "clouds": {"all": 0}}
-    rows = [(i, 1, T0 + dt.timedelta(minutes=5 * i), T0 + dt.timedelta(minutes=5 * i, seconds=1),
+    rows = [(i, 1, T0 + dt.timedelta(minutes=5 * (i % 10)), T0 + dt.timedelta(minutes=5 * i, seconds=1),
              200 if i % 4 else 500, 1, json.dumps(body)) for i in range(1, 21)]
     for part in (rows[:10], rows[10:]):
         _land(spark, part, schemas.WEATHER_RESPONSES, landing)

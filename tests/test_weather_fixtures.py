@@ -57,6 +57,10 @@ RESPONSES = [
     (18, 200, "[1, 2]", "malformed"),
     (19, 200, _variant(visibility=9999.5), "malformed"),
     (20, 200, "{}", "missing_field"),
+    (21, 200, json.dumps(BASE) + " and more", "malformed"),
+    (22, 200, json.dumps(BASE) * 2, "malformed"),
+    (23, 200, json.dumps(BASE).replace('"', "'"), "malformed"),
+    (24, 200, _variant(main__temp="NaN"), "malformed"),
     (1, 200, json.dumps(BASE), None),  # an exact copy of the first row
 ]
 
@@ -139,3 +143,26 @@ def test_unknown_fields_match_a_json_walk(responses):
                 want[p] = want.get(p, 0) + 1
     got = {r["field_path"]: r["bodies"] for r in weather.unknown_fields_inventory(responses).collect()}
     assert got == want and got["extra.nested"] == 1
+
+
+def test_field_paths_count_repeated_keys_and_any_depth():
+    deep = '{"a":' * 80 + "1" + "}" * 80
+    assert len(weather.json_field_paths(deep)) == 80
+    assert weather.json_field_paths('{"a": 1, "a": [{"b": 2}], "c": []}') == ["a", "a[].b", "c"]
+    assert weather.json_field_paths('[{"a": 1}]') == weather.json_field_paths('{"a": NaN}') == weather.json_field_paths(None) == []
+
+
+def test_compacting_an_archive_twice_keeps_the_counts(spark):
+    at = dt.datetime(2026, 1, 1)
+    docs = spark.createDataFrame([(i, i, at + dt.timedelta(hours=i), "{}") for i in range(3)],
+                                 "response_id long, location_id long, received_at timestamp, body string")
+    once = weather.compact_documents(docs)
+    assert once.collect() == weather.compact_documents(once).collect() == [("{}", 0, 3, at)]
+
+
+def test_a_delay_just_over_the_limit_is_late(spark):
+    at = dt.datetime(2026, 1, 1)
+    rows = [(1, 1, 200, at, at + dt.timedelta(seconds=3600), 1, ""), (2, 1, 200, at, at + dt.timedelta(seconds=3600.5), 1, "")]
+    df = spark.createDataFrame(rows, "response_id long, location_id long, status int, requested_at timestamp, "
+                                     "received_at timestamp, attempts int, body string")
+    assert [r.response_id for r in weather.late_arrivals(df).collect()] == [2]
