@@ -538,11 +538,6 @@ def run_snapshot_backfill(spark: SparkSession, tables_dir: str,
 
 # --- archive compaction -----------------------------------------------------------------------
 
-ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("response_id", T.LongType()), T.StructField("location_id", T.LongType()),
-    T.StructField("received_at", T.TimestampType()), T.StructField("body", T.StringType()),
-])
-
 COMPACT_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()), T.StructField("location_id", T.LongType()),
     T.StructField("copies", T.LongType()), T.StructField("first_received_at", T.TimestampType()),
