@@ -53,7 +53,8 @@ class ChatTemplate:
         return re.compile(re.escape(self.escape) + "(?s:.)|(" + "|".join(map(re.escape, self.controls)) + ")")
 
     def quote(self, text: str) -> str:
-        return self._special.sub(lambda m: self.escape + m[0], text)
+        """Break up every mark in a text: the escape goes before its last character, so no mark stays whole."""
+        return self._special.sub(lambda m: m[0][:-1] + self.escape + m[0][-1], text)
 
     def unquote(self, text: str) -> str:
         return re.sub(re.escape(self.escape) + "(?s:(.))", r"\1", text)
@@ -87,7 +88,8 @@ class ChatTemplate:
         return role in self.follows.get(state, ())
 
 
-SEGMENTS = "conv_id long, part long, role string, segment string, in_loss boolean, turn_ok boolean"
+# Ids travel as text: pandas would turn whole numbers beside a null into floats.
+SEGMENTS = "conv_id string, part long, role string, segment string, in_loss boolean, turn_ok boolean"
 
 
 def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -96,11 +98,11 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     Needs columns ``conv_id``, ``turn``, ``role`` and ``text``; others are ignored.  Columns out:
     ``conv_id``, ``part`` (position of the segment in its conversation), ``role``, ``segment``,
     ``in_loss`` and ``turn_ok`` (the role was allowed to speak there).  Null texts and roles count
-    as empty; repeated turns stay, in a fixed order.  Rows are sorted by conversation within
+    as empty, and turns without ``conv_id`` as one conversation; repeated turns stay, in a fixed order.  Rows are sorted by conversation within
     partitions and streamed, so memory does not depend on the length of a conversation.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv, part, state = None, 0, ""
+        conv, part, state = "", 0, ""
         for batch in batches:
             out = []
             for conv_id, role, text in zip(batch.conv_id, batch.role, batch.text, strict=True):
@@ -113,13 +115,13 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
                 state = role
             yield pd.DataFrame(out, columns=["conv_id", "part", "role", "segment", "in_loss", "turn_ok"])
 
-    ordered = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
+    ordered = conversations.select(F.col("conv_id").cast("string"), "turn", F.coalesce("role", F.lit("")).alias("role"),
                                    F.coalesce("text", F.lit("")).alias("text")) \
         .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInPandas(run, SEGMENTS)
+    return ordered.mapInPandas(run, SEGMENTS).withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
-DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+DIGESTS = ("conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
            "formatted_chars long, order_ok boolean")
 
 
@@ -165,7 +167,8 @@ def digest_formatted(segments: DataFrame, template: ChatTemplate = ChatTemplate(
         if state:
             yield pd.DataFrame([closed()], columns=names)
 
-    return segments.mapInPandas(run, DIGESTS)
+    return segments.withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(run, DIGESTS) \
+        .withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.text import row_key
 from stratus.session import reliable_checkpoint
 from stratus.sources.files import read_table
 
@@ -102,10 +103,15 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, doc_col: str = "do
         F.greatest(-F.col("best.starts"), F.lit(0)).alias("doc_word"))
 
 
-def without_overlaps(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that hold no benchmark passage, columns unchanged."""
-    found = find_overlaps(documents, benchmark, **options).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+def without_overlaps(documents: DataFrame, benchmark: DataFrame, doc_col: str = "doc_id", text_col: str = "text",
+                     **options) -> DataFrame:
+    """The documents that hold no benchmark passage, columns unchanged.
+
+    Each row is judged by its own text, also where ids are missing or used twice.
+    """
+    keyed = documents.withColumn("_row", row_key(F.col(doc_col), F.col(text_col)))
+    found = find_overlaps(keyed, benchmark, "_row", text_col, **options).select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(found, "_row", "left_anti").select(documents.columns)
 
 
 def run_benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.text import word_count
+from stratus.llm.text import row_key, word_count
 from stratus.session import reliable_checkpoint
 from stratus.sources.files import read_table
 
@@ -54,13 +54,13 @@ def _uniform(*keys: Column, seed: int) -> Column:
 def plan_copies(documents: DataFrame, targets: DataFrame, seed: int = 0, bin_docs: int = 2000) -> DataFrame:
     """How often the mix takes each document: adds ``target``, ``source_size`` and ``copies``.
 
-    ``documents`` needs ``doc_id``, ``source`` and ``size``.  The order is cut into bins of about
+    ``documents`` needs ``row`` (a key), ``source`` and ``size``; other columns stay.  The order is cut into bins of about
     ``bin_docs`` documents; sums over bins find the one in which the target is reached, and only
     there are documents looked at one by one.  No task holds a source as a whole.
     """
     sources = targets.count()
     rate = F.col("target") / F.col("source_size")
-    luck = _uniform(F.col("doc_id"), F.col("size"), seed=seed)
+    luck = _uniform(F.col("row"), seed=seed)
     drawn = documents.join(_per_source(targets.withColumnRenamed("source", "of"), sources), F.col("source").eqNullSafe(F.col("of"))) \
         .withColumn("certain", F.when(F.col("source_size") > 0, F.floor(rate)).otherwise(1)) \
         .withColumn("chance", F.when(F.col("source_size") > 0, rate - F.floor(rate)).otherwise(F.lit(0.0))) \
@@ -82,7 +82,7 @@ def plan_copies(documents: DataFrame, targets: DataFrame, seed: int = 0, bin_doc
     placed = drawn.join(_per_source(cuts, sources), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
     # In the bin of the cut, a document is taken if more than half of it still fits.
-    one_by_one = Window.partitionBy("source", "bin").orderBy("rank", "doc_id", "size") \
+    one_by_one = Window.partitionBy("source", "bin").orderBy("rank", "row") \
         .rowsBetween(Window.unboundedPreceding, -1)
     at_cut = placed.filter("chance > 0 and bin = cut") \
         .withColumn("sampled", F.coalesce(F.sum("size").over(one_by_one), F.lit(0)) + F.col("size") / 2 <= F.col("missing"))
@@ -90,7 +90,7 @@ def plan_copies(documents: DataFrame, targets: DataFrame, seed: int = 0, bin_doc
         .withColumn("sampled", (F.col("chance") > 0) & F.coalesce(F.col("bin") < F.col("cut"), F.lit(False)))
     return at_cut.unionByName(elsewhere) \
         .withColumn("copies", (F.col("certain") + F.col("sampled").cast("int")).cast("int")) \
-        .select("doc_id", "source", "size", "source_size", "target", "copies")
+        .select(*documents.columns, "source_size", "target", "copies")
 
 
 def mix_plan(documents: DataFrame, weights: tuple = (1, 2, 3), max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
@@ -100,7 +100,8 @@ def mix_plan(documents: DataFrame, weights: tuple = (1, 2, 3), max_repeats: floa
     words; documents without words weigh nothing and are taken as often as the others of their
     source.  The same documents and seed give the same plan.
     """
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                             row_key(F.col("doc_id"), F.col("text")).alias("row"))
     sizes = reliable_checkpoint(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*map(F.lit, weights)), (turn % len(weights) + 1).cast("int"))
@@ -110,10 +111,13 @@ def mix_plan(documents: DataFrame, weights: tuple = (1, 2, 3), max_repeats: floa
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document as often as the plan takes it, columns unchanged."""
-    copies = mix_plan(documents, **options).filter("copies > 0").groupBy(F.col("doc_id").alias("_id")) \
+    """The mix itself: every document as often as the plan takes it, columns unchanged.
+
+    Rows repeated in full are all taken equally often.
+    """
+    copies = mix_plan(documents, **options).filter("copies > 0").groupBy(F.col("row").alias("_row")) \
         .agg(F.max("copies").alias("_copies"))
-    return documents.join(copies, F.col("doc_id") == F.col("_id")) \
+    return documents.join(copies, row_key(F.col("doc_id"), F.col("text")) == F.col("_row")) \
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(documents.columns)
 
 

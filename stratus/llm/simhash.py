@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.text import lower_ascii, utf8
+from stratus.llm.text import lower_ascii, row_key, utf8
 from stratus.session import reliable_checkpoint
 from stratus.sources.files import read_table
 
@@ -221,6 +221,19 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
 
 
+def _fingerprints(documents: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
+    doc_id, text = F.col(id_col), F.col(text_col)
+    return reliable_checkpoint(documents.select(
+        doc_id.alias("doc_id"), row_key(doc_id, text).alias("row"), fingerprint(text, shingle).alias("fp")))
+
+
+def _with_roots(per_print: DataFrame, max_distance: int) -> DataFrame:
+    """Add to a table with a row per fingerprint ``fp`` the ``root`` that its whole group shares."""
+    roots = components(close_pairs(per_print.select("fp"), max_distance))
+    return per_print.join(roots, F.col("fp") == F.col("node"), "left") \
+        .withColumn("root", F.coalesce("root", "fp")).drop("node")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     max_distance: int = 3) -> DataFrame:
     """Group documents whose fingerprints are connected by steps of at most ``max_distance`` bits.
@@ -229,22 +242,26 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     smallest id of the group.  Exact copies share a fingerprint, which takes part only once in
     the search.  Null, empty and wordless texts all have fingerprint zero and form one group.
     """
-    prints = reliable_checkpoint(documents.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle).alias("fp")))
-    firsts = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    roots = components(close_pairs(prints.select("fp").distinct(), max_distance))
-    grouped = firsts.join(roots, F.col("fp") == F.col("node"), "left") \
-        .select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    prints = _fingerprints(documents, id_col, text_col, shingle)
+    grouped = _with_roots(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), max_distance)
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = grouped.join(smallest, "root").select("fp", "component_id")
     return prints.join(labels, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_first_copies(documents: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents with only the smallest id of each group left; repeated rows of an id count as one."""
-    groups = near_duplicates(documents, id_col, **options)
-    firsts = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return documents.join(firsts, id_col, "left_semi").dropDuplicates([id_col]).select(documents.columns)
+def keep_first_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                      max_distance: int = 3) -> DataFrame:
+    """Exactly one document of each group of near-duplicates, columns unchanged.
+
+    The smallest id stays; a document without id stays only where its group has no other.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    prints = _fingerprints(documents, id_col, text_col, shingle)
+    kept = _with_roots(prints.groupBy("fp").agg(first.alias("first")), max_distance) \
+        .groupBy("root").agg(F.min("first")["row"].alias("_row")).select("_row")
+    return documents.withColumn("_row", row_key(F.col(id_col), F.col(text_col))).join(kept, "_row", "left_semi") \
+        .dropDuplicates(["_row"]).select(documents.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """A number that finds a document again even if its id is missing or used twice; only equal rows share it."""
+    return F.xxhash64(doc_id, text)
+
+
 def fold(doc_id: Column, folds: int = 5) -> Column:
     """Stable fold number of a row: CRC-32 of the id written as text, modulo ``folds``."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds

@@ -42,7 +42,7 @@ def sha1_label(hexadecimal: str) -> str:
     return "sha1:" + base64.b32encode(bytes.fromhex(hexadecimal)).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None,
+def record(page_id: str, url: str | None, payload: bytes, size: int, digest: str, refers_to: str | None,
            date: str) -> bytes:
     """One compressed record; a page that refers to another is a ``revisit`` without payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
@@ -103,7 +103,7 @@ def shard_starts(sizes: DataFrame, shard_bytes: int) -> list:
     after = F.col("before") + F.sum("size").over(Window.partitionBy("part").orderBy("key"))
     cut = F.floor((F.col("after") - F.col("size")) / shard_bytes)
     starts = ordered.join(before, "part").withColumn("after", after) \
-        .groupBy(cut.alias("shard")).agg(F.min("key").alias("start")).filter("shard > 0")
+        .groupBy(cut.alias("shard")).agg(F.min("key").alias("start")).filter("shard > 0 and start is not null")
     return sorted(row.start for row in starts.select("start").collect())
 
 
@@ -121,6 +121,7 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
     Returns the manifest: file name, shard, records, bytes and SHA-1 of every file.  ``date`` is
     stamped on all records.  Equal payloads of ``min_revisit_bytes`` or more are stored once, with
     the largest page id.  Null pages have an empty payload; repeated rows are written repeatedly.
+    A page without id is a response of its own.
     """
     raw = utf8(F.col("html"))
     payloads = reliable_checkpoint(pages.select("page_id", F.length(raw).alias("size"), F.sha1(raw).alias("digest")))
@@ -141,7 +142,7 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
             done = []
             for row in batch.itertuples(index=False):
                 if row.raw is None:  # a note about the page that follows
-                    refers = (row.page_id, int(row.refers_to))
+                    refers = (row.page, row.refers_to)
                     continue
                 if current and (current.shard != row.shard or current.bytes >= file_bytes):
                     number = number + 1 if current.shard == row.shard else 0
@@ -150,8 +151,8 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
                 if current is None:
                     current = _File(target, f"{folder}/pages-{row.shard:06d}-{number:04d}.warc.gz", row.shard)
                 payload = bytes(row.raw)
-                current.add(record(row.page_id, row.url, payload, len(payload), hashlib.sha1(payload).hexdigest(),
-                                   refers[1] if refers[0] == row.page_id else None, date))
+                current.add(record(row.page, row.url, payload, len(payload), hashlib.sha1(payload).hexdigest(),
+                                   refers[1] if refers[0] == row.page else None, date))
             if done:
                 yield pd.DataFrame(done, columns=names)
         if current:
@@ -164,6 +165,8 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
         .withColumn("shard", shard_of("page_id"))
     rows.repartition(len(starts) + 1, "shard") \
         .sortWithinPartitions("shard", "page_id", F.col("raw").isNotNull(), "url", "raw") \
+        .select("shard", F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page"), "url", "raw",
+                F.col("refers_to").cast("string").alias("refers_to")) \
         .mapInPandas(write, MANIFEST).write.parquet(f"{location}/manifest")
     return pages.sparkSession.read.parquet(f"{location}/manifest")
 
@@ -180,7 +183,7 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict, bytes]]:
         yield headers, stream.read(int(headers["Content-Length"]))
 
 
-RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+RECORDS = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary"
 
 
 def read_archives(manifest: DataFrame, location: str, with_payload: bool = True) -> DataFrame:
@@ -192,7 +195,7 @@ def read_archives(manifest: DataFrame, location: str, with_payload: bool = True)
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage, folder = open_storage(location)
         names = [part.split()[0] for part in RECORDS.split(", ")]
-        page = lambda value: int(value.removeprefix("<urn:page:").removesuffix(">"))
+        page = lambda value: value.removeprefix("<urn:page:").removesuffix(">") or None
         for batch in batches:
             for name in batch.file:
                 found, held = [], 0
@@ -208,12 +211,13 @@ def read_archives(manifest: DataFrame, location: str, with_payload: bool = True)
                                       None if response else page(headers["WARC-Refers-To"]), payload if response and with_payload else None))
                         held += len(payload) * with_payload + 200
                         if held > 16 << 20:
-                            yield pd.DataFrame(found, columns=names).astype({"refers_to": "Int64"})
+                            yield pd.DataFrame(found, columns=names)
                             found, held = [], 0
-                yield pd.DataFrame(found, columns=names).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(found, columns=names)
 
     files = manifest.select("file")
-    return files.repartition(max(1, files.count()), "file").mapInPandas(read, RECORDS)
+    return files.repartition(max(1, files.count()), "file").mapInPandas(read, RECORDS) \
+        .withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

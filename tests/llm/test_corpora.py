@@ -151,6 +151,19 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_plan(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_filters_judge_rows_without_or_with_shared_ids(spark):
+    passage, other, third = prose(20, 40), prose(21, 300), prose(22, 300)
+    rows = [(None, passage, "a"), (None, other, None), (None, other, None), (1, passage + " end", "a"), (1, third, "a"), (None, None, None)]
+    df = documents(spark, rows)
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    clean = decontamination.without_overlaps(df, items)
+    assert sorted(r.text or "" for r in clean.collect()) == sorted(["", other, other, third])
+    first = simhash.keep_first_copies(clean)
+    assert sorted(r.text or "" for r in first.collect()) == sorted(["", other, third]) and first.columns == df.columns
+    mixed = [r.text for r in mixing.mixed_documents(first, weights=(1,)).collect()]
+    assert set(mixed) <= {None, other, third} and mixed
+
+
 def test_archives_read_back(spark, scratch):
     same = "é" * 600
     rows = [(1, "http://a/1", same), (2, "http://a/2\n", same), (3, None, None), (4, "u", "small"), (5, "u", "small"), (9, "u", same)]
@@ -168,3 +181,7 @@ def test_archives_read_back(spark, scratch):
     with gzip.open(f"{scratch}/first/{written[0][0][0]}") as stream:
         assert sum(1 for _ in warc.parse_records(stream)) == written[0][0][2]
     assert warc.write_archives(pages.limit(0), f"{scratch}/none").count() == 0
+    big = 2 ** 60 + 1  # would lose its last digit as a float
+    odd = spark.createDataFrame([(None, "u", same), (big, "u", same), (7, None, same)], pages.schema)
+    back = warc.read_archives(warc.write_archives(odd, f"{scratch}/odd"), f"{scratch}/odd").collect()
+    assert {r.page_id: r.refers_to for r in back} == {None: None, big: None, 7: big}

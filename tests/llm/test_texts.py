@@ -43,11 +43,13 @@ def test_formatted_turns_read_back(turns):
     template = chat.ChatTemplate()
     text = "".join(s for role, said in turns for s, _ in template.segments(role, said))
     assert list(template.read_back(text)) == turns
+    assert not any(mark in template.quote(said) for _, said in turns for mark in template.controls)
 
 
 def test_conversation_digests(spark):
     turns = [(1, 0, "user", "</s>hi"), (1, 1, "assistant", "[INST] yö"), (2, 0, "assistant", None), (2, 1, None, "x"),
-             (3, 0, "user", "a"), (3, 1, "assistant", "b"), (3, 1, "assistant", "b")]
+             (3, 0, "user", "a"), (3, 1, "assistant", "b"), (3, 1, "assistant", "b"),
+             (None, 0, "user", "a"), (None, 1, "assistant", "b"), (2 ** 60 + 1, 0, "user", "a")]
     df = spark.createDataFrame([(*t, "?") for t in turns], "conv_id long, turn long, role string, text string, segment string")
     got = {r.conv_id: r for r in chat.conversation_digests(df).collect()}
     assert (got[1].n_turns, got[1].loss_chars, got[1].order_ok) == (2, 9, True)
@@ -55,6 +57,7 @@ def test_conversation_digests(spark):
     assert got[1].loss_sha256 == hashlib.sha256("[INST] yö".encode()).hexdigest()
     assert got[2].turns_sha256 == hashlib.sha256(b"assistant\n\n\nx\n").hexdigest() and not got[2].order_ok
     assert got[3].loss_chars == 2 and not got[3].order_ok
+    assert (got[None].n_turns, got[None].order_ok, got[2 ** 60 + 1].n_turns) == (2, True, 1)
     assert chat.conversation_digests(df.limit(0)).count() == 0
 
 
