@@ -14,11 +14,11 @@ import stratus.functions as S
 from stratus.operators.aggregate import grouped_sum
 from stratus.operators.cleaning import SALES_TEXT_FIELDS, clean_sales, drop_incomplete
 from stratus.operators.observations import (
+    classify,
     first_condition,
     flatten_observation,
     parse_payload,
     payload,
-    split_invalid,
     valid_responses,
 )
 from stratus.plans.weather import load_responses
@@ -31,7 +31,7 @@ from stratus.sinks import (
     raw_document_append,
     snapshot_csv,
 )
-from stratus.sources import read_table
+from stratus.sources import read_csv, read_table
 
 
 def _sales(spark, tables_dir):
@@ -141,11 +141,8 @@ def run_flatten_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_split_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both sides of the split, labelled: usable rows get a null reason."""
-    valid, rejected = split_invalid(load_responses(spark, tables_dir))
-    keep = ["response_id", "location_id", "status"]
-    return valid.select(*keep, F.lit(None).cast("string").alias("reject_reason")) \
-        .unionByName(rejected.select(*keep, "reject_reason"))
+    """Every response, labelled: usable ones get a null reason."""
+    return classify(load_responses(spark, tables_dir)).select("response_id", "location_id", "status", "reject_reason")
 
 
 # --- sinks: write, then read back what was written -------------------------------------------
@@ -154,7 +151,7 @@ def run_csv_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "csv_overwrite")
     df = grouped_sum(clean_sales(_sales(spark, tables_dir)), "region", "total_amount", "region_revenue")
     csv_overwrite(df, out)
-    return spark.read.schema(df.schema).csv(out)
+    return read_csv(spark, out, df.schema, header=False)
 
 
 def run_parquet_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,8 +165,7 @@ def run_csv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "csv_report")
     report = sales_report(_lines(spark, tables_dir))
     csv_report(report, out)
-    return spark.read.schema(report.schema).option("header", True).option("lineSep", "\r\n") \
-        .option("escape", '"').csv(out)
+    return read_csv(spark, out, report.schema, lineSep="\r\n")
 
 
 def run_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +174,7 @@ def run_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = flatten_observation(valid_responses(load_responses(spark, tables_dir)))
     day_stamp = F.concat(F.substring("run_stamp", 1, 8), F.lit("_000000"))
     snapshot_csv(flat.withColumn("run_stamp", day_stamp), out)
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(out)
+    return read_csv(spark, out)
 
 
 def run_raw_document_append(spark: SparkSession, tables_dir: str) -> DataFrame:

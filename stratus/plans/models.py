@@ -85,7 +85,8 @@ def condition_classifier(responses: DataFrame, num_trees: int = 40, max_depth: i
     Returns (predictions for the held-out observations, fitted pipeline).  Missing readings
     (visibility is often absent) are filled with the training median by ``Imputer``.
     """
-    data = _holdout(observation_features(responses).filter(F.col("condition").isNotNull()))
+    # Every stage of the fit reads the features again: parse the bodies once.
+    data = reliable_checkpoint(_holdout(observation_features(responses).filter(F.col("condition").isNotNull())))
     train = data.filter(~F.col("is_test"))
     test = data.filter(F.col("is_test"))
     imputed = [f"{c}_in" for c in NUMERIC_READINGS]
@@ -107,7 +108,8 @@ def condition_classifier(responses: DataFrame, num_trees: int = 40, max_depth: i
 
 
 def run_condition_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    predictions, _ = condition_classifier(load_responses(spark, tables_dir))
+    """Predictions for held-out observations of the provider whose conditions follow the readings."""
+    predictions, _ = condition_classifier(read_table(spark, tables_dir, "condition_responses"))
     return predictions
 
 
@@ -117,8 +119,8 @@ def visibility_imputation(responses: DataFrame, neighbour_s: int = 3 * 3600) ->
     """Fill missing visibility from neighbouring observations, else from similar readings.
 
     1. neighbours: mean of the nearest earlier and later known visibility of the same location
-       within ``neighbour_s`` seconds (windows over (location, UTC day), so no location is
-       sorted in one task; the day boundary only limits how far a neighbour can be);
+       within ``neighbour_s`` seconds, less than a day (windows over (location, UTC day), so no
+       location is sorted in one task; the days before and after lend their nearest value);
     2. otherwise the location's median visibility at the same cloudiness band;
     3. otherwise the location's median; 4. otherwise the overall median.
     """
@@ -136,6 +138,12 @@ def visibility_imputation(responses: DataFrame, neighbour_s: int = 3 * 3600) ->
             w.rowsBetween(1, Window.unboundedFollowing))) \
         .withColumn("_next_t", F.first(known_dt, ignorenulls=True).over(
             w.rowsBetween(1, Window.unboundedFollowing)))
+    known = obs.filter(F.col("visibility").isNotNull()).groupBy("location_id", day.alias("_d")).agg(
+        F.max_by(F.struct("visibility", "dt"), "dt").alias("_end"), F.min_by(F.struct("visibility", "dt"), "dt").alias("_begin"))
+    staged = staged.join(known.select("location_id", (F.col("_d") + 1).alias("_d"), "_end"), ["location_id", "_d"], "left") \
+        .join(known.select("location_id", (F.col("_d") - 1).alias("_d"), "_begin"), ["location_id", "_d"], "left") \
+        .withColumns({"_prev_v": F.coalesce("_prev_v", "_end.visibility"), "_prev_t": F.coalesce("_prev_t", "_end.dt"),
+                      "_next_v": F.coalesce("_next_v", "_begin.visibility"), "_next_t": F.coalesce("_next_t", "_begin.dt")})
     prev_ok = F.col("_prev_v").isNotNull() & (F.col("dt") - F.col("_prev_t") <= neighbour_s)
     next_ok = F.col("_next_v").isNotNull() & (F.col("_next_t") - F.col("dt") <= neighbour_s)
     neighbours = F.when(prev_ok & next_ok, (F.col("_prev_v") + F.col("_next_v")) / 2) \

@@ -16,9 +16,10 @@ from stratus.functions import trim_ws, upper_name, utc_date
 from stratus.operators.aggregate import approx_quantiles, with_scalars
 from stratus.operators.cleaning import dedup_by_key
 from stratus.operators.pricing import price_lines
-from stratus.session import new_run_dir
+from stratus.plans.sales import unique_dated_sales
+from stratus.session import new_run_dir, reliable_checkpoint
 from stratus.sinks import csv_report, parquet_overwrite
-from stratus.sources import read_table
+from stratus.sources import read_csv, read_table
 
 TABLE = "order_lines"
 LINE_KEY = ("order_id", "line_no")
@@ -54,8 +55,7 @@ def run_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                            T.StructField("total", T.DoubleType()),
                            T.StructField("discount", T.DoubleType()),
                            T.StructField("final_price", T.DoubleType())])
-    return spark.read.schema(schema).option("header", True).option("lineSep", "\r\n") \
-        .option("escape", '"').csv(out)
+    return read_csv(spark, out, schema, lineSep="\r\n")
 
 
 # --- per order, customer, product and day ---------------------------------------------------
@@ -156,6 +156,41 @@ def run_order_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_by_key(_lines(spark, tables_dir), LINE_KEY)
 
 
+def product_pairs(lines: DataFrame) -> DataFrame:
+    """Products bought together: orders holding both, orders holding each, and lift over chance."""
+    baskets = reliable_checkpoint(lines.filter(F.col("product").isNotNull()).select("order_id", "product").distinct())
+    orders = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = baskets.withColumnRenamed("product", "product_a").join(baskets.withColumnRenamed("product", "product_b"), "order_id") \
+        .filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    counted = pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
+    return with_scalars(counted, baskets.agg(F.countDistinct("order_id").alias("_n"))).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * F.col("_n") / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+
+
+def run_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_pairs(_lines(spark, tables_dir))
+
+
+def sales_order_reconciliation(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per customer and month: what landed sales and the order system each recorded, and the difference."""
+    sold = unique_dated_sales(sales).select(
+        F.col("customer_name").alias("customer"), F.trunc("sale_date", "month").alias("month"),
+        F.lit(1).alias("sold"), "amount", F.lit(None).cast("double").alias("final_price"))
+    ordered = priced_unique_lines(lines).select(
+        "customer", F.trunc(utc_date("ordered_at"), "month").alias("month"),
+        F.lit(0).alias("sold"), F.lit(None).cast("double").alias("amount"), "final_price")
+    both = sold.unionByName(ordered).withColumn("customer", upper_name(trim_ws("customer"))).filter("customer <> ''")
+    return both.groupBy("customer", "month").agg(
+        F.sum("sold").alias("sales_lines"), F.sum(1 - F.col("sold")).alias("ordered_lines"),
+        F.sum("amount").alias("sales_revenue"), F.sum("final_price").alias("ordered_net")) \
+        .withColumn("difference", F.coalesce("sales_revenue", F.lit(0.0)) - F.coalesce("ordered_net", F.lit(0.0)))
+
+
+def run_sales_order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_order_reconciliation(read_table(spark, tables_dir, "sale_records"), _lines(spark, tables_dir))
+
+
 # --- quarantine -----------------------------------------------------------------------------
 
 def _blank(c: str):

@@ -5,6 +5,8 @@ total is strictly above 100, final price rounded to cents from the exact binary
 (``printf('%.2f')`` rounds the exact value, halves to even).
 """
 
+from stratus.plans.sales_sql import AMOUNT, COMPLETE, STRICT_DATE
+
 PRICED = """
 SELECT *, CASE WHEN total IS NULL THEN NULL WHEN total > 100 THEN 0.1 ELSE 0.0 END AS discount,
        CAST(printf('%.2f', total * (1.0 - CASE WHEN total > 100 THEN 0.1 ELSE 0.0 END)) AS DOUBLE) AS final_price
@@ -87,3 +89,26 @@ ROUND_EXACT = """
 SELECT order_id, line_no, x, CAST(printf('%.2f', x) AS DOUBLE) AS rounded
 FROM (SELECT order_id, line_no, CAST(price AS DOUBLE) * CAST(quantity AS DOUBLE) * 0.9::DOUBLE AS x FROM order_lines)
 """
+
+PRODUCT_PAIRS = """
+WITH b AS (SELECT DISTINCT order_id, product FROM order_lines WHERE product IS NOT NULL),
+n AS (SELECT product, COUNT(*) AS orders FROM b GROUP BY product)
+SELECT x.product AS product_a, y.product AS product_b, COUNT(*) AS orders_together,
+       ANY_VALUE(p.orders) AS orders_a, ANY_VALUE(q.orders) AS orders_b,
+       CAST(COUNT(*) AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM b) / (ANY_VALUE(p.orders) * ANY_VALUE(q.orders)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product < y.product
+JOIN n p ON p.product = x.product JOIN n q ON q.product = y.product GROUP BY 1, 2
+"""
+
+_CUSTOMER = r"upper(replace(regexp_replace({name}, '^\s+|\s+$', '', 'g'), 'ß', 'SS'))"
+
+SALES_ORDER_RECONCILIATION = f"""
+WITH s AS (SELECT {_CUSTOMER.format(name='customer_name')} AS customer, date_trunc('month', d)::DATE AS month, COUNT(*) AS n, SUM(a) AS v
+           FROM (SELECT DISTINCT ON (file_name, line_no) customer_name, {STRICT_DATE} AS d, {AMOUNT} AS a FROM sale_records WHERE {COMPLETE})
+           WHERE d IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT {_CUSTOMER.format(name='customer')} AS customer, date_trunc('month', timezone('UTC', ordered_at))::DATE AS month,
+             COUNT(*) AS n, SUM(final_price) AS v FROM ({PRICED.format(source=UNIQUE_LINES)}) GROUP BY 1, 2)
+SELECT customer, month, COALESCE(s.n, 0) AS sales_lines, COALESCE(o.n, 0) AS ordered_lines, s.v AS sales_revenue,
+       o.v AS ordered_net, COALESCE(s.v, 0) - COALESCE(o.v, 0) AS difference
+FROM s FULL JOIN o USING (customer, month) WHERE customer <> ''
+"""

@@ -31,7 +31,7 @@ from stratus.operators.cleaning import (
 from stratus.operators.ranking import top_k_per_group
 from stratus.session import new_run_dir
 from stratus.sinks import csv_overwrite, parquet_overwrite
-from stratus.sources import csv_scan, read_table
+from stratus.sources import csv_scan, read_csv, read_table
 
 TABLE = "sale_records"
 
@@ -66,7 +66,7 @@ def region_revenue_csv_job(spark: SparkSession, landing_path: str, out_path: str
     """
     result = region_revenue(csv_scan(spark, landing_path))
     csv_overwrite(result, out_path)
-    return spark.read.schema(REGION_REVENUE_SCHEMA).csv(out_path)
+    return read_csv(spark, out_path, REGION_REVENUE_SCHEMA, header=False)
 
 
 def run_region_revenue_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,35 +306,51 @@ def run_late_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_sales(_sales(spark, tables_dir))
 
 
+def unique_dated_sales(sales: DataFrame) -> DataFrame:
+    """Complete lines with a strict date, once per (file, line) however often the file landed."""
+    return dedup_by_key(complete_sales(sales), SALES_KEY) \
+        .withColumns({"sale_date": parse_strict_date("sale_date"), "amount": parse_amount("total_amount")}) \
+        .filter(F.col("sale_date").isNotNull())
+
+
+def revenue_restatements(sales: DataFrame) -> DataFrame:
+    """How each region's revenue of a sale day grew as further files landed."""
+    landed = unique_dated_sales(sales).groupBy("region", "sale_date", utc_date("landed_at").alias("landed_date")) \
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue_change"))
+    so_far = Window.partitionBy("region", "sale_date").orderBy("landed_date")
+    return landed.withColumn("revenue", F.sum("revenue_change").over(so_far))
+
+
+def run_revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_restatements(_sales(spark, tables_dir))
+
+
 # --- forecast -------------------------------------------------------------------------------
 
 def region_revenue_forecast(sales: DataFrame, horizon_days: int = 7, history_weeks: int = 4) -> DataFrame:
     """Next ``horizon_days`` of daily revenue per region, by seasonal (weekday) averaging.
 
-    For each region the forecast for a future day is the mean daily revenue of the same weekday
-    over the last ``history_weeks`` weeks before the region's last sale day, plus the region's
-    average week-over-week change over that span (a damped linear trend).  All steps are
-    aggregates over the daily totals, so the work scales with regions x days, not with lines.
+    All regions are forecast for the same days, those after the last sale day of the whole table.
+    The forecast is the mean daily revenue of the same weekday over the last ``history_weeks``
+    weeks (fewer where a region is younger), plus half the region's week-over-week trend.  All
+    steps are aggregates over the daily totals, so the work scales with regions x days.
     """
     daily = region_daily_revenue(sales).filter(F.col("revenue").isNotNull())
-    last = daily.groupBy("region").agg(F.max("sale_date").alias("_last"))
-    recent = daily.join(last, "region").filter(
-        F.col("sale_date") > F.date_sub("_last", 7 * history_weeks))
-    recent = recent.withColumn("_dow", F.dayofweek("sale_date")) \
-        .withColumn("_week", F.floor(F.datediff("_last", "sale_date") / 7))
+    daily = with_scalars(daily, daily.agg(F.max("sale_date").alias("_last")))
+    regions = daily.groupBy("region", "_last").agg(F.min("sale_date").alias("_first")).withColumn(
+        "_weeks", F.least(F.lit(history_weeks), F.floor(F.datediff("_last", "_first") / 7) + 1))
+    recent = daily.withColumn("_week", F.floor(F.datediff("_last", "sale_date") / 7)).filter(F.col("_week") < history_weeks)
     weekly = recent.groupBy("region", "_week").agg(F.sum("revenue").alias("_wrev"))
     trend = weekly.groupBy("region").agg(
         (F.coalesce(F.regr_slope(F.col("_wrev"), -F.col("_week").cast("double")), F.lit(0.0)) / 7)
         .alias("_daily_trend"))
-    profile = recent.groupBy("region", "_dow", "_last").agg(
-        (F.sum("revenue") / F.lit(float(history_weeks))).alias("_mean"))
-    horizon = F.sequence(F.lit(1), F.lit(horizon_days))
-    future = last.select("region", "_last", F.explode(horizon).alias("_h")) \
+    profile = recent.groupBy("region", F.dayofweek("sale_date").alias("_dow")).agg(F.sum("revenue").alias("_total"))
+    future = regions.withColumn("_h", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))) \
         .withColumn("forecast_date", F.date_add("_last", F.col("_h"))) \
         .withColumn("_dow", F.dayofweek("forecast_date"))
-    return future.join(profile, ["region", "_dow", "_last"], "left").join(trend, "region", "left") \
+    return future.join(profile, ["region", "_dow"], "left").join(trend, "region", "left") \
         .select("region", "forecast_date",
-                F.greatest(F.lit(0.0), F.coalesce("_mean", F.lit(0.0))
+                F.greatest(F.lit(0.0), F.coalesce(F.col("_total") / F.col("_weeks"), F.lit(0.0))
                            + F.col("_h") * F.coalesce("_daily_trend", F.lit(0.0)) * 0.5)
                 .alias("forecast_revenue"),
                 F.col("_last").alias("history_end"))

@@ -121,3 +121,12 @@ DROP_INCOMPLETE = f"SELECT * FROM sale_records WHERE {COMPLETE}"
 PARSE_AMOUNT = f"SELECT file_name, line_no, total_amount, {AMOUNT} AS amount FROM sale_records"
 
 UPPER_NAME = f"SELECT file_name, line_no, customer_name, {CUSTOMER} AS upper_name FROM sale_records"
+
+REVENUE_RESTATEMENTS = f"""
+WITH k AS (SELECT DISTINCT ON (file_name, line_no) region, {STRICT_DATE} AS d, {AMOUNT} AS a,
+                  CAST(timezone('UTC', landed_at) AS DATE) AS landed FROM sale_records WHERE {COMPLETE})
+SELECT r.region, r.d AS sale_date, r.landed AS landed_date,
+       COUNT(*) FILTER (k.landed = r.landed) AS lines, SUM(k.a) FILTER (k.landed = r.landed) AS revenue_change, SUM(k.a) AS revenue
+FROM (SELECT DISTINCT region, d, landed FROM k WHERE d IS NOT NULL) r
+JOIN k ON k.region = r.region AND k.d = r.d AND k.landed <= r.landed GROUP BY 1, 2, 3
+"""

@@ -10,6 +10,7 @@ responses, each taking its values from the response with the greatest response_i
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,7 +43,7 @@ from stratus.session import new_run_dir, reliable_checkpoint
 from stratus.sinks import partitioned_overwrite, raw_document_append, snapshot_csv
 from stratus.sinks.files import cluster_by, flat_document_append
 from stratus.sinks.keyed import version_path
-from stratus.sources import read_table
+from stratus.sources import read_csv, read_table
 
 TABLE = "weather_responses"
 LOCATIONS = "locations"
@@ -90,17 +91,17 @@ def weather_rejects(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     return split_invalid(responses)[1].select(*cols)
 
 
-def snapshot_job(responses: DataFrame, snapshot_path: str, quarantine_path: str) -> None:
+def snapshot_job(responses: DataFrame, snapshot_path: str, quarantine_path: str, files_per_stamp: int = 1) -> None:
     """Write CSV snapshots (header, one folder per run stamp) and the rejected responses.
 
     Both outputs come from one classification of the input; the classified rows are cached for
     the two writes so the bodies are parsed once.  Earlier run folders stay; a run written again
-    replaces its own folder.
+    replaces its own folder.  ``files_per_stamp`` spreads a large run over that many tasks.
     """
     tagged = classify(responses).persist()
     try:
         valid = tagged.filter(F.col(REASON_COL).isNull())
-        snapshot_csv(flatten_observation(valid), snapshot_path)
+        snapshot_csv(flatten_observation(valid), snapshot_path, files_per_stamp=files_per_stamp)
         rejected = tagged.filter(F.col(REASON_COL).isNotNull()).drop("payload")
         rejected = rejected.withColumn("run_stamp", run_stamp("requested_at"))
         partitioned_overwrite(cluster_by(rejected, "run_stamp"), quarantine_path, "run_stamp")
@@ -112,16 +113,14 @@ def read_snapshots(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """Read the snapshot folders back as one frame (run_stamp from the folder name)."""
     schema = T.StructType([f for f in OBSERVATION_SCHEMA.fields if f.name != "run_stamp"]
                           + [T.StructField("run_stamp", T.StringType())])
-    df = spark.read.schema(schema).option("header", True).option("escape", '"') \
-        .option("multiLine", True).csv(snapshot_path)
-    return df.select(*schemas.OBSERVATION_COLUMNS)
+    return read_csv(spark, snapshot_path, schema).select(*schemas.OBSERVATION_COLUMNS)
 
 
 def run_weather_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "weather_snapshot")
     responses = load_responses(spark, tables_dir)
     snapshot_job(responses, f"{run}/snapshots", f"{run}/quarantine")
-    return weather_snapshot(responses)
+    return read_snapshots(spark, f"{run}/snapshots")
 
 
 def run_weather_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +158,7 @@ def weather_archive_job(responses: DataFrame, snapshot_path: str, archive_path:
 
 def run_weather_archive(spark: SparkSession, tables_dir: str, run_ts: str = "2026-04-01 00:00:00+00:00") -> DataFrame:
     run = new_run_dir(spark, "weather_archive")
-    key = "20260401_000000"
+    key = datetime.fromisoformat(run_ts).astimezone(timezone.utc).strftime("%Y%m%d_%H%M%S")
     responses = load_responses(spark, tables_dir)
     weather_archive_job(responses, f"{run}/snapshots", f"{run}/archive", run_ts, key)
     return weather_archive(responses, run_ts)
@@ -533,7 +532,7 @@ def run_snapshot_backfill(spark: SparkSession, tables_dir: str,
     out = new_run_dir(spark, "snapshot_backfill")
     rows = snapshot_backfill(responses, start, now)
     snapshot_csv(rows, out)
-    return rows
+    return read_snapshots(spark, out)
 
 
 # --- archive compaction -----------------------------------------------------------------------

@@ -321,3 +321,52 @@ FROM weather_responses
 """
 
 RAW_DOCUMENT_APPEND = f"WITH {VALID} SELECT response_id, location_id, body FROM valid"
+
+FETCH_RETRY_SUMMARY = """
+SELECT status, COUNT(*) AS requests, COUNT(*) FILTER (attempts > 1) AS retried,
+       COUNT(*) FILTER (attempts >= 3 AND status IS DISTINCT FROM 200) AS failed_after_last_retry
+FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses) GROUP BY status
+"""
+
+# Periods without a fetch, one by one, then grouped where they follow each other.
+MISSED_RUNS = """
+WITH f AS (SELECT DISTINCT location_id, (epoch_us(requested_at) - epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00')) // 300000000 AS k
+           FROM weather_responses WHERE requested_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+missed AS (SELECT l.location_id, l.query, p.k
+           FROM locations l CROSS JOIN (SELECT unnest(range(0, (SELECT MAX(k) + 1 FROM f))) AS k) p
+           ANTI JOIN f ON f.location_id = l.location_id AND f.k = p.k WHERE l.enabled),
+island AS (SELECT *, k - ROW_NUMBER() OVER (PARTITION BY location_id ORDER BY k) AS i FROM missed)
+SELECT location_id, query, to_timestamp(1767225600 + MIN(k) * 300) AS missed_from,
+       to_timestamp(1767225600 + (MAX(k) + 1) * 300) AS missed_until, COUNT(*) AS runs
+FROM island GROUP BY location_id, query, i
+"""
+
+_RUN = "floor((epoch_us(requested_at) - epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00')) / 300000000.0)"
+STRICT_SNAPSHOT = f"""WITH {VALID},
+failed AS (SELECT DISTINCT {_RUN} AS run FROM weather_responses WHERE status = 200 AND {REASON} IS NOT NULL)
+SELECT response_id, strftime(make_timestamp(CAST(1767225600 + {_RUN} * 300 AS BIGINT) * 1000000), '%Y%m%d_%H%M%S') AS run_stamp,
+       city, country, weather, description, temperature_f, feels_like_f, min_temp_f, max_temp_f,
+       pressure, humidity, wind_speed, cloudiness, visibility, recorded_at, sunrise, sunset
+FROM valid WHERE {_RUN} NOT IN (SELECT run FROM failed)
+"""
+
+
+def _number_or_null(path: str) -> str:
+    return f"CASE WHEN {_t(path)} IN {_NUM_TYPES} THEN {_num(path)} END"
+
+
+DOCUMENT_ARCHIVE = f"""WITH {VALID}
+SELECT response_id, body, {_number_or_null('$.wind.gust')} AS wind_gust, {_number_or_null('$.rain.1h')} AS rain_1h,
+       {_number_or_null('$.snow.1h')} AS snow_1h FROM valid
+"""
+
+NEIGHBOUR_TEMPERATURE_CHECK = f"""WITH {OBS},
+h AS (SELECT location_id, to_timestamp(dt - dt % 3600) AS hour_start, AVG(temperature_f) AS avg_temp_f FROM obs GROUP BY 1, 2),
+near AS (SELECT DISTINCT a.location_id AS a, b.location_id AS b FROM locations a JOIN locations b ON a.location_id <> b.location_id
+  AND acos(least(1, greatest(-1, sin(radians(a.lat)) * sin(radians(b.lat))
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lon - b.lon))))) * 6371 <= 500)
+SELECT h.location_id, h.hour_start, h.avg_temp_f, COUNT(*) AS neighbours, AVG(o.avg_temp_f) AS neighbour_avg_f,
+       h.avg_temp_f - AVG(o.avg_temp_f) AS difference_f
+FROM h JOIN near ON near.a = h.location_id JOIN h o ON o.location_id = near.b AND o.hour_start = h.hour_start
+GROUP BY h.location_id, h.hour_start, h.avg_temp_f
+"""

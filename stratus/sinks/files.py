@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # CSV dialect of a spreadsheet-style report: values written as they are (no trimming), quotes
-# escaped by doubling, an empty string written as nothing.
+# escaped by doubling, an empty string written as "" and a null as nothing.
 _PLAIN_CSV = {
     "escape": '"',
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -47,39 +47,41 @@ def partitioned_overwrite(df: DataFrame, path: str, partition_cols, fmt: str = "
         .options(**options).partitionBy(*cols).format(fmt).save(path)
 
 
-def snapshot_csv(df: DataFrame, base_path: str, stamp_col: str = "run_stamp") -> None:
+def snapshot_csv(df: DataFrame, base_path: str, stamp_col: str = "run_stamp", files_per_stamp: int = 1) -> None:
     """Add time-stamped CSV snapshots under ``base_path/<stamp_col>=<stamp>/``, with a header.
 
     Earlier runs stay; writing a stamp again replaces only that stamp's folder.  Rows are
-    clustered by stamp first, so each stamp's folder is written by one task as one file instead
-    of one small file per task per stamp.
+    clustered by stamp first, so a folder gets ``files_per_stamp`` files instead of one small
+    file per task.  A run too large for one task is written by as many as that number says.
     """
-    partitioned_overwrite(cluster_by(df, stamp_col), base_path, stamp_col, fmt="csv",
+    partitioned_overwrite(cluster_by(df, stamp_col, pieces=files_per_stamp), base_path, stamp_col, fmt="csv",
                           header=True, **_PLAIN_CSV)
 
 
-def cluster_by(df: DataFrame, *cols: str) -> DataFrame:
+def cluster_by(df: DataFrame, *cols: str, pieces: int = 1) -> DataFrame:
     """Hash-cluster rows by ``cols`` over the session's shuffle partition count.
 
-    Used before partitioned writes: every output folder is written by a single task, and the
-    explicit partition count keeps the writers parallel (an unnumbered repartition of a small
+    Used before partitioned writes: every output folder is written by at most ``pieces`` tasks, and
+    the explicit partition count keeps the writers parallel (an unnumbered repartition of a small
     input may be coalesced by AQE into one task that then creates every folder in turn).
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
+    piece = [F.pmod(F.xxhash64(*df.columns), F.lit(pieces))] if pieces > 1 else []
+    return df.repartition(n, *cols, *piece)
 
 
-def raw_document_append(df: DataFrame, target: str, body_col: str = "body",
-                        run_col: str | None = None, fmt: str = "parquet") -> None:
+def raw_document_append(df: DataFrame, target: str | None, body_col: str = "body",
+                        run_col: str | None = None, fmt: str = "parquet", **options) -> None:
     """Archive each row's raw document text unchanged, one document per row, repeats kept.
 
     With ``run_col`` the archive is partitioned by run and a replay of the same run replaces its
     own documents; without it every call appends.  Other columns travel as document metadata.
+    ``fmt`` and ``options`` may name a document store's connector.
     """
     if run_col is None:
-        df.write.mode("append").format(fmt).save(target)
+        df.write.mode("append").format(fmt).options(**options).save(target)
     else:
-        partitioned_overwrite(df, target, run_col, fmt=fmt)
+        partitioned_overwrite(df, target, run_col, fmt=fmt, **options)
 
 
 def flat_document_append(df: DataFrame, target: str) -> None:

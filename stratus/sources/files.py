@@ -12,17 +12,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read CSV files with a header row, every field as text; empty fields become null.
+def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True, multi_line: bool = True,
+             null_value: str = "\0", **options) -> DataFrame:
+    """Read CSV in the dialect of :mod:`stratus.sinks`: text comes back exactly as it was written.
+
+    Quotes are escaped by doubling, fields may hold line breaks, a quoted empty field is an empty
+    text and an unquoted one null (``null_value=""``: both null).  Files that may hold line breaks can't be split over tasks;
+    for huge files known to have none, pass ``multi_line=False``.
+    """
+    reader = spark.read.options(header=header, multiLine=multi_line, escape='"', nullValue=null_value, **options)
+    return (reader if schema is None else reader.schema(schema)).csv(path)
+
+
+def csv_scan(spark: SparkSession, path: str, schema=None, multi_line: bool = True) -> DataFrame:
+    """Read CSV files with a header row, every field as text; empty fields, quoted or not, become null.
 
     No schema inference (which would need an extra pass over the data): columns come from the
     header, all strings, unless an explicit ``schema`` is given.  Short lines yield nulls in
     their missing trailing fields and extra fields are ignored.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(path)
+    options = {} if schema is None else {"enforceSchema": False}
+    return read_csv(spark, path, schema, multi_line=multi_line, null_value="", **options)
 
 
 def order_lines_scan(spark: SparkSession, source, schema=schemas.ORDER_LINES) -> DataFrame:

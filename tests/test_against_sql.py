@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from stratus.plans import orders, orders_sql, sales, sales_sql, weather, weather_sql
+from stratus.plans import orders, orders_sql, sales, sales_sql, weather, weather_checks, weather_sql
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = {
@@ -58,6 +58,15 @@ CASES = {
     "weather_archive": (weather.run_weather_archive, weather_sql.WEATHER_ARCHIVE),
     "catchup_slices": (weather.run_catchup_slices, weather_sql.CATCHUP_SLICES),
     "snapshot_backfill": (weather.run_snapshot_backfill, weather_sql.SNAPSHOT_BACKFILL),
+    "fetch_retry_summary": (weather_checks.run_fetch_retry_summary, weather_sql.FETCH_RETRY_SUMMARY),
+    "missed_runs": (weather_checks.run_missed_runs, weather_sql.MISSED_RUNS),
+    "strict_snapshot": (weather_checks.run_strict_snapshot, weather_sql.STRICT_SNAPSHOT),
+    "document_archive": (weather_checks.run_document_archive, weather_sql.DOCUMENT_ARCHIVE),
+    "neighbour_temperature_check": (weather_checks.run_neighbour_temperature_check,
+                                    weather_sql.NEIGHBOUR_TEMPERATURE_CHECK),
+    "revenue_restatements": (sales.run_revenue_restatements, sales_sql.REVENUE_RESTATEMENTS),
+    "product_pairs": (orders.run_product_pairs, orders_sql.PRODUCT_PAIRS),
+    "sales_order_reconciliation": (orders.run_sales_order_reconciliation, orders_sql.SALES_ORDER_RECONCILIATION),
 }
 
 DATASETS = ["sf0.001", "odd"]

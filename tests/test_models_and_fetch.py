@@ -101,3 +101,11 @@ def test_fetch_landing_replay_replaces_the_run(spark, scratch):
     fetch_and_land(locations, factory, f"{scratch}/landing", "r2", partitions=2)
     assert landed.count() == 5
     assert spark.read.parquet(f"{scratch}/landing").count() == 10
+
+
+def test_classifier_beats_the_most_common_condition(spark, data_root):
+    predictions = models.run_condition_classifier(spark, f"{data_root}/sf0.01").cache()
+    n = predictions.count()
+    right = predictions.filter("condition = predicted_condition").count() / n
+    most_common = predictions.groupBy("condition").count().agg({"count": "max"}).first()[0] / n
+    assert right > most_common + 0.15
