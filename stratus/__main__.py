@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from stratus.plans import building_blocks, models, orders, sales, weather
+from stratus.plans import building_blocks, models, orders, sales, weather, weather_checks
 
-_MODULES = (sales, orders, weather, models, building_blocks)
+_MODULES = (sales, orders, weather, weather_checks, models, building_blocks)
 
 
 def available_jobs() -> dict:

@@ -328,17 +328,16 @@ SELECT status, COUNT(*) AS requests, COUNT(*) FILTER (attempts > 1) AS retried,
 FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses) GROUP BY status
 """
 
-# Periods without a fetch, one by one, then grouped where they follow each other.
+# Periods with a fetch, and one mark on either side of the schedule; what lies between two marks is missed.
 MISSED_RUNS = """
 WITH f AS (SELECT DISTINCT location_id, (epoch_us(requested_at) - epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00')) // 300000000 AS k
            FROM weather_responses WHERE requested_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'),
-missed AS (SELECT l.location_id, l.query, p.k
-           FROM locations l CROSS JOIN (SELECT unnest(range(0, (SELECT MAX(k) + 1 FROM f))) AS k) p
-           ANTI JOIN f ON f.location_id = l.location_id AND f.k = p.k WHERE l.enabled),
-island AS (SELECT *, k - ROW_NUMBER() OVER (PARTITION BY location_id ORDER BY k) AS i FROM missed)
-SELECT location_id, query, to_timestamp(1767225600 + MIN(k) * 300) AS missed_from,
-       to_timestamp(1767225600 + (MAX(k) + 1) * 300) AS missed_until, COUNT(*) AS runs
-FROM island GROUP BY location_id, query, i
+marks AS (SELECT location_id, k FROM f UNION ALL SELECT location_id, -1 FROM locations
+          UNION ALL SELECT location_id, (SELECT MAX(k) + 1 FROM f) FROM locations),
+gaps AS (SELECT location_id, k + 1 AS k, LEAD(k) OVER (PARTITION BY location_id ORDER BY k) AS n FROM marks)
+SELECT location_id, query, to_timestamp(1767225600 + k * 300) AS missed_from,
+       to_timestamp(1767225600 + n * 300) AS missed_until, n - k AS runs
+FROM gaps JOIN locations USING (location_id) WHERE enabled AND n > k
 """
 
 _RUN = "floor((epoch_us(requested_at) - epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00')) / 300000000.0)"
