@@ -51,77 +51,87 @@ def _uniform(*keys: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / F.lit(float(1 << 52))
 
 
-def plan_copies(documents: DataFrame, targets: DataFrame, seed: int = 0, bin_docs: int = 2000) -> DataFrame:
-    """How often the mix takes each document: adds ``target``, ``source_size`` and ``copies``.
+def _ranked(documents: DataFrame, sources: DataFrame, n_sources: int, seed: int, bin_docs: int) -> DataFrame:
+    """Add to documents (``row``, ``source``) what their source says and their place in the Pareto order.
 
-    ``documents`` needs ``row`` (a key), ``source`` and ``size``; other columns stay.  The order is cut into bins of about
-    ``bin_docs`` documents; sums over bins find the one in which the target is reached, and only
-    there are documents looked at one by one.  No task holds a source as a whole.
+    With r the ratio of random odds to inclusion odds, ``rank`` is r / (1 + r): the same order, but
+    between 0 and 1, so that it can be cut into bins of about ``bin_docs`` documents.
     """
-    sources = targets.count()
-    rate = F.col("target") / F.col("source_size")
-    luck = _uniform(F.col("row"), seed=seed)
-    drawn = documents.join(_per_source(targets.withColumnRenamed("source", "of"), sources), F.col("source").eqNullSafe(F.col("of"))) \
-        .withColumn("certain", F.when(F.col("source_size") > 0, F.floor(rate)).otherwise(1)) \
-        .withColumn("chance", F.when(F.col("source_size") > 0, rate - F.floor(rate)).otherwise(F.lit(0.0))) \
-        .drop("of")
-    # With r the ratio of random odds to inclusion odds, rank is r / (1 + r): the same order, but
-    # between 0 and 1, so that it can be cut into bins.
-    lucky, unlucky = luck * (1 - F.col("chance")), (1 - luck) * F.col("chance")
-    drawn = drawn.withColumn("rank", lucky / (lucky + unlucky)) \
+    luck, chance = _uniform(F.col("row"), seed=seed), F.col("chance")
+    lucky, unlucky = luck * (1 - chance), (1 - luck) * chance
+    return documents.join(_per_source(sources.withColumnRenamed("source", "_of"), n_sources),
+                          F.col("source").eqNullSafe(F.col("_of"))).drop("_of") \
+        .withColumn("rank", lucky / (lucky + unlucky)) \
         .withColumn("bin", F.floor(F.col("rank") * F.greatest(F.col("n_docs") / bin_docs, F.lit(1.0))))
-    drawn = reliable_checkpoint(drawn)
 
-    bins = drawn.filter("chance > 0").groupBy("source", "bin") \
-        .agg(F.sum("size").alias("bin_size"), F.max(F.col("chance") * F.col("source_size")).alias("wanted"))
+
+def sampling_limits(sized: DataFrame, sources: DataFrame, n_sources: int, seed: int, bin_docs: int) -> DataFrame:
+    """Where the sample of each source ends: adds ``cut`` (a bin) and ``last`` (a place in it) to ``sources``.
+
+    Sums over bins find the one in which the target is reached, and only there are documents
+    looked at one by one: the last that is taken is that of which more than half still fits.  No
+    task holds a source as a whole.  Repeated rows share a place and are taken together.
+    """
+    drawn = _ranked(sized, sources, n_sources, seed, bin_docs).filter("chance > 0")
     along = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    cuts = bins.withColumn("before", F.coalesce(F.sum("bin_size").over(along), F.lit(0))) \
-        .filter("before < wanted and before + bin_size >= wanted").select(
-            F.col("source").alias("of"), F.col("bin").alias("cut"), F.col("wanted") - F.col("before"))\
-        .toDF("of", "cut", "missing")
-    placed = drawn.join(_per_source(cuts, sources), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-
-    # In the bin of the cut, a document is taken if more than half of it still fits.
-    one_by_one = Window.partitionBy("source", "bin").orderBy("rank", "row") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    at_cut = placed.filter("chance > 0 and bin = cut") \
-        .withColumn("sampled", F.coalesce(F.sum("size").over(one_by_one), F.lit(0)) + F.col("size") / 2 <= F.col("missing"))
-    elsewhere = placed.filter("not (chance > 0 and bin <=> cut)") \
-        .withColumn("sampled", (F.col("chance") > 0) & F.coalesce(F.col("bin") < F.col("cut"), F.lit(False)))
-    return at_cut.unionByName(elsewhere) \
-        .withColumn("copies", (F.col("certain") + F.col("sampled").cast("int")).cast("int")) \
-        .select(*documents.columns, "source_size", "target", "copies")
-
-
-def mix_plan(documents: DataFrame, weights: tuple = (1, 2, 3), max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
-    """Plan a mix of all sources of ``documents`` (``doc_id``, ``text``, ``source``).
-
-    Sources in code-point order, null last, take the ``weights`` in turn.  Sizes are numbers of
-    words; documents without words weigh nothing and are taken as often as the others of their
-    source.  The same documents and seed give the same plan.
+    cuts = drawn.groupBy("source", "bin") \
+        .agg(F.sum("size").alias("bin_size"), F.max(F.col("chance") * F.col("source_size")).alias("wanted")) \
+        .withColumn("before", F.coalesce(F.sum("bin_size").over(along), F.lit(0))) \
+        .filter("before < wanted and before + bin_size >= wanted") \
+        .select(F.col("source").alias("_of"), F.col("bin").alias("cut"), (F.col("wanted") - F.col("before")).alias("missing"))
+    cuts = reliable_checkpoint(cuts)
+    one_by_one = Window.partitionBy("_of").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, -1)
+    last = drawn.join(_per_source(cuts, n_sources), F.col("source").eqNullSafe(F.col("_of")) & (F.col("bin") == F.col("cut"))) \
+        .groupBy("_of", "rank", "row").agg(F.sum("size").alias("size"), F.first("missing").alias("missing")) \
+        .withColumn("before", F.coalesce(F.sum("size").over(one_by_one), F.lit(0))) \
+        .filter(F.col("before") + F.col("size") / 2 <= F.col("missing")) \
+        .groupBy("_of").agg(F.max(F.struct("rank", "row")).alias("last"))
+    ends = cuts.select("_of", "cut").join(last.withColumnRenamed("_of", "_last_of"), F.col("_of").eqNullSafe(F.col("_last_of")), "left")
+    return reliable_checkpoint(sources.join(ends, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of", "_last_of"))
+
+
+def take_copies(documents: DataFrame, weights: tuple = (1, 2, 3), max_repeats: float = 3.0, seed: int = 0,
+                bin_docs: int = 2000) -> DataFrame:
+    """Add to every document how often the mix takes it: ``copies``, with its ``source_size`` and ``target``.
+
+    ``documents`` needs ``doc_id``, ``text`` and ``source``; other columns stay.  Sources in
+    code-point order, null last, take the ``weights`` in turn.  Sizes are numbers of words;
+    documents without words weigh nothing and are taken as often as the others of their source.
+    The same documents and seed give the same mix.  The decision needs only the row and a few
+    numbers about its source, so the texts are not moved.
     """
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                             row_key(F.col("doc_id"), F.col("text")).alias("row"))
+    key = row_key(F.col("doc_id"), F.col("text"))
+    sized = reliable_checkpoint(documents.select("source", word_count(F.col("text")).alias("size"), key.alias("row")))
     sizes = reliable_checkpoint(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*map(F.lit, weights)), (turn % len(weights) + 1).cast("int"))
     targets = source_targets(sizes.select("source", "source_size", weight.alias("weight")), max_repeats)
-    known = targets.join(sizes.select(F.col("source").alias("of"), "n_docs"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    return plan_copies(sized, known, seed)
+    rate, filled = F.col("target") / F.col("source_size"), F.col("source_size") > 0
+    sources = targets.join(sizes.select(F.col("source").alias("_of"), "n_docs"), F.col("source").eqNullSafe(F.col("_of"))) \
+        .select("source", "source_size", "target", "n_docs", F.when(filled, F.floor(rate)).otherwise(1).alias("certain"),
+                F.when(filled, rate - F.floor(rate)).otherwise(F.lit(0.0)).alias("chance"))
+    sources = reliable_checkpoint(sources)
+    n_sources = sources.count()
+    limits = sampling_limits(sized, sources, n_sources, seed, bin_docs)
+    names = ["source_size", "target", "copies"]
+    sampled = (F.col("chance") > 0) & ((F.col("bin") < F.col("cut"))
+                                       | ((F.col("bin") == F.col("cut")) & (F.struct("rank", "row") <= F.col("last"))))
+    own = F.struct(*documents.columns).alias("_document")
+    return _ranked(documents.select(own, "source", key.alias("row")), limits, n_sources, seed, bin_docs) \
+        .withColumn("copies", (F.col("certain") + F.coalesce(sampled, F.lit(False)).cast("int")).cast("int")) \
+        .select(*[F.col("_document")[c].alias(c) for c in documents.columns if c.lower() not in names], *names)
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document as often as the plan takes it, columns unchanged.
-
-    Rows repeated in full are all taken equally often.
-    """
-    copies = mix_plan(documents, **options).filter("copies > 0").groupBy(F.col("row").alias("_row")) \
-        .agg(F.max("copies").alias("_copies"))
-    return documents.join(copies, row_key(F.col("doc_id"), F.col("text")) == F.col("_row")) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(documents.columns)
+    """The mix itself: every document as often as the mix takes it, columns unchanged."""
+    own = documents.select("doc_id", "text", "source", F.struct(*documents.columns).alias("_document"))
+    return take_copies(own, **options).filter("copies > 0") \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
+        .select(*[F.col("_document")[c].alias(c) for c in documents.columns])
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all document sources takes from each document."""
-    return mix_plan(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+    size = word_count(F.col("text"))
+    return take_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")) \
+        .select("doc_id", size.alias("size"), "source_size", "target", (size * F.col("copies")).alias("taken"), "source", "copies")

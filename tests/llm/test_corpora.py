@@ -140,15 +140,21 @@ def test_communication_matrix_is_uniform():
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 9), "abc"[i % 3] if i % 10 else None) for i in range(3000)]
     rows += [(9000, None, "empty"), (9001, "", "empty"), (9002, "x " * 50, "tiny")]
-    plan = mixing.mix_plan(documents(spark, rows)).collect()
+    df = documents(spark, rows).withColumn("size", F.size(F.expr("filter(split(text, ' '), w -> w <> '')")))
+    df = df.fillna(0, ["size"]).withColumn("rank", F.lit(None).cast("int"))
+    plan = mixing.take_copies(df).collect()
     assert len(plan) == len(rows) and max(r.copies for r in plan) <= 3
     targets = {r.source: r.target for r in plan}
     assert sum(targets.values()) == pytest.approx(sum(r.size for r in plan))
     for source, target in targets.items():
         assert sum(r.size * r.copies for r in plan if r.source == source) == pytest.approx(target, abs=50 if source == "tiny" else 5)
-    assert sorted(map(str, plan)) == sorted(map(str, mixing.mix_plan(documents(spark, rows)).collect()))
-    assert mixing.mixed_documents(documents(spark, rows)).count() == sum(r.copies for r in plan)
-    assert mixing.mix_plan(documents(spark, rows).limit(0)).count() == 0
+    assert sorted(map(str, plan)) == sorted(map(str, mixing.take_copies(df).collect()))
+    for bin_docs in (50, 2000):
+        plan = mixing.take_copies(df, bin_docs=bin_docs).collect()
+        mixed = mixing.mixed_documents(df, bin_docs=bin_docs)
+        assert mixed.columns == df.columns and mixed.count() == sum(r.copies for r in plan)
+    assert mixing.take_copies(df.limit(0)).count() == 0
+    assert mixing.mixed_documents(df.union(df)).count() > 0
 
 
 def test_filters_judge_rows_without_or_with_shared_ids(spark):
