@@ -25,6 +25,8 @@ MASKS = ("1110110011", "11010011011", "101100101111")
 REACH = 10
 #: Seeds per broadcast block: about 300 bytes each, so a block stays under some 150 MB.
 BLOCK_SEEDS = 500_000
+#: Row keys that may be broadcast, some 30 MB of them.
+BROADCAST_KEYS = 1_000_000
 
 
 #: Punctuation and white space, ASCII and general; everything else belongs to a word.
@@ -107,10 +109,14 @@ def without_overlaps(documents: DataFrame, benchmark: DataFrame, doc_col: str =
                      **options) -> DataFrame:
     """The documents that hold no benchmark passage, columns unchanged.
 
-    Each row is judged by its own text, also where ids are missing or used twice.
+    Each row is judged by its own text, also where ids are missing or used twice.  Up to
+    ``BROADCAST_KEYS`` leaking rows are broadcast, so the texts stay where they are; more are joined.
     """
     keyed = documents.withColumn("_row", row_key(F.col(doc_col), F.col(text_col)))
-    found = find_overlaps(keyed, benchmark, "_row", text_col, **options).select(F.col("doc_id").alias("_row")).distinct()
+    found = reliable_checkpoint(find_overlaps(keyed, benchmark, "_row", text_col, **options)
+                                .select(F.col("doc_id").alias("_row")).distinct())
+    if found.count() <= BROADCAST_KEYS:
+        found = F.broadcast(found)
     return keyed.join(found, "_row", "left_anti").select(documents.columns)
 
 

@@ -157,7 +157,9 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed_documents(df.union(df)).count() > 0
 
 
-def test_filters_judge_rows_without_or_with_shared_ids(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 1_000_000])
+def test_filters_judge_rows_without_or_with_shared_ids(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(decontamination, "BROADCAST_KEYS", broadcast_keys)
     passage, other, third = prose(20, 40), prose(21, 300), prose(22, 300)
     rows = [(None, passage, "a"), (None, other, None), (None, other, None), (1, passage + " end", "a"), (1, third, "a"), (None, None, None)]
     df = documents(spark, rows)
