@@ -45,7 +45,8 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targ
     Lines already merged by an earlier batch (same file and line) are skipped; the keys of the
     new lines are recorded under ``merged_keys/batch=<id>`` before the target's version ``id``
     is written, and a replay of batch ``id`` only consults batches before it, so re-running a
-    batch reproduces exactly the same version.
+    batch reproduces exactly the same version.  Only keys between the batch's first and last file
+    name are looked up, which skips most of the record when names carry their date.
     """
     key_schema = T.StructType([T.StructField("file_name", T.StringType()),
                                T.StructField("line_no", T.IntegerType())])
@@ -54,6 +55,8 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targ
             .parquet(merged_keys).filter(F.col("batch") < batch_id).drop("batch")
     else:
         seen = spark.createDataFrame([], key_schema)
+    first, last = batch.agg(F.min("file_name"), F.max("file_name")).first()
+    seen = seen.filter(F.col("file_name").between(first, last))
     fresh = batch.dropDuplicates(list(SALES_KEY)).join(seen, list(SALES_KEY), "left_anti").persist()
     try:
         fresh.select(*SALES_KEY).withColumn("batch", F.lit(batch_id).cast("long")) \
