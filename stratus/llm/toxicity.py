@@ -7,13 +7,16 @@ when the insult is negated or somebody else's words are reported.  A document's
 the clauses that match, not from words by themselves.
 
 Insults and their weights are learned from labelled documents, as word beginnings, so that other
-endings of a known insult are recognised too.  The closed classes are listed here.
+endings of a known insult are recognised too.  The closed classes are listed here.  Verbs such as
+"beat" or "shoot" are harmless more often than not, so what a threat weighs is learned as well, and
+it counts once in a text, however long the text is.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -49,10 +52,13 @@ _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 @dataclass(frozen=True)
 class Grammar:
-    """Weights in log odds: of each insult (by its beginning), of a threat, and of a text without either."""
+    """Weights in log odds: of each insult (by its beginning), of a threat, and of a text without either.
+
+    The weight of a threat holds where nothing was learned: with an insult it tells, alone it does not.
+    """
 
     insults: dict
-    threat: float = 3.0
+    threat: float = 0.5
     silence: float = -3.0
 
     def trigger(self) -> re.Pattern:
@@ -62,8 +68,11 @@ class Grammar:
         return re.compile(r"\b(?:" + "|".join([*map(re.escape, stems), *threats]) + ")")
 
 
-def clause_weight(clause: str, grammar: Grammar, longest: int) -> float:
-    """Weight of one lower-case clause: all transducers read it side by side."""
+def read_clause(clause: str, grammar: Grammar, longest: int) -> tuple[float, float]:
+    """Weight of the insults and strength of the threat in one lower-case clause.
+
+    All transducers read it side by side; a threat that reaches nobody has no strength.
+    """
     states = [0] * len(_SCALING)
     weight = 0.0
     threatened, reached = 0.0, False
@@ -78,25 +87,45 @@ def clause_weight(clause: str, grammar: Grammar, longest: int) -> float:
         if symbol == INSULT:
             weight += factor * insult
         elif symbol == THREAT:
-            threatened = max(threatened, factor * grammar.threat)
+            threatened = max(threatened, factor)
         reached = reached or symbol == TARGET
-    return weight + (threatened if reached else 0.0)
+    return weight, threatened if reached else 0.0
 
 
-def toxicity(text: Column, grammar: Grammar) -> Column:
-    """Score of a text from 0 to 1; null, empty and harmless texts get the same low score."""
+def clause_weight(clause: str, grammar: Grammar, longest: int) -> float:
+    """Weight of one lower-case clause by itself."""
+    insults, threat = read_clause(clause, grammar, longest)
+    return insults + threat * grammar.threat
+
+
+def text_reader(grammar: Grammar) -> Callable[[str], tuple[float, float]]:
+    """A function that gives the weight of all insults and the strength of the strongest threat in a text."""
     trigger, longest = grammar.trigger(), max(map(len, grammar.insults), default=0)
 
-    def score(document: str) -> float:
-        total = grammar.silence
+    def read(document: str) -> tuple[float, float]:
+        total = strongest = 0.0
         lowered = document.lower()
         start = 0
         while (found := trigger.search(lowered, start)) is not None:
             left = max((lowered.rfind(mark, start, found.start()) for mark in ".!?;:\n"), default=-1)
             end = _CLAUSE_END.search(lowered, found.end())
             stop = end.start() if end else len(lowered)
-            total += clause_weight(lowered[max(left + 1, start):stop], grammar, longest)
+            insults, threat = read_clause(lowered[max(left + 1, start):stop], grammar, longest)
+            total += insults
+            strongest = max(strongest, threat)
             start = stop
+        return total, strongest
+
+    return read
+
+
+def toxicity(text: Column, grammar: Grammar) -> Column:
+    """Score of a text from 0 to 1; null, empty and harmless texts get the same low score."""
+    read = text_reader(grammar)
+
+    def score(document: str) -> float:
+        insults, threat = read(document)
+        total = grammar.silence + insults + threat * grammar.threat
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
     @F.pandas_udf("double")
@@ -118,6 +147,28 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
         .select("doc_id", "text", "toxic")
 
 
+def threat_weight(texts: DataFrame, toxic: int, clean: int, doubt: int) -> float | None:
+    """Log odds of a threat that reaches a person, from ``toxic``, ``words`` and ``text`` of a labelled sample.
+
+    Copies of a text, which share their three smallest word hashes, count as one.  ``doubt`` imagined texts with a threat are shared out by the size
+    of the classes, so a few threats prove little.  None if the sample holds no threat at all.
+    """
+    read = text_reader(Grammar({}))
+
+    @F.pandas_udf("double")
+    def strength(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda text: read(text)[1]).astype("float64")
+
+    found = dict(texts.select("toxic", strength(F.coalesce("text", F.lit(""))).alias("strength"),
+                              F.expr("slice(array_sort(transform(words, w -> xxhash64(w))), 1, 3)").alias("likeness"))
+                 .groupBy("toxic", "likeness").agg(F.max("strength").alias("strength"))
+                 .groupBy("toxic").agg(F.sum("strength")).collect())
+    if not toxic or not clean or not any(found.values()):
+        return None
+    share = doubt / (toxic + clean)
+    return max(0.0, math.log(found.get(1, 0.0) / toxic + share) - math.log(found.get(0, 0.0) / clean + share))
+
+
 def learn_grammar(documents: DataFrame, labels: DataFrame, per_class: int = 6_000, min_texts: int = 4,
                   min_share: float = 0.005, min_log_odds: float = 4.0, longest: int = 12) -> Grammar:
     """Learn which word beginnings mark toxic documents, from at most ``per_class`` texts of each class.
@@ -126,10 +177,9 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, per_class: int = 6_00
     log odds reach ``min_log_odds`` and it occurs in ``min_texts`` different toxic texts and in a share of ``min_share`` of them;
     copies of a text, which share its smallest word hash, count as one, or else every harmless
     word of a much copied toxic text would pass.  Of beginnings that contain one another the one
-    that explains most is kept, the longest of equals.  Without toxic labels the grammar knows
-    threats only.
+    that explains most is kept, the longest of equals.  A threat weighs what ``threat_weight`` finds.
     """
-    texts = labelled_sample(documents, labels, per_class).select("doc_id", "toxic", F.array_distinct(F.regexp_extract_all(
+    texts = labelled_sample(documents, labels, per_class).select("doc_id", "toxic", "text", F.array_distinct(F.regexp_extract_all(
         F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}]{4,}"), F.lit(0))).alias("words"))
     texts = reliable_checkpoint(texts.withColumn("likeness", F.expr("array_min(transform(words, w -> xxhash64(w)))")))
     sizes = dict(texts.groupBy("toxic").count().collect())
@@ -146,7 +196,8 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, per_class: int = 6_00
         head = mark["head"]
         if not any(head.startswith(known) or known.startswith(head) for known in insults):
             insults[head] = mark.odds
-    return Grammar(insults)
+    threat = threat_weight(texts, toxic, clean, min_texts)
+    return Grammar(insults) if threat is None else Grammar(insults, threat)
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Row-wise operators: line quality, chat formatting, page text and toxicity.  All texts are made up."""
 
 import hashlib
+import itertools
 
 import pytest
 from hypothesis import given, settings
@@ -100,3 +101,24 @@ def test_insults_are_learned_from_labels(spark):
     scores = {r.doc_id: r for r in toxicity.toxicity_scores(docs, labels).collect()}
     assert all(scores[i].predicted == (i < 1000) for i in scores) and len(scores) == 542
     assert toxicity.learn_grammar(docs, labels.limit(0)).insults == {}
+
+
+def test_threats_weigh_what_the_labels_say(spark):
+    # Made-up sentences: verbs that can be a threat, in harmless use.
+    harmless = ["They tried to beat the deadline.", "You could shoot the film in a day.", "The storm may destroy the harvest before they bring it in.",
+                "Does it hurt you to wait?", "Ils vont frapper avant que vous ouvrez."]
+    harmless.append(" ".join(harmless * 50))
+    names = ["".join(pair) + "ville" for pair in itertools.product("bcdfghkm", "aeiouyrl")]
+    threats = [f"I will hurt you at {name}" for name in names]
+    clean = [(1000 + i, f"the river is a place near {name}") for i, name in enumerate(names)]
+    new = [(5000 + i, text) for i, text in enumerate(harmless)]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, toxic int")
+    for mild in (clean, clean + [(2000 + i, f"They tried to beat {name}") for i, name in enumerate(names)]):
+        grammar = toxicity.learn_grammar(frame(mild), table([(i, 0) for i, _ in mild]))
+        assert all(r.score < 0.2 for r in frame(new).select(toxicity.toxicity(F.col("text"), grammar).alias("score")).collect())
+    told = [(i, text) for i, text in enumerate(threats)] + clean
+    # No word beginning may pass as an insult here, so only the grammar of threats can tell.
+    grammar = toxicity.learn_grammar(frame(told), table([(i, int(i < 1000)) for i, _ in told]), min_log_odds=99.0)
+    scores = frame([(1, "we will hurt them"), (2, "the river is a place")]).select("doc_id", toxicity.toxicity(F.col("text"), grammar)).collect()
+    assert grammar.insults == {} and scores[0][1] > scores[1][1] and grammar.threat > 2
