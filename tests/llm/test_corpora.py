@@ -90,6 +90,19 @@ def test_overlaps_tolerate_changed_words(spark):
     assert decontamination.find_overlaps(documents(spark, rows), items.limit(0)).count() == 0
 
 
+def test_overlaps_find_excerpts_and_every_fifth_word_changed(spark):
+    passage = prose(30, 60).split()
+    fifth = [[f"new{i}" if i % 5 == k else word for i, word in enumerate(passage)] for k in range(5)]
+    around = lambda seed, part: " ".join([prose(seed, 40), *part, prose(seed + 1, 40)])
+    rows = [(1, around(31, passage[20:40]), "a"), (2, around(33, passage[25:38]), "a"), (3, around(35, passage[25:36]), "a")]
+    rows += [(10 + k, around(40 + 2 * k, part), "a") for k, part in enumerate(fifth)]
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.find_overlaps(documents(spark, rows), items).collect()}
+    assert sorted(got) == [1, 2, 10, 11, 12, 13, 14]
+    assert (got[1].matched_words, got[1].compared_words, got[1].doc_word) == (20, 20, 40)
+    assert (got[2].matched_words, got[2].doc_word) == (13, 40)
+
+
 def test_byte_model_is_a_distribution_in_any_number_of_blocks():
     texts = [ppm.normalized(t) for t in (b"The cat sat on the mat", b"the hat", b"")]
     runs = np.concatenate([r for r, _ in ppm.byte_runs(texts, 3)])
