@@ -61,7 +61,7 @@ def seed_index(benchmark: DataFrame, item_col: str, text_col: str, masks=MASKS,
 
     Equal surroundings, as in a passage that many items share, are kept once, so a document holding
     that passage yields one hit instead of one per item.  Surroundings of the same items have the
-    same ``family``; the second table has the smallest ``item`` id of every family.
+    same ``family``; the second table lists the ``item`` ids of every family.
     """
     span = max(map(len, masks))
     items = benchmark.select(F.col(item_col).alias("item"), words(F.col(text_col)).alias("tokens"))
@@ -77,7 +77,7 @@ def seed_index(benchmark: DataFrame, item_col: str, text_col: str, masks=MASKS,
     index = seeds.select("place", "seed", "lead", "around").distinct().join(places, "place") \
         .select("seed", "lead", "around", "family")
     chosen = places.groupBy("family").agg(F.min("place").alias("place"))
-    return index, seeds.select("place", "item").join(chosen, "place").groupBy("family").agg(F.min("item").alias("item"))
+    return index, seeds.select("place", "item").join(chosen, "place").select("family", "item").distinct()
 
 
 def _longest_stretch(similarity: float) -> Column:
@@ -102,7 +102,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, doc_col: str = "do
     overlap, and ``doc_word``, the word position where it starts.  At least ``min_words`` words
     have to match, or nearly all of an item shorter than that; items shorter than the shortest
     mask are no evidence and match nothing.  An overlap is followed for ``reach`` words on either
-    side of a hit.  Null or empty texts
+    side of a hit.  A passage of several items is reported for each of them.  Null or empty texts
     on either side match nothing.
     The index is counted first and joined in blocks of at most ``block_seeds`` broadcast seeds.
     """

@@ -83,7 +83,7 @@ def test_overlaps_tolerate_changed_words(spark):
     items = spark.createDataFrame([(1, passage), (2, passage), (3, None), (4, "too short"), (5, "")], "item_id long, text string")
     for block_seeds in (500_000, 7):
         got = decontamination.find_overlaps(documents(spark, rows), items, block_seeds=block_seeds).collect()
-        assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (2, 1), (6, 1)]
+        assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (1, 2), (2, 1), (2, 2), (6, 1), (6, 2)]
         assert {r.doc_id: r.matched_words for r in got}[6] > {r.doc_id: r.matched_words for r in got}[2]
     left = decontamination.without_overlaps(documents(spark, rows), items)
     assert sorted(r.doc_id for r in left.collect()) == [3, 4, 5, 7]
@@ -103,6 +103,14 @@ def test_overlaps_find_excerpts_and_every_fifth_word_changed(spark):
     assert (got[2].matched_words, got[2].doc_word) == (13, 40)
 
 
+def test_overlaps_name_every_item_that_shares_a_passage(spark):
+    shared = prose(50, 40)
+    items = spark.createDataFrame([(i, f"{shared} {prose(60 + i, 15)}") for i in range(4)] + [(7, prose(70, 30))], "item_id long, text string")
+    rows = [(1, f"{prose(51, 30)} {shared} {prose(52, 30)}", "a"), (2, prose(53, 90), "a"), (3, prose(62, 15), "a")]
+    got = decontamination.find_overlaps(documents(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 0), (1, 1), (1, 2), (1, 3), (3, 2)]
+
+
 def test_byte_model_is_a_distribution_in_any_number_of_blocks():
     texts = [ppm.normalized(t) for t in (b"The cat sat on the mat", b"the hat", b"")]
     runs = np.concatenate([r for r, _ in ppm.byte_runs(texts, 3)])
