@@ -29,8 +29,9 @@ se son sur un une
 al como con del el ella en es ha las lo los más no o para pero por que se si sin su sus una y
 """.split())
 
-#: Elements whose content is never shown as text.
-_HIDDEN = "script style noscript template svg math iframe object canvas head title select option textarea button"
+#: Elements whose content is never shown as text.  ``head`` is not listed: its end tag may be left
+#: out, and what it may hold is listed or has no text.
+_HIDDEN = "script style noscript template svg math iframe object canvas title select textarea button"
 #: Elements that hold page furniture.  ``header`` belongs here unless it stands inside an article.
 _FURNITURE = frozenset("nav footer aside form dialog menu".split())
 _SECTIONS = frozenset("article main section header body".split())
@@ -40,18 +41,25 @@ figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p
 table tbody td tfoot th thead tr ul
 """.split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Names in class, id or role attributes that mark furniture.
+#: Names in class, id or role attributes that mark furniture.  A name counts as a whole, alone or in
+#: a usual compound: "site-footer" is a footer, "has-sidebar" and "nav-open" tell how a page is laid out.
 _FURNITURE_NAME = re.compile(
-    r"""(?:^|[\s"'_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus
+    r"""(?:^|[\s"'])(?:(?:site|page|main|global|primary|secondary|top|bottom|mobile|cookie|post|article|entry)[_-])?
+    (?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus
     |footer|hidden|login|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond
-    |share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s"'_-])""", re.IGNORECASE | re.VERBOSE)
+    |share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)
+    (?:[_-](?:area|banner|bar|box|buttons?|container|form|links?|list|menu|notice|posts?|section|wrapper))?(?=$|[\s"'])""", re.IGNORECASE | re.VERBOSE)
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 _HIDDEN_PART = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(_HIDDEN.split()) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(_HIDDEN.split()) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))"
+    r"|<option\b[^>]*>[^<]*",
     re.IGNORECASE | re.DOTALL)
 _TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
 
+#: End of the attributes of an element that closes itself; the slash of an unquoted address is none.
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\s*$""")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -68,12 +76,18 @@ class _Block:
     linked: int
     section: int
     furniture: bool
+    named: tuple[list[bool], ...] = ()
 
 
 def _blocks(html: str) -> list[_Block]:
-    """Cut a page into text blocks; white space inside a block is collapsed."""
+    """Cut a page into text blocks; white space inside a block is collapsed.
+
+    An element named like furniture is none if it turns out to hold the ``main`` part or an
+    ``article``.  Its mark is shared by all blocks inside, so that it can be taken back.
+    """
     found: list[_Block] = []
-    stack: list[tuple[str, bool, int]] = []  # element, inside furniture, section number
+    # Element, inside furniture, section number, marks of the elements around that are named like furniture.
+    stack: list[tuple[str, bool, int, tuple[list[bool], ...]]] = []
     parts: list[str] = []
     linked = sections = at = 0
     in_link = False
@@ -82,8 +96,8 @@ def _blocks(html: str) -> list[_Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
-            _, furniture, section = stack[-1] if stack else ("", False, 0)
-            found.append(_Block(text, linked, section, furniture))
+            _, furniture, section, named = stack[-1] if stack else ("", False, 0, ())
+            found.append(_Block(text, linked, section, furniture, named))
         parts.clear()
         linked = 0
 
@@ -96,7 +110,7 @@ def _blocks(html: str) -> list[_Block]:
         at = tag.end()
         name = (tag[2] or "").lower()
         if name == "a":
-            in_link = not tag[1]
+            in_link = not tag[1] and not _SELF_CLOSED.search(tag[3])
         elif name == "br":
             parts.append(" ")
         elif name in _BLOCKS:
@@ -106,19 +120,25 @@ def _blocks(html: str) -> list[_Block]:
                 depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
                 if depth is not None:
                     del stack[depth:]
-            elif name not in _VOID:
+            elif name not in _VOID and not _SELF_CLOSED.search(tag[3]):
                 if name in ("p", "li") and stack and stack[-1][0] == name:
                     stack.pop()  # the end tag may be left out
-                _, furniture, section = stack[-1] if stack else ("", False, 0)
+                _, furniture, section, named = stack[-1] if stack else ("", False, 0, ())
                 if name in _SECTIONS or name in _FURNITURE:
                     sections += 1
                     section = sections
-                in_article = any(element in ("article", "main") for element, _, _ in stack)
-                furniture = furniture or name in _FURNITURE or (name == "header" and not in_article) or (
-                    name != "body" and any(_FURNITURE_NAME.search(value) for value in _NAMED.findall(tag[3])))
-                stack.append((name, furniture, section))
+                in_article = any(element in ("article", "main") for element, *_ in stack)
+                furniture = furniture or name in _FURNITURE or (name == "header" and not in_article)
+                if name in ("article", "main"):
+                    for mark in named:
+                        mark[0] = False
+                if name not in ("body", "html", "main") and any(_FURNITURE_NAME.search(value) for value in _NAMED.findall(tag[3])):
+                    named = (*named, [True])
+                stack.append((name, furniture, section, named))
     parts.append(html[at:])
     close()
+    for block in found:
+        block.furniture = block.furniture or any(mark[0] for mark in block.named)
     return found
 
 

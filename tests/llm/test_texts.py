@@ -122,3 +122,16 @@ def test_threats_weigh_what_the_labels_say(spark):
     grammar = toxicity.learn_grammar(frame(told), table([(i, int(i < 1000)) for i, _ in told]), min_log_odds=99.0)
     scores = frame([(1, "we will hurt them"), (2, "the river is a place")]).select("doc_id", toxicity.toxicity(F.col("text"), grammar)).collect()
     assert grammar.insults == {} and scores[0][1] > scores[1][1] and grammar.threat > 2
+
+
+STORY = "It is a long text that you can read with the words of the language in it, and it is on the page."
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><p>{}</p></div>", "<main class='no-sidebar'><p>{}</p></main>", "<div id='nav-open'><p>{}</p></div>",
+    "<div class='widget'><p>{}</p><article></article></div>", "<head><title>T</title><meta charset=utf-8><body><p>{}</p>",
+    "<head><title>T</title><p>{}</p>", "<svg/><p>{}</p>", "<div class='ad'/><p>{}</p>", "<datalist><option value=a><option>b</datalist><p>{}</p>",
+    "<p>{}</p><div class='sidebar'><p>{}</p></div>", "<p>{}</p><div class='box site-footer'><p>{}</p></div>",
+])
+def test_layout_names_and_open_heads_do_not_hide_the_text(page):
+    assert html_text.extract(page.replace("{}", STORY)) == STORY
