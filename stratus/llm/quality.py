@@ -22,12 +22,29 @@ from stratus.sources.files import read_table
 SYMBOLS = b"#*$%&|<>"
 _SYMBOL_WORD = re.compile(rb"[#*$%&|<>]{2,}|^[|<>#*]+$")
 
+
+def _whole_words(pattern: str) -> re.Pattern:
+    """Finds ``pattern`` in UTF-8 text where no letter or digit of any script touches it."""
+    return re.compile(rb"(?<![\w\x80-\xff])(?:" + pattern.encode() + rb")(?![\w\x80-\xff])", re.IGNORECASE)
+
+
 #: Notices that sites repeat on their pages; a short line holding one is boilerplate.
-BOILERPLATE = re.compile(
+NOTICE = _whole_words(
     r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
-    r"|licensed under|spdx-license|creative commons|copyright|©"
-    r"|cookie|javascript|privacy policy|terms of (use|service)|datenschutz|mentions légales"
-    r"|política de privacidad|sign in|log ?in|subscribe|newsletter".encode(), re.IGNORECASE)
+    r"|licensed under|spdx-license-identifier|(copyright|©) *(©|\(c\))? *(19|20)\d\d|copyright (©|\(c\))"
+    r"|(we|site|website|page) uses? cookies|(accept|allow|reject) (all )?cookies"
+    r"|(enable|activate|turn on) javascript|javascript (is|must be|has to be) (disabled|enabled|required|turned off)"
+    r"|(subscribe|sign up) (to|for) (our|the) newsletter|by (signing in|subscribing),? you agree")
+#: What links and notices of a site are about.  An article may be about it too, so these words tell
+#: only where they make up half of a line.
+NOTICE_TERM = _whole_words(
+    r"creative commons|copyright|cookies?|javascript|privacy policy|terms of (?:use|service)|datenschutz"
+    r"|mentions légales|política de privacidad|sign in|log ?in|subscribe|newsletter")
+
+
+def is_notice(line: bytes, n_words: int) -> bool:
+    """Whether a short line is a notice or a row of links to notices."""
+    return bool(NOTICE.search(line)) or 2 * sum(len(term[0].split()) for term in NOTICE_TERM.finditer(line)) >= n_words
 
 
 @dataclass(frozen=True)
@@ -50,7 +67,7 @@ class LineRules:
 def failed_rule(line: bytes, words: list[bytes], rules: LineRules) -> str | None:
     """Name of the first rule that ``line`` fails, or None for a good line."""
     n = len(words)
-    if n <= rules.max_boilerplate_words and BOILERPLATE.search(line):
+    if n <= rules.max_boilerplate_words and is_notice(line, n):
         return "boilerplate"
     if any(c in line for c in SYMBOLS):
         marked = sum(1 for w in words if _SYMBOL_WORD.search(w))

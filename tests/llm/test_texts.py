@@ -135,3 +135,15 @@ STORY = "It is a long text that you can read with the words of the language in i
 ])
 def test_layout_names_and_open_heads_do_not_hide_the_text(page):
     assert html_text.extract(page.replace("{}", STORY)) == STORY
+
+
+@pytest.mark.parametrize("line, good", [
+    ("They took part in the design in spring.", True), ("Die Biologin fand den Käfer im Wald.", True), ("It is in the catalog in the hall.", True),
+    ("The cookie was still warm when she", True), ("Copyright law changed twice in that century.", True),
+    ("JavaScript runs in the browser and on servers.", True), ("All rights reserved.", False), ("© 2020 Example", False),
+    ("Sign in", False), ("Privacy policy | Terms of use | Cookies", False), ("This site uses cookies to work.", False),
+    ("Licensed under the Apache License, Version 2.0.", False), ("Tous droits réservés", False),
+])
+def test_notices_are_told_from_words_about_them(line, good):
+    raw = line.encode()
+    assert (quality.failed_rule(raw, raw.split(), quality.LineRules()) is None) == good
