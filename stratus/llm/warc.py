@@ -108,10 +108,10 @@ def shard_starts(sizes: DataFrame, shard_bytes: int) -> list:
 
 
 def revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
-    """``page_id`` and ``refers_to`` of each page whose payload another page with a larger id has too."""
+    """``page_id``, ``digest`` and ``refers_to`` of each payload that a page with a larger id has too."""
     large = payloads.filter(F.col("size") >= min_bytes).select("page_id", "digest")
     holders = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages")).filter("pages > 1")
-    return large.join(holders, "digest").filter("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return large.join(holders, "digest").filter("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 1000,
@@ -137,12 +137,15 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         target, _ = open_storage(location)
         names = [part.split()[0] for part in MANIFEST.split(", ")]
-        current, number, refers = None, 0, (None, None)
+        current, number = None, 0
+        noted, refers = None, {}  # a page, and what its payloads refer to by their digests
         for batch in batches:
             done = []
             for row in batch.itertuples(index=False):
-                if row.raw is None:  # a note about the page that follows
-                    refers = (row.page, row.refers_to)
+                if row.page != noted:
+                    noted, refers = row.page, {}
+                if row.raw is None:  # a note about a payload of the page that follows
+                    refers[row.digest] = row.refers_to
                     continue
                 if current and (current.shard != row.shard or current.bytes >= file_bytes):
                     number = number + 1 if current.shard == row.shard else 0
@@ -151,8 +154,8 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
                 if current is None:
                     current = _File(target, f"{folder}/pages-{row.shard:06d}-{number:04d}.warc.gz", row.shard)
                 payload = bytes(row.raw)
-                current.add(record(row.page, row.url, payload, len(payload), hashlib.sha1(payload).hexdigest(),
-                                   refers[1] if refers[0] == row.page else None, date))
+                digest = hashlib.sha1(payload).hexdigest()
+                current.add(record(row.page, row.url, payload, len(payload), digest, refers.get(digest), date))
             if done:
                 yield pd.DataFrame(done, columns=names)
         if current:
@@ -160,13 +163,14 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
 
     # Notes travel with the pages and sort before them, so the page texts are moved only once.
     notes = revisits(payloads, min_revisit_bytes).select("page_id", F.lit(None).cast("string").alias("url"),
-                                                         F.lit(None).cast("binary").alias("raw"), "refers_to")
-    rows = pages.select("page_id", "url", raw.alias("raw"), F.lit(None).cast("long").alias("refers_to")).unionByName(notes) \
+                                                         F.lit(None).cast("binary").alias("raw"), "refers_to", "digest")
+    rows = pages.select("page_id", "url", raw.alias("raw"), F.lit(None).cast("long").alias("refers_to"),
+                        F.lit(None).cast("string").alias("digest")).unionByName(notes) \
         .withColumn("shard", shard_of("page_id"))
     rows.repartition(len(starts) + 1, "shard") \
         .sortWithinPartitions("shard", "page_id", F.col("raw").isNotNull(), "url", "raw") \
         .select("shard", F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page"), "url", "raw",
-                F.col("refers_to").cast("string").alias("refers_to")) \
+                F.col("refers_to").cast("string").alias("refers_to"), "digest") \
         .mapInPandas(write, MANIFEST).write.parquet(f"{location}/manifest")
     return pages.sparkSession.read.parquet(f"{location}/manifest")
 

@@ -214,3 +214,12 @@ def test_archives_read_back(spark, scratch):
     odd = spark.createDataFrame([(None, "u", same), (big, "u", same), (7, None, same)], pages.schema)
     back = warc.read_archives(warc.write_archives(odd, f"{scratch}/odd"), f"{scratch}/odd").collect()
     assert {r.page_id: r.refers_to for r in back} == {None: None, big: None, 7: big}
+
+
+def test_archives_keep_every_version_of_a_page(spark, scratch):
+    shared, own, later = "é" * 600, prose(80, 300), prose(81, 300)
+    pages = spark.createDataFrame([(1, "u", shared), (1, "u", own), (1, "u", later), (5, "u", later), (9, "u", shared)],
+                                  "page_id long, url string, html string")
+    got = warc.read_archives(warc.write_archives(pages, f"{scratch}/versions"), f"{scratch}/versions").collect()
+    assert sorted((r.page_id, r.refers_to or 0) for r in got) == [(1, 0), (1, 5), (1, 9), (5, 0), (9, 0)]
+    assert {bytes(r.payload).decode() for r in got if r.payload is not None} == {shared, own, later}
