@@ -8,6 +8,7 @@ that one parsed struct.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,53 +36,86 @@ def first_condition(field: str) -> Column:
     return F.get(payload("weather"), 0)[field]
 
 
+def _is(value: Column, *types: str) -> Column:
+    """Whether a variant holds a value of one of the JSON types; false for null."""
+    return F.coalesce(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0).isin(*types), F.lit(False))
+
+
+def _present(value: Column) -> Column:
+    return value.isNotNull() & ~_is(value, "VOID")
+
+
+def _text(value: Column) -> Column:
+    return F.when(_is(value, "STRING"), F.try_variant_get(value, "$", "string"))
+
+
 def parse_payload(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """Add the decoded body as struct column ``payload``.
 
     The parse sits in a generator (explode of a one-element array) so the optimizer cannot copy
     the ``from_json`` call into each later filter or projection: the plan holds exactly one
-    parse per row.  The body is parsed as the member of an outer object: text after the end of
-    the document, which the parser would otherwise ignore, then makes it malformed.
+    parse per row.  The body is parsed as the only member of an outer object: text after the end
+    of the document, which the parser would otherwise ignore, then breaks the syntax or adds a
+    member.  Text fields and the entries of ``weather`` are read with their JSON type, as the
+    parser would turn numbers into text; of ``weather`` only the first entry counts and is kept.
+    The payload's corrupt-record field is set wherever the body is malformed.
     """
     document = T.StructType([T.StructField("it", schemas.PAYLOAD), T.StructField(schemas.CORRUPT_FIELD, T.StringType())])
-    parsed = F.from_json(F.concat(F.lit('{"it":'), F.col(body_col), F.lit("}")), document, {
+    wrapped = F.concat(F.lit('{"it":'), F.col(body_col), F.lit("}"))
+    parsed = F.from_json(wrapped, document, {
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    one = responses.select("*", F.explode(F.array(parsed)).alias(PAYLOAD_COL))
-    return one.withColumn(PAYLOAD_COL, F.col(PAYLOAD_COL)["it"].withField(
-        schemas.CORRUPT_FIELD, F.col(PAYLOAD_COL)[schemas.CORRUPT_FIELD]))
-
-
-_REQUIRED = [
+    alone = F.coalesce(F.size(F.json_object_keys(wrapped)) == 1, F.lit(False))
+    one = responses.select("*", F.explode(F.array(F.struct(parsed.alias("p"), alone.alias("alone")))).alias(PAYLOAD_COL))
+    body, first = payload("p.it"), F.get(payload("p.it.weather"), 0)
+    texts = {"name": payload("p.it.name"), "country": payload("p.it.sys.country"),
+             "main": F.try_variant_get(first, "$.main", "variant"), "description": F.try_variant_get(first, "$.description", "variant")}
+    mistyped = reduce(lambda a, b: a | b, [_present(v) & ~_is(v, "STRING") for v in texts.values()], _present(first) & ~_is(first, "OBJECT"))
+    broken = payload(f"p.{schemas.CORRUPT_FIELD}").isNotNull() | ~payload("alone") | mistyped
+    condition = F.struct(_text(texts["main"]).alias("main"), _text(texts["description"]).alias("description"))
+    sys = payload("p.it.sys")
+    return one.withColumn(PAYLOAD_COL, F.when(body.isNotNull(), F.struct(
+        _text(texts["name"]).alias("name"), *[body[f].alias(f) for f in ("timezone", "dt", "visibility")],
+        F.when(sys.isNotNull(), F.struct(_text(texts["country"]).alias("country"), sys["sunrise"].alias("sunrise"), sys["sunset"].alias("sunset"))).alias("sys"),
+        F.when(F.size(body["weather"]) > 0, F.array(condition)).alias("weather"),
+        *[body[f].alias(f) for f in ("main", "wind", "clouds")],
+        F.when(broken, F.lit(MALFORMED)).alias(schemas.CORRUPT_FIELD))))
+
+
+#: Payload fields that an observation needs; ``weather`` stands for its first entry.
+REQUIRED = (
     "name", "timezone", "dt", "sys.country", "sys.sunrise", "sys.sunset",
     "main.temp", "main.feels_like", "main.temp_min", "main.temp_max", "main.pressure",
-    "main.humidity", "wind.speed", "clouds.all",
-]
+    "main.humidity", "wind.speed", "clouds.all", "weather.main", "weather.description",
+)
 
 
-def reject_reason() -> Column:
+def reject_reason(required: Sequence[str] = REQUIRED) -> Column:
     """Why a parsed response yields no observation, or null when it is valid.
 
     The first that applies: ``http_status`` (status null or not 200); ``malformed`` (no body,
     not JSON, not an object, or a listed field of the wrong JSON type); ``missing_field`` (a
-    required field absent or null, or an empty ``weather`` array).
+    ``required`` field absent or null; those of ``weather`` also if the array is empty).
     """
-    missing = reduce(lambda a, b: a | b, [payload(p).isNull() for p in _REQUIRED]) \
-        | first_condition("main").isNull() | first_condition("description").isNull()
+    value = lambda path: first_condition(path.removeprefix("weather.")) if path.startswith("weather.") else payload(path)
+    missing = reduce(lambda a, b: a | b, [value(path).isNull() for path in required], F.lit(False))
     return F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit(HTTP_STATUS)) \
         .when(F.col("body").isNull() | payload().isNull()
               | payload(schemas.CORRUPT_FIELD).isNotNull(), F.lit(MALFORMED)) \
         .when(missing, F.lit(MISSING_FIELD))
 
 
-def classify(responses: DataFrame) -> DataFrame:
+def classify(responses: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
     """Parse bodies and tag each row with ``reject_reason`` (null for a usable response)."""
-    return parse_payload(responses).withColumn(REASON_COL, reject_reason())
+    return parse_payload(responses).withColumn(REASON_COL, reject_reason(required))
 
 
-def split_invalid(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid parsed responses, rejected responses with ``reject_reason``)."""
-    tagged = classify(responses)
+def split_invalid(responses: DataFrame, required: Sequence[str] = REQUIRED) -> tuple[DataFrame, DataFrame]:
+    """(valid parsed responses, rejected responses with ``reject_reason``).
+
+    ``required`` names the payload fields a valid response must have, such as ``main.temp``.
+    """
+    tagged = classify(responses, required)
     valid = tagged.filter(F.col(REASON_COL).isNull()).drop(REASON_COL)
     rejected = tagged.filter(F.col(REASON_COL).isNotNull()).drop(PAYLOAD_COL)
     return valid, rejected

@@ -10,6 +10,8 @@ responses, each taking its values from the response with the greatest response_i
 from __future__ import annotations
 
 import json
+import json.scanner
+import sys
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -109,11 +111,11 @@ def snapshot_job(responses: DataFrame, snapshot_path: str, quarantine_path: str,
         tagged.unpersist()
 
 
-def read_snapshots(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """Read the snapshot folders back as one frame (run_stamp from the folder name)."""
+def read_snapshots(spark: SparkSession, snapshot_path: str, *more: T.StructField) -> DataFrame:
+    """Read the snapshot folders back as one frame (run_stamp from the folder name), with ``more`` columns after the usual ones."""
     schema = T.StructType([f for f in OBSERVATION_SCHEMA.fields if f.name != "run_stamp"]
-                          + [T.StructField("run_stamp", T.StringType())])
-    return read_csv(spark, snapshot_path, schema).select(*schemas.OBSERVATION_COLUMNS)
+                          + [*more, T.StructField("run_stamp", T.StringType())])
+    return read_csv(spark, snapshot_path, schema).select(*schemas.OBSERVATION_COLUMNS, *[f.name for f in more])
 
 
 def run_weather_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +163,7 @@ def run_weather_archive(spark: SparkSession, tables_dir: str, run_ts: str = "202
     key = datetime.fromisoformat(run_ts).astimezone(timezone.utc).strftime("%Y%m%d_%H%M%S")
     responses = load_responses(spark, tables_dir)
     weather_archive_job(responses, f"{run}/snapshots", f"{run}/archive", run_ts, key)
-    return weather_archive(responses, run_ts)
+    return read_snapshots(spark, f"{run}/snapshots", T.StructField("created_at", T.TimestampType()))
 
 
 def run_flat_observation_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -580,6 +582,17 @@ def run_archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- payload schema drift ---------------------------------------------------------------------
 
+def _decode_deep(text: str, decoder: json.JSONDecoder) -> object:
+    """Decode JSON nested deeper than the built-in scanner goes, with Python's own frames instead of the C stack."""
+    before = sys.getrecursionlimit()
+    sys.setrecursionlimit(before + 4 * (text.count("{") + text.count("[")))
+    try:
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(before)
+
+
 def json_field_paths(text: str | None) -> list[str]:
     """Distinct member paths (``a.b``, ``arr[].c``) of a JSON object at any depth; none for other text.
 
@@ -588,10 +601,14 @@ def json_field_paths(text: str | None) -> list[str]:
     def refuse(constant: str):
         raise ValueError(constant)
 
+    # Objects come as tuples of pairs, which tells them from arrays and keeps repeated keys.
+    decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=refuse)
     try:
-        # Objects come as tuples of pairs, which tells them from arrays and keeps repeated keys.
-        document = json.loads(text or "", object_pairs_hook=tuple, parse_constant=refuse)
-    except (ValueError, RecursionError):
+        try:
+            document = decoder.decode(text or "")
+        except RecursionError:
+            document = _decode_deep(text, decoder)
+    except ValueError:
         return []
     found: set[str] = set()
     nodes = [("", document)] if isinstance(document, tuple) else []

@@ -9,7 +9,7 @@ from stratus.functions import run_stamp
 from stratus.operators.cleaning import dedup_by_key
 from stratus.operators.observations import REASON_COL, classify, flatten_observation, valid_responses
 from stratus.plans.weather import LOCATIONS, hourly_city_temperature, load_responses, read_snapshots
-from stratus.session import new_run_dir, reliable_checkpoint
+from stratus.session import new_run_dir, reliable_checkpoint, session_setting
 from stratus.sinks import parquet_overwrite, raw_document_append, snapshot_csv
 from stratus.sources import read_table
 
@@ -47,7 +47,7 @@ def missed_runs(locations: DataFrame, responses: DataFrame, start: str = START,
     """
     enabled = locations.filter("enabled").select("location_id", "query")
     fetched = responses.select("location_id", _period(start, period_seconds).alias("period")).distinct()
-    end = fetched.agg((F.max("period") + 1).alias("end")).first().end or 0
+    end = max(0, fetched.agg((F.max("period") + 1).alias("end")).first().end or 0)
     edges = enabled.select("location_id", F.explode(F.array(F.lit(-1).cast("long"), F.lit(end).cast("long"))).alias("period"))
     marks = fetched.filter("period >= 0").join(enabled.select("location_id"), "location_id", "left_semi").unionByName(edges)
     following = F.lead("period").over(Window.partitionBy("location_id").orderBy("period"))
@@ -96,10 +96,12 @@ def _number(document: str, path: str) -> Column:
 def document_archive(responses: DataFrame, target: str | None, fmt: str = "parquet", **options) -> None:
     """Append every usable body, unchanged, with its parsed ``document`` beside it.
 
-    ``fmt`` and ``options`` name the document store's connector; the parsed form keeps every member.
+    ``fmt`` and ``options`` name the document store's connector; the parsed form keeps every member
+    and, of one given twice in an object, the last.
     """
-    documents = valid_responses(responses).select("response_id", "body", F.try_parse_json("body").alias("document"))
-    raw_document_append(documents, target, fmt=fmt, **options)
+    with session_setting(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        documents = valid_responses(responses).select("response_id", "body", F.try_parse_json("body").alias("document"))
+        raw_document_append(documents, target, fmt=fmt, **options)
 
 
 def run_document_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

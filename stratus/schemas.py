@@ -56,21 +56,19 @@ LOCATIONS = T.StructType([
 CORRUPT_FIELD = "_corrupt_record"
 
 # Only the payload fields the observation uses.  Listing just these keeps the JSON parse narrow;
-# a value of the wrong JSON type fills the corrupt-record field instead of failing the job.
+# a value of the wrong JSON type fills the corrupt-record field instead of failing the job.  Text
+# is read as a variant, which keeps the JSON type; a string field would take numbers as well.
 PAYLOAD = T.StructType([
-    T.StructField("name", T.StringType()),
+    T.StructField("name", T.VariantType()),
     T.StructField("timezone", T.IntegerType()),
     T.StructField("dt", T.LongType()),
     T.StructField("visibility", T.LongType()),
     T.StructField("sys", T.StructType([
-        T.StructField("country", T.StringType()),
+        T.StructField("country", T.VariantType()),
         T.StructField("sunrise", T.LongType()),
         T.StructField("sunset", T.LongType()),
     ])),
-    T.StructField("weather", T.ArrayType(T.StructType([
-        T.StructField("main", T.StringType()),
-        T.StructField("description", T.StringType()),
-    ]))),
+    T.StructField("weather", T.ArrayType(T.VariantType())),
     T.StructField("main", T.StructType([
         T.StructField("temp", T.DoubleType()),
         T.StructField("feels_like", T.DoubleType()),
@@ -81,7 +79,6 @@ PAYLOAD = T.StructType([
     ])),
     T.StructField("wind", T.StructType([T.StructField("speed", T.DoubleType())])),
     T.StructField("clouds", T.StructType([T.StructField("all", T.LongType())])),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 
 # Field paths of the payload that the observation reads, as JSON member paths.

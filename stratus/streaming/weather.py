@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stratus import schemas
 from stratus.operators.observations import REASON_COL, classify, flatten_observation, payload
 from stratus.plans.weather import LATEST_VALUES, latest_candidates, temperature_f
 from stratus.sinks import partitioned_overwrite
@@ -41,6 +42,11 @@ def response_landing_stream(responses: DataFrame, out_path: str, checkpoint: str
     return start(responses.writeStream.foreachBatch(write), checkpoint, every, available_now)
 
 
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The landed responses, with their own columns only."""
+    return spark.read.parquet(path).select(schemas.WEATHER_RESPONSES.names)
+
+
 def observation_stream(responses: DataFrame, out_path: str, rejects_path: str, checkpoint: str,
                        every: str = "5 minutes", available_now: bool = False) -> StreamingQuery:
     """Append a flat observation row per usable response; rejected responses go to a side output.
@@ -95,21 +101,22 @@ def city_hourly_stream(responses: DataFrame, target: str, checkpoint: str,
                        available_now: bool = False) -> StreamingQuery:
     """Hourly per-location temperature windows by observation time, taking in late arrivals.
 
-    Event time is the body's ``dt``.  Repeated fetches of one observation are dropped within the
+    Event time is the body's ``dt``, but for the watermark no later than the response arrived, so
+    an observation dated in the future can't make the following ones late.  Repeated fetches of one observation are dropped within the
     watermark (``lateness`` behind the newest observation, longer than the longest delivery
     delay), then each micro-batch's new observations are counted and summed per (location, UTC
     hour) and merged into the keyed target as version ``batch_id``.
     """
     valid = classify(responses).filter(F.col(REASON_COL).isNull())
     obs = valid.select("location_id", payload("dt").alias("dt"),
-                       F.timestamp_seconds(payload("dt")).alias("event_time"),
+                       F.least(F.timestamp_seconds(payload("dt")), "received_at").alias("event_time"),
                        temperature_f().alias("temperature_f"))
     unique = obs.withWatermark("event_time", lateness) \
         .dropDuplicatesWithinWatermark(["location_id", "dt"])
     spark = responses.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        w = F.window("event_time", "1 hour")
+        w = F.window(F.timestamp_seconds("dt"), "1 hour")
         updates = batch.groupBy("location_id", w.alias("w")).agg(
             F.count(F.lit(1)).alias("observations"), F.sum("temperature_f").alias("temp_sum")) \
             .select("location_id", F.col("w.start").alias("window_start"),

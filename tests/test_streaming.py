@@ -114,7 +114,8 @@ def test_response_landing_ignores_replays(spark, scratch):
         _land(spark, part, schemas.WEATHER_RESPONSES, landing)
         src = read_landing(spark, landing, schemas.WEATHER_RESPONSES, files_per_trigger=1)
         weather_streams.response_landing_stream(src, out, ckpt, available_now=True).awaitTermination()
-    landed = spark.read.parquet(out)
+    landed = weather_streams.read_landed(spark, out)
+    assert landed.columns == schemas.WEATHER_RESPONSES.names
     assert landed.count() == len({r[0] for r in rows}) == landed.select("response_id").distinct().count()
 
 
@@ -129,6 +130,25 @@ def test_response_landing_keeps_late_responses(spark, scratch):
     assert spark.read.parquet(out).count() == 41
 
 
+def test_hourly_windows_survive_observations_from_the_future(spark, scratch):
+    import json
+    landing = f"{scratch}/landing"
+    # Made-up payloads; the first is dated a year ahead.
+    rows = []
+    for i in range(12):
+        seen = T0 + dt.timedelta(hours=i) if i else T0 + dt.timedelta(days=365)
+        body = {"name": "X", "timezone": 0, "dt": int(seen.timestamp()), "sys": {"country": "XX", "sunrise": 1, "sunset": 2},
+                "weather": [{"main": "Clear", "description": "clear"}], "wind": {"speed": 1.0}, "clouds": {"all": 0},
+                "main": {"temp": 280.0, "feels_like": 280.0, "temp_min": 280.0, "temp_max": 280.0, "pressure": 1000, "humidity": 50}}
+        rows.append((i, 1, T0 + dt.timedelta(hours=i), T0 + dt.timedelta(hours=i, seconds=1), 200, 1, json.dumps(body)))
+    for part in (rows[:4], rows[4:8], rows[8:]):
+        _land(spark, part, schemas.WEATHER_RESPONSES, landing)
+        src = read_landing(spark, landing, schemas.WEATHER_RESPONSES)
+        weather_streams.city_hourly_stream(src, f"{scratch}/out", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    got = weather_streams.read_city_hourly(spark, f"{scratch}/out")
+    assert (got.count(), got.agg({"observations": "sum"}).first()[0]) == (12, 12)
+
+
 def test_archive_stream_writes_both_sinks_once(spark, scratch):
     import json
     landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"

@@ -5,8 +5,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from stratus.plans import weather
+from stratus.operators import observations
+from stratus.plans import weather, weather_checks
 
 BASE = {
     "coord": {"lon": -95.36, "lat": 29.76},
@@ -61,6 +63,17 @@ RESPONSES = [
     (22, 200, json.dumps(BASE) * 2, "malformed"),
     (23, 200, json.dumps(BASE).replace('"', "'"), "malformed"),
     (24, 200, _variant(main__temp="NaN"), "malformed"),
+    (25, 200, _variant(name=5), "malformed"),
+    (26, 200, _variant(name={"en": "Houston"}), "malformed"),
+    (27, 200, _variant(sys__country=True), "malformed"),
+    (28, 200, json.dumps(BASE) + ',"x":1', "malformed"),
+    (29, 200, json.dumps(BASE) + ',"it":' + json.dumps(BASE), "malformed"),
+    (30, 200, _variant(weather=[*BASE["weather"], "sunny", 3]), None),
+    (31, 200, _variant(weather=["sunny"]), "malformed"),
+    (32, 200, _variant(weather=[{"main": 1, "description": "x"}]), "malformed"),
+    (33, 200, _variant(weather=[{"main": "Clouds"}]), "missing_field"),
+    (34, 200, _variant(weather=[None]), "missing_field"),
+    (35, 200, json.dumps(BASE)[:-1] + ', "name": "Austin"}', None),
     (1, 200, json.dumps(BASE), None),  # an exact copy of the first row
 ]
 
@@ -101,10 +114,10 @@ def test_archive_keeps_raw_bodies_and_replays_replace(spark, responses, scratch)
     for _ in range(2):
         weather.weather_archive_job(responses, f"{scratch}/snap", f"{scratch}/archive", run_ts, "r1")
     docs = spark.read.parquet(f"{scratch}/archive").collect()
-    assert len(docs) == 8
+    assert len(docs) == 10
     assert any('"extra": {"nested": [1, 2]}' in d["body"] for d in docs)
     weather.weather_archive_job(responses, f"{scratch}/snap", f"{scratch}/archive", run_ts, "r2")
-    assert spark.read.parquet(f"{scratch}/archive").count() == 16
+    assert spark.read.parquet(f"{scratch}/archive").count() == 20
     assert os.listdir(f"{scratch}/snap") and all(
         p.startswith("run_stamp=") or p.startswith("_") or p.startswith(".") for p in os.listdir(f"{scratch}/snap"))
 
@@ -116,7 +129,7 @@ def test_snapshot_folders_keep_earlier_runs(spark, responses, scratch):
     weather.snapshot_job(later, f"{scratch}/snap", f"{scratch}/q")
     stamps = sorted(p for p in __import__("os").listdir(f"{scratch}/snap") if p.startswith("run_stamp="))
     assert stamps == ["run_stamp=20260709_004535", "run_stamp=20260709_005035"]
-    assert weather.read_snapshots(spark, f"{scratch}/snap").count() == 16
+    assert weather.read_snapshots(spark, f"{scratch}/snap").count() == 20
 
 
 def _paths(node, prefix=""):
@@ -166,3 +179,28 @@ def test_a_delay_just_over_the_limit_is_late(spark):
     df = spark.createDataFrame(rows, "response_id long, location_id long, status int, requested_at timestamp, "
                                      "received_at timestamp, attempts int, body string")
     assert [r.response_id for r in weather.late_arrivals(df).collect()] == [2]
+
+
+def test_required_fields_can_be_chosen(responses):
+    valid, rejected = observations.split_invalid(responses, required=["dt", "visibility"])
+    assert {9, 12, 13} <= {r.response_id for r in valid.collect()}
+    reasons = {r.response_id: r.reject_reason for r in rejected.collect()}
+    assert (reasons[2], reasons[11]) == ("missing_field", "malformed")
+
+
+def test_archived_documents_keep_repeated_members(spark, responses, scratch):
+    twice = responses.filter("response_id = 35").withColumn("body", F.regexp_replace("body", '"deg": 170', '"gust": 1, "gust": 7.5'))
+    weather_checks.document_archive(twice, scratch)
+    got = spark.read.parquet(scratch).select(weather_checks._number("document", "$.wind.gust").alias("gust")).collect()
+    assert [r.gust for r in got] == [7.5]
+
+
+def test_field_paths_at_any_depth():
+    assert weather.json_field_paths('{"a":' * 300 + "1" + "}" * 300)[-1] == ".".join("a" * 300)
+    assert weather.json_field_paths('{"a":' + "[" * 20_000 + '{"b":1}' + "]" * 20_000 + "}") == ["a", "a" + "[]" * 20_000 + ".b"]
+    assert weather.json_field_paths("[" * 20_000) == []
+
+
+def test_no_missed_runs_before_the_schedule_starts(spark, responses):
+    places = spark.createDataFrame([(4699066, "Houston,US", True)], "location_id long, query string, enabled boolean")
+    assert weather_checks.missed_runs(places, responses, start="2027-01-01 00:00:00+00:00").count() == 0
