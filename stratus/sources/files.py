@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus import schemas
+from stratus.sources.records import quoted_records
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,15 +27,29 @@ def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True, m
     return (reader if schema is None else reader.schema(schema)).csv(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None, multi_line: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema=None, multi_line: bool = True, split_bytes: int = 128 << 20) -> DataFrame:
     """Read CSV files with a header row, every field as text; empty fields, quoted or not, become null.
 
     No schema inference (which would need an extra pass over the data): columns come from the
     header, all strings, unless an explicit ``schema`` is given.  Short lines yield nulls in
     their missing trailing fields and extra fields are ignored.
+
+    Where fields may hold line breaks (``multi_line``), files of up to ``split_bytes`` are read by
+    one task each.  If one is larger, all are read in byte ranges (:mod:`stratus.sources.records`),
+    with the same result; records then have to end with a line feed.
     """
     options = {} if schema is None else {"enforceSchema": False}
-    return read_csv(spark, path, schema, multi_line=multi_line, null_value="", **options)
+    whole = read_csv(spark, path, schema, multi_line=multi_line, null_value="", **options)
+    if not multi_line or (largest_file(spark, path) or 0) <= split_bytes:
+        return whole
+    fields = T.StructType([T.StructField(f"c{i}", field.dataType) for i, field in enumerate(whole.schema)])
+    parsed = F.from_csv("record", F.lit(fields.toDDL()), {"multiLine": "true", "escape": '"', "nullValue": ""})
+    return quoted_records(spark, path).filter("NOT header").select(F.inline(F.array(parsed))).toDF(*whole.columns)
+
+
+def largest_file(spark: SparkSession, path: str) -> int | None:
+    """Size in bytes of the largest file at a path; the files are listed, not read."""
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
 
 
 def order_lines_scan(spark: SparkSession, source, schema=schemas.ORDER_LINES) -> DataFrame:

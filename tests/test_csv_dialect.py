@@ -1,10 +1,16 @@
 """Text survives the CSV files of the sales jobs exactly.  The texts are made up for the test."""
 
+import random
+from contextlib import ExitStack
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from stratus.plans import orders, sales
+from stratus.session import session_setting
 from stratus.sinks import csv_overwrite, snapshot_csv
-from stratus.sources import read_csv
+from stratus.sources import csv_scan, read_csv
 
 REGIONS = ['say "hi"', 'a,"b"', "two\nlines", " padded ", "back\\slash", "plain"]
 
@@ -31,3 +37,39 @@ def test_large_snapshot_is_written_by_several_tasks(spark, scratch):
     snapshot_csv(rows, f"{scratch}/s", files_per_stamp=4)
     written = read_csv(spark, f"{scratch}/s")
     assert written.count() == 1000 and len(written.inputFiles()) > 1
+
+
+def messy_csv(seed, records):
+    """Made-up CSV text with line breaks, delimiters and stray quotes in its fields."""
+    rng = random.Random(seed)
+    lines = ["a,b,c"]
+    for _ in range(records):
+        fields = []
+        for _ in range(3):
+            text = "".join(rng.choice('ab ,\n"é') for _ in range(rng.choice([0, 1, 3, 9, 30])))
+            bare = text.replace(",", "").replace("\n", "").lstrip('"')
+            fields.append(bare if rng.random() < 0.2 else '"' + text.replace('"', '""') + '"')
+        lines.append(",".join(fields))
+    return "\n".join(lines)
+
+
+@pytest.mark.parametrize("cut", [5, 64, 1000])
+def test_files_cut_anywhere_give_the_same_records(spark, scratch, cut):
+    for name in range(3):
+        Path(f"{scratch}/{name}.csv").write_text(messy_csv(name, 60) + "\n" * name, encoding="utf-8")
+    whole = csv_scan(spark, scratch)
+    want = sorted(map(str, whole.collect()))
+    settings = {"spark.sql.files.maxPartitionBytes": str(cut), "spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    with ExitStack() as changed:
+        for name, value in settings.items():
+            changed.enter_context(session_setting(spark, name, value))
+        split = csv_scan(spark, scratch, split_bytes=10)
+        assert split.columns == whole.columns and len(want) > 150
+        assert sorted(map(str, split.collect())) == want
+        assert split.rdd.getNumPartitions() > 3
+
+
+def test_split_files_may_have_carriage_returns_and_given_columns(spark, scratch):
+    Path(f"{scratch}/x.csv").write_bytes(b'n,t\r\n1,"x\r\ny"\r\n\r\n2,\r\n')
+    got = csv_scan(spark, scratch, schema="n int, t string", split_bytes=1).collect()
+    assert sorted(map(tuple, got)) == [(1, "x\r\ny"), (2, None)]
