@@ -43,6 +43,7 @@ from stratus.operators.observations import (
 from stratus.operators.sequences import running_count, with_previous
 from stratus.session import new_run_dir, reliable_checkpoint
 from stratus.sinks import partitioned_overwrite, raw_document_append, snapshot_csv
+from stratus.sinks.documents import FolderStore, store_documents
 from stratus.sinks.files import cluster_by, flat_document_append
 from stratus.sinks.keyed import version_path
 from stratus.sources import read_csv, read_table
@@ -93,17 +94,17 @@ def weather_rejects(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     return split_invalid(responses)[1].select(*cols)
 
 
-def snapshot_job(responses: DataFrame, snapshot_path: str, quarantine_path: str, files_per_stamp: int = 1) -> None:
+def snapshot_job(responses: DataFrame, snapshot_path: str, quarantine_path: str) -> None:
     """Write CSV snapshots (header, one folder per run stamp) and the rejected responses.
 
     Both outputs come from one classification of the input; the classified rows are cached for
     the two writes so the bodies are parsed once.  Earlier run folders stay; a run written again
-    replaces its own folder.  ``files_per_stamp`` spreads a large run over that many tasks.
+    replaces its own folder.
     """
     tagged = classify(responses).persist()
     try:
         valid = tagged.filter(F.col(REASON_COL).isNull())
-        snapshot_csv(flatten_observation(valid), snapshot_path, files_per_stamp=files_per_stamp)
+        snapshot_csv(flatten_observation(valid), snapshot_path)
         rejected = tagged.filter(F.col(REASON_COL).isNotNull()).drop("payload")
         rejected = rejected.withColumn("run_stamp", run_stamp("requested_at"))
         partitioned_overwrite(cluster_by(rejected, "run_stamp"), quarantine_path, "run_stamp")
@@ -173,6 +174,13 @@ def run_flat_observation_archive(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.schema(OBSERVATION_SCHEMA).json(out)
 
 
+def run_document_store_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the flat observation records to a document store, all or none; the store here is a folder."""
+    out = new_run_dir(spark, "document_store")
+    store_documents(weather_snapshot(load_responses(spark, tables_dir)), lambda: FolderStore(out))
+    return spark.read.schema(OBSERVATION_SCHEMA).json(out)
+
+
 # --- observations ---------------------------------------------------------------------------
 
 def _observations(responses: DataFrame, values: dict[str, Column],

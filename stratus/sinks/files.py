@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # CSV dialect of a spreadsheet-style report: values written as they are (no trimming), quotes
@@ -47,26 +47,38 @@ def partitioned_overwrite(df: DataFrame, path: str, partition_cols, fmt: str = "
         .options(**options).partitionBy(*cols).format(fmt).save(path)
 
 
-def snapshot_csv(df: DataFrame, base_path: str, stamp_col: str = "run_stamp", files_per_stamp: int = 1) -> None:
+def snapshot_csv(df: DataFrame, base_path: str, stamp_col: str = "run_stamp", rows_per_file: int = 1_000_000) -> None:
     """Add time-stamped CSV snapshots under ``base_path/<stamp_col>=<stamp>/``, with a header.
 
     Earlier runs stay; writing a stamp again replaces only that stamp's folder.  Rows are
-    clustered by stamp first, so a folder gets ``files_per_stamp`` files instead of one small
-    file per task.  A run too large for one task is written by as many as that number says.
+    clustered by stamp first, so a folder gets one file instead of a small one per task.  The rows
+    are counted before: a stamp with more than ``rows_per_file`` is dealt to as many tasks as it
+    takes.  Both steps read ``df``, so persist it if it is costly to compute.
     """
-    partitioned_overwrite(cluster_by(df, stamp_col, pieces=files_per_stamp), base_path, stamp_col, fmt="csv",
+    pieces = F.ceil(F.col("count") / rows_per_file)
+    large = {r[0]: r.pieces for r in df.groupBy(stamp_col).count().filter((F.col("count") > rows_per_file) & F.col(stamp_col).isNotNull())
+             .select(stamp_col, pieces.alias("pieces")).collect()}  # at most one for every rows_per_file rows
+    partitioned_overwrite(cluster_by(df, stamp_col, pieces=_lookup(large, stamp_col)), base_path, stamp_col, fmt="csv",
                           header=True, **_PLAIN_CSV)
 
 
-def cluster_by(df: DataFrame, *cols: str, pieces: int = 1) -> DataFrame:
+def _lookup(values: dict, col: str) -> Column | None:
+    """The value of each row's ``col``, 1 where there is none; no column without values."""
+    if not values:
+        return None
+    known = F.create_map(*[F.lit(x) for item in values.items() for x in item])
+    return F.coalesce(F.try_element_at(known, F.col(col)), F.lit(1))
+
+
+def cluster_by(df: DataFrame, *cols: str, pieces: Column | None = None) -> DataFrame:
     """Hash-cluster rows by ``cols`` over the session's shuffle partition count.
 
-    Used before partitioned writes: every output folder is written by at most ``pieces`` tasks, and
+    Used before partitioned writes: every output folder is written by at most ``pieces`` tasks (one by default), and
     the explicit partition count keeps the writers parallel (an unnumbered repartition of a small
     input may be coalesced by AQE into one task that then creates every folder in turn).
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = [F.pmod(F.xxhash64(*df.columns), F.lit(pieces))] if pieces > 1 else []
+    piece = [] if pieces is None else [F.pmod(F.xxhash64(*df.columns), pieces)]
     return df.repartition(n, *cols, *piece)
 
 
@@ -84,6 +96,10 @@ def raw_document_append(df: DataFrame, target: str | None, body_col: str = "body
         partitioned_overwrite(df, target, run_col, fmt=fmt, **options)
 
 
-def flat_document_append(df: DataFrame, target: str) -> None:
-    """Append flat records as JSON documents, one per row, with null fields written out."""
-    df.write.mode("append").option("ignoreNullFields", False).json(target)
+def flat_document_append(df: DataFrame, target: str | None, fmt: str = "json", **options) -> None:
+    """Append flat records as documents, one per row; JSON files have null fields written out.
+
+    ``fmt`` and ``options`` may name a document store's connector, as for raw documents.
+    """
+    defaults = {"ignoreNullFields": False} if fmt == "json" else {}
+    df.write.mode("append").format(fmt).options(**{**defaults, **options}).save(target)

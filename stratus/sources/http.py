@@ -9,6 +9,7 @@ and the API key never appears in a column or error text.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable
 
@@ -53,20 +54,40 @@ def url_transport(base_url: str, api_key: str, timeout_s: float = 10.0) -> Trans
     return send
 
 
+def is_final(status: int | None, body: str | None) -> bool:
+    """Whether another try is pointless: there is an answer, and no transient failure."""
+    return status is not None and status not in RETRY_STATUSES
+
+
+def is_json_answer(status: int | None, body: str | None) -> bool:
+    """Whether the answer is status 200 with valid JSON."""
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        json.loads(body or "", parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return False
+    return status == 200
+
+
 def http_json_fetch(locations: DataFrame, transport_factory: Callable[[], Transport],
                     retries: int = 2, partitions: int | None = None, backoff_s: float = 0.0,
-                    retry_statuses=RETRY_STATUSES, request_cols=("location_id", "query")) -> DataFrame:
+                    done: Callable[[int | None, str | None], bool] = is_final,
+                    request_cols=("location_id", "query"), keep_cols=()) -> DataFrame:
     """One fetch per enabled location: ``location_id, requested_at, received_at, status,
     attempts, body``.
 
     ``transport_factory`` is called once per task on the executor (connections are not
-    serialised from the driver).  A request is retried at most ``retries`` times when it gets
-    no answer or a status in ``retry_statuses``; other statuses are final.
+    serialised from the driver).  A request is retried at most ``retries`` times, until ``done``
+    accepts its status and body.  The requests are spread evenly over ``partitions`` tasks, by
+    default as many as the cluster runs at once; they wait for answers most of the time, so more
+    may be worthwhile.  ``keep_cols`` are copied from the request in front of the result.
     """
-    cols = list(request_cols)
-    requests = locations.filter(F.col("enabled")).select(*cols)
-    if partitions:
-        requests = requests.repartition(partitions)
+    cols = list(dict.fromkeys([*keep_cols, *request_cols]))
+    requests = locations.filter(F.col("enabled")).select(*cols) \
+        .repartition(partitions or locations.sparkSession.sparkContext.defaultParallelism)
+    schema = T.StructType([*[locations.schema[c] for c in keep_cols], *FETCH_SCHEMA.fields])
 
     def fetch(batches):
         send = transport_factory()
@@ -78,18 +99,18 @@ def http_json_fetch(locations: DataFrame, transport_factory: Callable[[], Transp
                 while attempts <= retries:
                     attempts += 1
                     status, body = send(row)
-                    if status is not None and status not in retry_statuses:
+                    if done(status, body):
                         break
                     if attempts <= retries and backoff_s:
                         time.sleep(backoff_s * attempts)
-                out.append((row["location_id"], requested, pd.Timestamp.now(tz="UTC"),
+                out.append((*[row[c] for c in keep_cols], row["location_id"], requested, pd.Timestamp.now(tz="UTC"),
                             status, attempts, body))
-            frame = pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
+            frame = pd.DataFrame(out, columns=schema.names)
             frame["status"] = frame["status"].astype("Int32")
             frame["attempts"] = frame["attempts"].astype("Int32")
             yield frame
 
-    return requests.mapInPandas(fetch, FETCH_SCHEMA)
+    return requests.mapInPandas(fetch, schema)
 
 
 def fetch_and_land(locations: DataFrame, transport_factory: Callable[[], Transport], landing_path: str,

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["locations", "weather_responses", "sale_records", "order_lines"]
+TABLES = ["locations", "weather_responses", "sale_records", "order_lines", "provider_answers", "customer_register"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -34,7 +34,7 @@ def test_report_tells_empty_text_from_null(spark, scratch):
 
 def test_large_snapshot_is_written_by_several_tasks(spark, scratch):
     rows = spark.range(1000).withColumn("run_stamp", F.lit("20260101_000000"))
-    snapshot_csv(rows, f"{scratch}/s", files_per_stamp=4)
+    snapshot_csv(rows, f"{scratch}/s", rows_per_file=250)
     written = read_csv(spark, f"{scratch}/s")
     assert written.count() == 1000 and len(written.inputFiles()) > 1
 
