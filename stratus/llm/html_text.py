@@ -1,14 +1,15 @@
 """Main text of web pages by two-pass block classification.
 
 A page is cut into blocks at block-level tags.  The first pass decides long blocks by link
-density and stop-word density and rejects blocks inside page furniture (menus, forms, adverts,
-comments).  Short blocks say little by themselves; the second pass gives them the label of the
-nearest decided block, looking inside their own section of the page first.
+density and shorter ones by stop-word density, and rejects blocks inside page furniture (menus,
+forms, adverts, comments).  Short blocks say little by themselves; the second pass gives them the
+label of the nearest decided block, looking inside their own section of the page first.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -51,11 +52,14 @@ _FURNITURE_NAME = re.compile(
     (?:[_-](?:area|banner|bar|box|buttons?|container|form|links?|list|menu|notice|posts?|section|wrapper))?(?=$|[\s"'])""", re.IGNORECASE | re.VERBOSE)
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
+#: Attributes up to the end of a tag, or of a page that breaks off inside one.  Quotes count only
+#: after an equals sign.  Nothing is given back once matched, which keeps damaged pages cheap.
+_ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+"""
 _HIDDEN_PART = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(_HIDDEN.split()) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))"
-    r"|<option\b[^>]*>[^<]*",
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_HIDDEN.split())})\b{_ATTRIBUTES}(?:\Z|>(?:(?<=/>)|.*?(?:</\1\s*+>|\Z)))"
+    rf"|<option\b{_ATTRIBUTES}(?:\Z|>[^<]*)",
     re.IGNORECASE | re.DOTALL)
-_TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
+_TAG = re.compile(rf"<(/?)([a-zA-Z][\w:-]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)")
 
 #: End of the attributes of an element that closes itself; the slash of an unquoted address is none.
 _SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\s*$""")
@@ -63,11 +67,18 @@ _SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\s*$""")
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Limits of the first pass; lengths are in characters."""
+    """Limits of the first pass; lengths are in bytes of UTF-8, as scripts with many signs need fewer of them.
+
+    A block of length ``long`` with few links is text in any language; from ``short`` on it
+    takes a share of known stop words.  Up to ``few_links`` blocks of links in a row that stand
+    between texts of one section belong to them.
+    """
 
     max_link_density: float = 0.5
-    short: int = 70
+    short: int = 40
+    long: int = 100
     min_stop_words: float = 0.05
+    few_links: int = 2
 
 
 @dataclass
@@ -76,7 +87,16 @@ class _Block:
     linked: int
     section: int
     furniture: bool
-    named: tuple[list[bool], ...] = ()
+    in_article: bool = False
+    mark: _Mark | None = None
+
+
+@dataclass
+class _Mark:
+    """An element named like furniture: whether it counts as such, and the next one around it."""
+
+    counts: bool
+    around: _Mark | None
 
 
 def _blocks(html: str) -> list[_Block]:
@@ -86,8 +106,10 @@ def _blocks(html: str) -> list[_Block]:
     ``article``.  Its mark is shared by all blocks inside, so that it can be taken back.
     """
     found: list[_Block] = []
-    # Element, inside furniture, section number, marks of the elements around that are named like furniture.
-    stack: list[tuple[str, bool, int, tuple[list[bool], ...]]] = []
+    # Element, inside furniture, section number, inside an article, nearest element around named like furniture.
+    outside = ("", False, 0, False, None)
+    stack: list[tuple[str, bool, int, bool, _Mark | None]] = []
+    open_elements: Counter[str] = Counter()
     parts: list[str] = []
     linked = sections = at = 0
     in_link = False
@@ -96,8 +118,8 @@ def _blocks(html: str) -> list[_Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
-            _, furniture, section, named = stack[-1] if stack else ("", False, 0, ())
-            found.append(_Block(text, linked, section, furniture, named))
+            _, furniture, section, in_article, mark = stack[-1] if stack else outside
+            found.append(_Block(text, linked, section, furniture, in_article, mark))
         parts.clear()
         linked = 0
 
@@ -117,42 +139,73 @@ def _blocks(html: str) -> list[_Block]:
             close()
             in_link = False
             if tag[1]:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-                if depth is not None:
-                    del stack[depth:]
+                while open_elements[name]:
+                    closed = stack.pop()[0]
+                    open_elements[closed] -= 1
+                    if closed == name:
+                        break
             elif name not in _VOID and not _SELF_CLOSED.search(tag[3]):
                 if name in ("p", "li") and stack and stack[-1][0] == name:
                     stack.pop()  # the end tag may be left out
-                _, furniture, section, named = stack[-1] if stack else ("", False, 0, ())
+                    open_elements[name] -= 1
+                _, furniture, section, in_article, mark = stack[-1] if stack else outside
                 if name in _SECTIONS or name in _FURNITURE:
                     sections += 1
                     section = sections
-                in_article = any(element in ("article", "main") for element, *_ in stack)
                 furniture = furniture or name in _FURNITURE or (name == "header" and not in_article)
                 if name in ("article", "main"):
-                    for mark in named:
-                        mark[0] = False
+                    in_article = True
+                    taken_back = mark
+                    while taken_back and taken_back.counts:
+                        taken_back.counts, taken_back = False, taken_back.around
                 if name not in ("body", "html", "main") and any(_FURNITURE_NAME.search(value) for value in _NAMED.findall(tag[3])):
-                    named = (*named, [True])
-                stack.append((name, furniture, section, named))
+                    mark = _Mark(True, mark)
+                stack.append((name, furniture, section, in_article, mark))
+                open_elements[name] += 1
     parts.append(html[at:])
     close()
     for block in found:
-        block.furniture = block.furniture or any(mark[0] for mark in block.named)
+        block.furniture = block.furniture or bool(block.mark and block.mark.counts)
     return found
 
 
 def _first_pass(block: _Block, rules: BlockRules) -> bool | None:
-    """True for text, False for furniture, None for a block too short to tell."""
-    if block.furniture or block.linked > rules.max_link_density * len(block.text):
+    """True for text, False for furniture, None for a block too short to tell.
+
+    Links inside an article tell nothing either way: it may list some, or be followed by others.
+    """
+    if block.furniture:
         return False
-    if len(block.text) < rules.short:
+    if block.linked > rules.max_link_density * len(block.text):
+        return None if block.in_article else False
+    length = len(block.text.encode("utf-8", "replace"))
+    if length >= rules.long:
+        return True
+    if length < rules.short:
         return None
     words = block.text.lower().split()
     stop_words = sum(word in STOP_WORDS for word in words)
     return True if stop_words >= rules.min_stop_words * len(words) else None
 
 
+def _links_in_text(blocks: list[_Block], labels: list[bool | None], rules: BlockRules) -> list[bool | None]:
+    """Leave links undecided that stand between texts, so that they neither vanish nor speak for others."""
+    open_links: list[int] = []
+    text_before = None
+    freed = list(labels)
+    for i, (block, label) in enumerate(zip(blocks, labels, strict=True)):
+        if label:
+            if text_before == block.section and len(open_links) <= rules.few_links:
+                for link in open_links:
+                    freed[link] = None
+            text_before, open_links = block.section, []
+        elif label is False:
+            open_links.append(i)
+            if block.furniture:
+                text_before = None
+    return freed
+
+
 def _second_pass(blocks: list[_Block], labels: list[bool | None]) -> list[bool]:
     """Undecided blocks take the label of the nearest decided one, of their own section if it has any.
 
@@ -184,7 +237,7 @@ def _second_pass(blocks: list[_Block], labels: list[bool | None]) -> list[bool]:
 def extract(html: str, rules: BlockRules = BlockRules()) -> str:
     """Main text of one page: its text blocks in page order, an empty line between two."""
     blocks = _blocks(html)
-    kept = _second_pass(blocks, [_first_pass(block, rules) for block in blocks])
+    kept = _second_pass(blocks, _links_in_text(blocks, [_first_pass(block, rules) for block in blocks], rules))
     return "\n\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -137,6 +138,33 @@ def test_layout_names_and_open_heads_do_not_hide_the_text(page):
     assert html_text.extract(page.replace("{}", STORY)) == STORY
 
 
+CHINESE = "这是一篇关于城市历史的文章，作者在其中详细介绍了过去一百年里发生的重要变化和人物。"
+LINKED = '<p>See <a href="/a">the full report of the town council</a></p>'
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<p>{CHINESE}</p><p><a href=x>下一页的链接</a></p>", CHINESE),
+    (f"<article><p>{STORY}</p>{LINKED}<p>It rained.</p></article>", f"{STORY}\n\nSee the full report of the town council\n\nIt rained."),
+    (f"<div><p>{STORY}</p>{LINKED}<p>It rained.</p><p>{STORY}</p></div>",
+     f"{STORY}\n\nSee the full report of the town council\n\nIt rained.\n\n{STORY}"),
+    (f"<main><p>{STORY}</p><ul><li><a href=1>First part</a><li><a href=2>Second part</a></ul></main>", f"{STORY}\n\nFirst part\n\nSecond part"),
+    (f"<p>{STORY}</p><ul><li><a href=1>Home page</a><li><a href=2>Other news</a><li><a href=3>Weather</a></ul>", STORY),
+    ("<p title=don't>Hello", "Hello"), ("a < b and <b>c</b> > d", "a < b and c > d"),
+])
+def test_articles_in_any_language_keep_their_links(page, text):
+    assert html_text.extract(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<a", "<div>", "<div></p>", "<script", "<option ", "<a b='", "<!--", "<div class=ad>", '<a href="', "</script  "])
+def test_damaged_pages_take_time_in_proportion(piece):
+    def seconds(size):
+        start = time.process_time()
+        html_text.extract(piece * (size // len(piece)))
+        return time.process_time() - start
+
+    assert seconds(400_000) < 20 * seconds(40_000) + 0.5
+
+
 @pytest.mark.parametrize("line, good", [
     ("They took part in the design in spring.", True), ("Die Biologin fand den Käfer im Wald.", True), ("It is in the catalog in the hall.", True),
     ("The cookie was still warm when she", True), ("Copyright law changed twice in that century.", True),
