@@ -151,11 +151,29 @@ def test_shuffle_has_exact_sizes_and_keeps_rows(spark):
     assert shards.shuffle_into_shards(df.limit(0).checkpoint(), shards=4).count() == 0
 
 
-def test_communication_matrix_is_uniform():
-    counts, sizes = np.array([30, 10]), np.array([10, 10, 20])
-    drawn = [shards.communication_matrix(counts, sizes, seed) for seed in range(2000)]
-    assert all((m.sum(0) == sizes).all() and (m.sum(1) == counts).all() for m in drawn)
-    np.testing.assert_allclose(np.mean(drawn, axis=0), np.outer(counts, sizes) / 40, atol=0.15)
+def matrix(counts, sizes, seed):
+    return np.array([shards.communication_row(part, counts, sizes, seed) for part in range(len(counts))])
+
+
+def test_communication_matrix_is_uniform(monkeypatch):
+    counts, sizes = np.array([30, 0, 7, 3]), np.array([10, 10, 20])
+    for limit in (10 ** 9, 15):  # the lower limit sends most draws through the method for large populations
+        monkeypatch.setattr(shards, "_NUMPY_LIMIT", limit)
+        drawn = [matrix(counts, sizes, seed) for seed in range(2000)]
+        assert all((m.sum(0) == sizes).all() and (m.sum(1) == counts).all() for m in drawn)
+        np.testing.assert_allclose(np.mean(drawn, axis=0), np.outer(counts, sizes) / 40, atol=0.15)
+        spread = 30 * 0.5 * 0.5 * 10 / 39  # variance of a hypergeometric count
+        assert np.var([m[0, 2] for m in drawn]) == pytest.approx(spread, rel=0.15)
+
+
+def test_communication_matrix_beyond_a_billion_rows():
+    counts = np.array([3 * 10 ** 9, 10 ** 9, 5, 2 * 10 ** 10])
+    sizes = np.full(30, counts.sum() // 30)
+    sizes[:counts.sum() - sizes.sum()] += 1
+    drawn = matrix(counts, sizes, 1)
+    assert (drawn.sum(0) == sizes).all() and (drawn.sum(1) == counts).all() and (drawn >= 0).all()
+    expected = np.outer(counts / counts.sum(), sizes)
+    assert (np.abs(drawn - expected) < 6 * np.sqrt(expected) + 5).all()
 
 
 def test_mix_meets_its_targets(spark):
