@@ -1,15 +1,17 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-A lexicon turns words into symbols: insult, threat, target, negation, reported speech.  Small
-transducers read the symbols of a clause side by side: one passes on the weight of insults, one
+A lexicon turns words into symbols: insult, threat, target, negation, reported speech, article.
+Small transducers read the symbols of a clause side by side: one passes on the weight of insults, one
 that of threats which reach a person, and the others scale it, up when somebody is addressed, down
-when the insult is negated or somebody else's words are reported.  A document's score comes from
-the clauses that match, not from words by themselves.
+when the insult is negated, somebody else's words are reported, or a definite article makes it the
+name of a thing, as in "take out the trash".  A document's score comes from the clauses that match,
+not from words by themselves.
 
 Insults and their weights are learned from labelled documents, as word beginnings, so that other
 endings of a known insult are recognised too.  The closed classes are listed here.  Verbs such as
 "beat" or "shoot" are harmless more often than not, so what a threat weighs is learned as well, and
-it counts once in a text, however long the text is.
+it counts once in a text, however long the text is.  How much weight makes a text toxic is learned
+from the labels too: enough that a single insult which a clause takes back does not.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from stratus.llm.text import fold
 from stratus.session import reliable_checkpoint
 from stratus.sources.files import read_table
 
-INSULT, THREAT, TARGET, NEGATION, REPORT = range(5)
+INSULT, THREAT, TARGET, NEGATION, REPORT, ARTICLE = range(6)
 
 #: Closed word classes in English, German, French and Spanish.
 WORD_CLASSES = {
@@ -35,6 +37,7 @@ WORD_CLASSES = {
     TARGET: "you your yourself they them du dich dir ihr euch toi vous te tu ustedes usted ti",
     NEGATION: "not never isn't aren't don't nicht kein keine nie jamais pas nunca jamás",
     REPORT: "said says called wrote quoted reported sagte nannte schrieb disait écrivait dijo llamó escribió",
+    ARTICLE: "the der die das den dem le la les el los las",
 }
 _CLASS_OF = {word: symbol for symbol, listed in WORD_CLASSES.items() for word in listed.split()}
 
@@ -43,8 +46,9 @@ _CLASS_OF = {word: symbol for symbol, listed in WORD_CLASSES.items() for word in
 _ADDRESSED = {(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.25)}
 _NEGATED = {(0, NEGATION): (1, 1.0), (1, None): (2, 1.0), (2, None): (0, 1.0),
             (1, INSULT): (0, 0.5), (2, INSULT): (0, 0.5), (1, THREAT): (0, 0.3), (2, THREAT): (0, 0.3)}
-_REPORTED = {(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.6), (1, THREAT): (1, 0.6)}
-_SCALING = (_ADDRESSED, _NEGATED, _REPORTED)
+_REPORTED = {(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.5), (1, THREAT): (1, 0.6)}
+_THING = {(0, ARTICLE): (1, 1.0), (1, None): (0, 1.0), (1, INSULT): (0, 0.5)}
+_SCALING = (_ADDRESSED, _NEGATED, _REPORTED, _THING)
 
 _CLAUSE_END = re.compile(r"[.!?;:\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -169,6 +173,29 @@ def threat_weight(texts: DataFrame, toxic: int, clean: int, doubt: int) -> float
     return max(0.0, math.log(found.get(1, 0.0) / toxic + share) - math.log(found.get(0, 0.0) / clean + share))
 
 
+def silence_weight(texts: DataFrame, insults: dict) -> float | None:
+    """Weight of a text without insult: minus the total that best parts the toxic from the clean sample.
+
+    Of equally good totals one a little below the middle is taken: where toxic texts have two
+    insults or more, half of one then stays below it and a whole one above.  Toxic texts without any insult tell nothing
+    about it.  None if one of the classes is missing.
+    """
+    read = text_reader(Grammar(insults))
+
+    @F.pandas_udf("double")
+    def total(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda text: round(2 * read(text)[0]) / 2).astype("float64")
+
+    counts = texts.select("toxic", F.least(total(F.coalesce("text", F.lit(""))), F.lit(50.0)).alias("total")) \
+        .groupBy("total").pivot("toxic", [0, 1]).count().fillna(0).orderBy("total").collect()  # a row for each half up to 50
+    toxic = [(r.total, r["1"]) for r in counts if r.total > 0 and r["1"]]
+    if not toxic or not any(r["0"] for r in counts):
+        return None
+    errors = {cut / 2: sum(n for t, n in toxic if t < cut / 2) + sum(r["0"] for r in counts if r.total >= cut / 2) for cut in range(1, 101)}
+    best = [cut for cut, wrong in errors.items() if wrong == min(errors.values())]
+    return -(0.6 * best[0] + 0.4 * best[-1])
+
+
 def learn_grammar(documents: DataFrame, labels: DataFrame, per_class: int = 6_000, min_texts: int = 4,
                   min_share: float = 0.005, min_log_odds: float = 4.0, longest: int = 12) -> Grammar:
     """Learn which word beginnings mark toxic documents, from at most ``per_class`` texts of each class.
@@ -177,7 +204,8 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, per_class: int = 6_00
     log odds reach ``min_log_odds`` and it occurs in ``min_texts`` different toxic texts and in a share of ``min_share`` of them;
     copies of a text, which share its smallest word hash, count as one, or else every harmless
     word of a much copied toxic text would pass.  Of beginnings that contain one another the one
-    that explains most is kept, the longest of equals.  A threat weighs what ``threat_weight`` finds.
+    that explains most is kept, the longest of equals.  A threat weighs what ``threat_weight`` finds,
+    a text without insult what ``silence_weight`` does.  Null texts teach as empty ones.
     """
     texts = labelled_sample(documents, labels, per_class).select("doc_id", "toxic", "text", F.array_distinct(F.regexp_extract_all(
         F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}]{4,}"), F.lit(0))).alias("words"))
@@ -197,7 +225,11 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, per_class: int = 6_00
         if not any(head.startswith(known) or known.startswith(head) for known in insults):
             insults[head] = mark.odds
     threat = threat_weight(texts, toxic, clean, min_texts)
-    return Grammar(insults) if threat is None else Grammar(insults, threat)
+    silence = silence_weight(texts, insults) if insults else None
+    if threat is not None and silence is not None:
+        threat *= silence / Grammar.silence  # found against the usual silence
+    learned = {"threat": threat, "silence": silence}
+    return Grammar(insults, **{name: weight for name, weight in learned.items() if weight is not None})
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -102,6 +102,21 @@ def test_insults_are_learned_from_labels(spark):
     scores = {r.doc_id: r for r in toxicity.toxicity_scores(docs, labels).collect()}
     assert all(scores[i].predicted == (i < 1000) for i in scores) and len(scores) == 542
     assert toxicity.learn_grammar(docs, labels.limit(0)).insults == {}
+    assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
+
+
+def test_clauses_can_take_an_insult_back(spark):
+    # Invented insults, at least two in each toxic text, as people who insult seldom do it once.
+    insults = ["zorkan", "grumbel", "plompf"]
+    names = ["".join(letters) for letters in itertools.product("bcdfghkm", "aeiou", "bcdfghkm", "aeiou")]
+    toxic = [(i, f"the river is {insults[i % 3]} and {insults[(i + 1) % 3]} near {names[i]}") for i in range(150)]
+    clean = [(i, f"the river is a place near {names[i]}") for i in range(1000, 1400)]
+    docs = spark.createDataFrame([*toxic, *clean], "doc_id long, text string")
+    grammar = toxicity.learn_grammar(docs, spark.createDataFrame([(i, int(i < 1000)) for i, _ in [*toxic, *clean]], "doc_id long, toxic int"))
+    told = {"he is a zorkan": True, "you zorkan": True, "he is not a zorkan": False, "she said he is a zorkan": False,
+            "take out the zorkan": False, "": False}
+    rows = spark.createDataFrame([(t,) for t in told], "text string").select("text", toxicity.toxicity(F.col("text"), grammar).alias("score"))
+    assert {r.text: r.score >= 0.5 for r in rows.collect()} == told
 
 
 def test_threats_weigh_what_the_labels_say(spark):
