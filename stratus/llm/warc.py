@@ -167,7 +167,7 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
     rows = pages.select("page_id", "url", raw.alias("raw"), F.lit(None).cast("long").alias("refers_to"),
                         F.lit(None).cast("string").alias("digest")).unionByName(notes) \
         .withColumn("shard", shard_of("page_id"))
-    rows.repartition(len(starts) + 1, "shard") \
+    rows.repartitionById(len(starts) + 1, "shard") \
         .sortWithinPartitions("shard", "page_id", F.col("raw").isNotNull(), "url", "raw") \
         .select("shard", F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page"), "url", "raw",
                 F.col("refers_to").cast("string").alias("refers_to"), "digest") \
@@ -220,7 +220,7 @@ def read_archives(manifest: DataFrame, location: str, with_payload: bool = True)
                 yield pd.DataFrame(found, columns=names)
 
     files = manifest.select("file")
-    return files.repartition(max(1, files.count()), "file").mapInPandas(read, RECORDS) \
+    return files.repartition(max(1, files.count())).mapInPandas(read, RECORDS) \
         .withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
