@@ -130,3 +130,12 @@ SELECT r.region, r.d AS sale_date, r.landed AS landed_date,
 FROM (SELECT DISTINCT region, d, landed FROM k WHERE d IS NOT NULL) r
 JOIN k ON k.region = r.region AND k.d = r.d AND k.landed <= r.landed GROUP BY 1, 2, 3
 """
+
+#: Sale days closed a week after them, with the lines that had landed in time.
+DAILY_REVENUE_CLOSE = f"""
+WITH k AS (SELECT DISTINCT ON (file_name, line_no) region, {STRICT_DATE} AS d, {AMOUNT} AS a,
+                  CAST(timezone('UTC', landed_at) AS DATE) AS landed FROM sale_records WHERE {COMPLETE})
+SELECT region, d AS sale_date, COUNT(*) AS lines, SUM(a) AS revenue
+FROM k WHERE landed - d <= 7 AND d + 7 < (SELECT MAX(CAST(timezone('UTC', landed_at) AS DATE)) FROM sale_records)
+GROUP BY 1, 2
+"""

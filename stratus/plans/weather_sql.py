@@ -369,3 +369,14 @@ SELECT h.location_id, h.hour_start, h.avg_temp_f, COUNT(*) AS neighbours, AVG(o.
 FROM h JOIN near ON near.a = h.location_id JOIN h o ON o.location_id = near.b AND o.hour_start = h.hour_start
 GROUP BY h.location_id, h.hour_start, h.avg_temp_f
 """
+
+RUN_CONDITIONS = f"""
+WITH runs AS (SELECT DISTINCT location_id, time_bucket(INTERVAL 5 MINUTE, requested_at) AS run_start FROM weather_responses),
+known AS (SELECT DISTINCT location_id, received_at, response_id, {_int('$.dt')} AS dt, json_extract_string(body, '$.weather[0].main') AS weather,
+                 {_fahrenheit('$.main.temp')} AS temperature_f
+          FROM (SELECT *, {REASON} AS reason FROM weather_responses) WHERE reason IS NULL)
+SELECT r.location_id, r.run_start, k.response_id, to_timestamp(k.dt) AS observed_at, k.weather, k.temperature_f,
+       CAST(epoch(r.run_start) AS BIGINT) + 300 - k.dt AS age_s
+FROM runs r LEFT JOIN known k ON k.location_id = r.location_id AND k.received_at < r.run_start + INTERVAL 5 MINUTE
+QUALIFY row_number() OVER (PARTITION BY r.location_id, r.run_start ORDER BY k.dt DESC NULLS LAST, k.received_at DESC, k.response_id DESC) = 1
+"""

@@ -167,3 +167,26 @@ def test_archive_stream_writes_both_sinks_once(spark, scratch):
     assert spark.read.parquet(f"{scratch}/archive").count() == 15
     snap = spark.read.option("header", True).csv(f"{scratch}/snap")
     assert snap.count() == 15 and "created_at" in snap.columns
+
+
+def test_closed_days_are_published_once(spark, scratch):
+    from stratus.streaming import closing
+    landing = f"{scratch}/landing"
+
+    def line(name, number, landed_day, sale_date, amount="2.5", region="west", customer="Ann"):
+        return name, number, customer, region, sale_date, amount, T0 + dt.timedelta(days=landed_day)
+
+    first = [line("a", 1, 0, "2026-01-01"), line("a", 2, 0, "2026-01-01", "n/a"), line("a", 3, 0, "2025-12-20"),
+             line("a", 4, 0, "2026-01-01", "x", "east"), line("a", 1, 0, "2026-01-01"), line("a", 5, 0, "not-a-date")]
+    second = [line("b", 1, 7, "2026-01-01", "4"), line("b", 2, 7, "2026-01-05")]
+    third = [line("c", 1, 8, "2026-01-01", "100", customer=None)]  # closes the first day, though it is incomplete
+    fourth = [line("d", 1, 9, "2026-01-01", "7"), line("d", 2, 9, "2026-01-09")]
+    published = []
+    for part in (first, second, third, fourth, first):
+        _land(spark, part, schemas.SALE_RECORDS, landing)
+        source = read_landing(spark, landing, schemas.SALE_RECORDS)
+        closing.daily_revenue_close_stream(source, f"{scratch}/closed", f"{scratch}/late", f"{scratch}/ckpt", available_now=True).awaitTermination()
+        published.append(sorted((r.region, str(r.sale_date), r.lines, r.revenue) for r in closing.read_closed_days(spark, f"{scratch}/closed").collect()))
+    assert published == [[], [], *[[("east", "2026-01-01", 1, None), ("west", "2026-01-01", 3, 6.5)]] * 3]
+    late = sorted((r.file_name, r.line_no, r.amount) for r in closing.read_corrections(spark, f"{scratch}/late").collect())
+    assert late == [("a", 3, 2.5), ("d", 1, 7.0)]
