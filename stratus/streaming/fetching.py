@@ -15,6 +15,11 @@ from stratus.streaming.common import start
 RUN_FETCH_SCHEMA = T.StructType([T.StructField("run_at", T.TimestampType()), *FETCH_SCHEMA.fields])
 
 
+def _by_bucket(locations: DataFrame, buckets: int) -> DataFrame:
+    """Enabled locations with the bucket of work that each belongs to."""
+    return locations.filter("enabled").withColumn("bucket", F.pmod(F.xxhash64("location_id"), F.lit(buckets)).cast("int"))
+
+
 def fetch_runs_stream(runs: DataFrame, buckets: int, locations: DataFrame, transport_factory: Callable[[], Transport],
                       landing_path: str, checkpoint: str, prepare: Callable[[DataFrame], DataFrame] | None = None,
                       request_cols=("location_id", "query"), retries: int = 2, done=is_json_answer,
@@ -29,7 +34,7 @@ def fetch_runs_stream(runs: DataFrame, buckets: int, locations: DataFrame, trans
     """
     spark = runs.sparkSession
     spark.createDataFrame([], RUN_FETCH_SCHEMA).write.mode("append").parquet(landing_path)
-    placed = locations.filter("enabled").withColumn("bucket", F.pmod(F.xxhash64("location_id"), F.lit(buckets)).cast("int"))
+    placed = _by_bucket(locations, buckets)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("run_at"), F.max("run_at")).first()
@@ -44,3 +49,19 @@ def fetch_runs_stream(runs: DataFrame, buckets: int, locations: DataFrame, trans
 def read_fetches(spark: SparkSession, landing_path: str) -> DataFrame:
     """All landed answers."""
     return spark.read.schema(RUN_FETCH_SCHEMA).parquet(landing_path)
+
+
+def missed_fetches(runs: DataFrame, buckets: int, locations: DataFrame, responses: DataFrame, lateness: str = "4 days",
+                   period_seconds: int = 300) -> DataFrame:
+    """Stream of ``location_id``, ``query`` and ``run_at`` of every scheduled fetch that was never made.
+
+    The stream ``runs`` says what is due and ``responses`` what was fetched, whatever came back.  A
+    run is reported once responses requested ``lateness`` after it have arrived, so one that is
+    merely late is not.  Only runs and responses younger than that are kept in state.  Reports come
+    with the batch after the one that moved the time on, so let the query run on a processing-time trigger.
+    """
+    due = runs.withWatermark("run_at", "0 seconds").join(_by_bucket(locations, buckets), "bucket").select("location_id", "query", "run_at")
+    period = F.timestamp_seconds(F.floor(F.unix_seconds("requested_at") / period_seconds) * period_seconds)
+    made = responses.select(F.col("location_id").alias("fetched"), period.alias("fetched_at")).withWatermark("fetched_at", lateness)
+    return due.join(made, (F.col("location_id") == F.col("fetched")) & (F.col("run_at") == F.col("fetched_at")), "left_outer") \
+        .filter("fetched IS NULL").select("location_id", "query", "run_at")
