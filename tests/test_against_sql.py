@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from stratus.plans import orders, orders_sql, sales, sales_sql, weather, weather_checks, weather_sql
+from stratus.plans import conditions, orders, orders_sql, sales, sales_sql, weather, weather_checks, weather_sql
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = {
@@ -60,6 +60,8 @@ CASES = {
     "snapshot_backfill": (weather.run_snapshot_backfill, weather_sql.SNAPSHOT_BACKFILL),
     "fetch_retry_summary": (weather_checks.run_fetch_retry_summary, weather_sql.FETCH_RETRY_SUMMARY),
     "missed_runs": (weather_checks.run_missed_runs, weather_sql.MISSED_RUNS),
+    "document_store_append": (weather.run_document_store_append, weather_sql.WEATHER_SNAPSHOT),
+    "run_conditions": (conditions.run_run_conditions, weather_sql.RUN_CONDITIONS),
     "strict_snapshot": (weather_checks.run_strict_snapshot, weather_sql.STRICT_SNAPSHOT),
     "document_archive": (weather_checks.run_document_archive, weather_sql.DOCUMENT_ARCHIVE),
     "neighbour_temperature_check": (weather_checks.run_neighbour_temperature_check,
