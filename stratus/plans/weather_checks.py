@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,16 +118,25 @@ def run_document_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neighbours(locations: DataFrame, radius_km: float) -> DataFrame:
     """Ordered pairs ``location_id``, ``near`` of places at most ``radius_km`` apart on the sphere.
 
-    Places meet only within their own and the adjoining bands of latitude, each as wide as the radius.
+    Places meet only within their own and the adjoining bands of latitude, each as wide as the
+    radius, and there within their own and the adjoining cells of longitude.  A band has as many
+    cells, at least one, as leave each wide enough for the radius; they close around the globe.
     """
+    reach = radius_km / EARTH_KM
+    outermost = F.greatest(F.abs(F.col("band") * reach), F.abs((F.col("band") + 1) * reach))
+    widest = F.asin(F.lit(math.sin(min(reach, math.pi / 2))) / F.cos(outermost))
+    cells = F.when(outermost + reach < math.pi / 2, F.greatest(F.floor(2 * math.pi / widest), F.lit(1))).otherwise(F.lit(1))
+    cell = lambda lon: F.pmod(F.floor((F.col(lon) + math.pi) / (2 * math.pi) * F.col("cells")), F.col("cells"))
     placed = locations.filter("lat is not null and lon is not null").select(
         "location_id", F.radians("lat").alias("lat"), F.radians("lon").alias("lon")) \
-        .withColumn("band", F.floor(F.col("lat") * EARTH_KM / radius_km))
-    other = placed.toDF("near", "near_lat", "near_lon", "band") \
-        .withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
+        .withColumn("band", F.floor(F.col("lat") * EARTH_KM / radius_km)).withColumn("cells", cells)
+    other = placed.drop("cells").toDF("near", "near_lat", "near_lon", "band") \
+        .withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)]))).withColumn("cells", cells) \
+        .withColumn("cell", F.explode(F.array_distinct(F.array(*[F.pmod(cell("near_lon") + i, F.col("cells")) for i in (-1, 0, 1)])))) \
+        .drop("cells")
     half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
     chord = half("lat", "near_lat") + F.cos("lat") * F.cos("near_lat") * half("lon", "near_lon")
-    return placed.join(other, "band").filter(F.col("location_id") != F.col("near")) \
+    return placed.withColumn("cell", cell("lon")).join(other, ["band", "cell"]).filter(F.col("location_id") != F.col("near")) \
         .filter(2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))) <= radius_km).select("location_id", "near").distinct()
 
 

@@ -43,7 +43,9 @@ def daily_order_value_stream(lines: DataFrame, target: str, checkpoint: str,
     table as version ``batch_id``, so windows keep updating as late lines arrive and a replayed
     batch rewrites the same version.
     """
-    unique = lines.withWatermark("ordered_at", lateness).dropDuplicatesWithinWatermark(list(LINE_KEY))
+    # An order dated in the future must not make those that follow late.
+    unique = lines.withColumn("event_time", F.least("ordered_at", F.current_timestamp())) \
+        .withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(list(LINE_KEY))
     spark = lines.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
