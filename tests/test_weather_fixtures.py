@@ -204,3 +204,17 @@ def test_field_paths_at_any_depth():
 def test_no_missed_runs_before_the_schedule_starts(spark, responses):
     places = spark.createDataFrame([(4699066, "Houston,US", True)], "location_id long, query string, enabled boolean")
     assert weather_checks.missed_runs(places, responses, start="2027-01-01 00:00:00+00:00").count() == 0
+
+
+def test_new_snapshots_start_no_process_per_folder(spark, responses, scratch):
+    """Spark's writer leaves a checksum file in every folder; folders made by the tasks have only the rows."""
+    later = responses.withColumn("requested_at", F.expr("requested_at + make_interval(0, 0, 0, 0, 0, 0, response_id % 7)"))
+    weather.snapshot_job(later, f"file:{scratch}/snap", f"file:{scratch}/q")
+    for kind in ("snap", "q"):
+        files = [f for _, _, names in os.walk(f"{scratch}/{kind}") for f in names]
+        assert files and all(f.startswith("part-") for f in files)
+    assert weather.read_snapshots(spark, f"{scratch}/snap").count() == 10
+    rejected = spark.read.parquet(f"{scratch}/q")
+    assert rejected.count() == responses.count() - 10 and rejected.filter("reject_reason IS NULL").count() == 0
+    weather.snapshot_job(later, f"file:{scratch}/snap", f"file:{scratch}/q")
+    assert weather.read_snapshots(spark, f"{scratch}/snap").count() == 10
