@@ -187,7 +187,8 @@ def location_climate_clusters(responses: DataFrame, locations: DataFrame, k: int
         F.avg("humidity").alias("mean_humidity"),
         F.avg("wind_speed").alias("mean_wind_speed"),
         F.stddev_pop("temperature_f").alias("temp_range_f"))
-    profile = profile.fillna(0.0, subset=["temp_range_f"])
+    # One row per location, read by every step of the fit: kept, so that the responses are parsed once.
+    profile = reliable_checkpoint(profile.fillna(0.0, subset=["temp_range_f"]))
     features = ["mean_temp_f", "mean_humidity", "mean_wind_speed", "temp_range_f"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_raw"),
