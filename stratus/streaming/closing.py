@@ -28,7 +28,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class DayClosing(StatefulProcessor):
     """Sums the lines of one region and sale day until the day closes; passes later ones on as corrections.
 
-    Lines seen are remembered for as long as a copy of them could still come through.
+    The state is one small record per open day, read and written once per batch.
     """
 
     def __init__(self, max_lag_days: int, allowance_ms: int):
@@ -36,8 +36,7 @@ class DayClosing(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.total = handle.getValueState("total", "lines long, amounts long, revenue double, published boolean, until long")
-        self.seen = handle.getMapState("seen", "file_name string, line_no int", "seen boolean")
+        self.total = handle.getValueState("total", "lines long, amounts long, revenue double, published boolean")
 
     def _closes_at(self, day) -> int:
         midnight = datetime(day.year, day.month, day.day, tzinfo=timezone.utc) + timedelta(days=self.max_lag_days + 1)
@@ -45,35 +44,29 @@ class DayClosing(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         region, day = key
-        closes = self._closes_at(day)
-        lines, amounts, revenue, published, until = self.total.get() or (0, 0, 0.0, False, closes + self.allowance_ms)
+        before = lines, amounts, revenue, published = self.total.get() or (0, 0, 0.0, False)
         for row in rows:
-            if self.seen.containsKey((row.file_name, row.line_no)):
-                continue
-            self.seen.updateValue((row.file_name, row.line_no), (True,))
-            until = max(until, row.event_ms)
             if row.in_time and not published:
                 lines, amounts, revenue = lines + 1, amounts + (row.amount is not None), revenue + (row.amount or 0.0)
             else:
                 yield Row(region=region, sale_date=day, lines=None, revenue=None, file_name=row.file_name, line_no=row.line_no,
                           landed_at=row.landed_at, amount=row.amount)
-        self.total.update((lines, amounts, revenue, published, until))
-        if lines and not published:
-            self.handle.registerTimer(closes - 1)  # timers fire once the watermark is past them
-        self.handle.registerTimer(until)
+        if lines > before[0]:
+            self.total.update((lines, amounts, revenue, published))
+            self.handle.registerTimer(self._closes_at(day) - 1)  # timers fire once the watermark is past them
+            self.handle.registerTimer(self._closes_at(day) + self.allowance_ms)  # no line in time can come through after that
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         state = self.total.get()
         if state is None:
             return
-        lines, amounts, revenue, published, until = state
-        if lines and not published:
-            self.total.update((lines, amounts, revenue, True, until))
+        lines, amounts, revenue, published = state
+        if not published:
+            self.total.update((lines, amounts, revenue, True))
             yield Row(region=key[0], sale_date=key[1], lines=lines, revenue=revenue if amounts else None, file_name=None,
                       line_no=None, landed_at=None, amount=None)
-        if expiredTimerInfo.getExpiryTimeInMs() >= until:
+        if expiredTimerInfo.getExpiryTimeInMs() >= self._closes_at(key[1]) + self.allowance_ms:
             self.total.clear()
-            self.seen.clear()
 
     def close(self) -> None:
         pass
@@ -93,11 +86,12 @@ def daily_revenue_close_stream(lines: DataFrame, out_path: str, corrections_path
     marked = lines.withColumn("event_time", event).withWatermark("event_time", f"{allowance_s} seconds")
     kept = marked.select(
         "region", parse_strict_date("sale_date").alias("sale_date"), parse_amount("total_amount").alias("amount"), "file_name",
-        "line_no", "landed_at", "event_time", F.unix_millis("event_time").alias("event_ms"),
+        "line_no", "landed_at", "event_time",
         F.expr("customer_name IS NOT NULL AND region IS NOT NULL AND total_amount IS NOT NULL").alias("complete")) \
         .filter(F.when(F.col("event_time").isNotNull(), F.col("complete") & F.col("sale_date").isNotNull())) \
         .withColumn("in_time", F.datediff(utc_date("landed_at"), "sale_date") <= max_lag_days)  # the filter must stay above the watermark
-    results = kept.groupBy("region", "sale_date").transformWithState(
+    # Spark's own state knows the lines seen, for as long as a copy of them could still come through.
+    results = kept.dropDuplicatesWithinWatermark(["file_name", "line_no"]).groupBy("region", "sale_date").transformWithState(
         DayClosing(max_lag_days, allowance_s * 1000), f"{CLOSED}, {CORRECTIONS.split(', ', 2)[2]}", "Append", "EventTime")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -114,9 +108,9 @@ def daily_revenue_close_stream(lines: DataFrame, out_path: str, corrections_path
 
 def read_closed_days(spark: SparkSession, path: str) -> DataFrame:
     """The published regions and days."""
-    return spark.read.parquet(path).select("region", "sale_date", "lines", "revenue")
+    return spark.read.schema(CLOSED).parquet(path).select("region", "sale_date", "lines", "revenue")
 
 
 def read_corrections(spark: SparkSession, path: str) -> DataFrame:
     """The lines that landed after their day had closed."""
-    return spark.read.parquet(path).drop("batch")
+    return spark.read.schema(CORRECTIONS).parquet(path).drop("batch")
