@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import run_stamp
 from stratus.operators.cleaning import dedup_by_key
-from stratus.operators.observations import REASON_COL, classify, flatten_observation, valid_responses
+from stratus.operators.observations import REASON_COL, classify, observation_columns, valid_responses
 from stratus.plans.weather import LOCATIONS, hourly_city_temperature, load_responses, read_snapshots
 from stratus.session import new_run_dir, reliable_checkpoint, session_setting
 from stratus.sinks import parquet_overwrite, raw_document_append, snapshot_csv
@@ -70,14 +70,19 @@ def strict_snapshot_job(responses: DataFrame, snapshot_path: str, failures_path:
     A run is a schedule period.  One successful fetch with an unusable body fails its whole run:
     none of its rows is written, and ``failures_path`` lists the responses to blame.
     """
-    tagged = classify(responses.withColumn("run", run_stamp(_period_start(_period(start, period_seconds), start, period_seconds)))) \
-        .persist()  # both outputs come from one parse
+    run = run_stamp(_period_start(_period(start, period_seconds), start, period_seconds))
+    valid = F.col(REASON_COL).isNull()
+    flat = observation_columns()
+    # Both outputs come from one parse.  Kept are the flat values, a fraction of the bodies' size, and only the bodies to report.
+    tagged = classify(responses).select(
+        run.alias("run"), "response_id", "location_id", "requested_at", "status", REASON_COL, F.when(~valid, F.col("body")).alias("body"),
+        *[F.when(valid, value).alias(name) for name, value in flat.items()]).persist()
     try:
-        bad = tagged.filter((F.col("status") == 200) & F.col(REASON_COL).isNotNull())
+        bad = tagged.filter((F.col("status") == 200) & ~valid)
         parquet_overwrite(bad.select("run", "response_id", "location_id", "requested_at", REASON_COL, "body"), failures_path)
         failed = responses.sparkSession.read.parquet(failures_path).select("run").distinct()
-        good = tagged.filter(F.col(REASON_COL).isNull()).join(failed, "run", "left_anti")
-        snapshot_csv(flatten_observation(good, stamp=F.col("run")), snapshot_path)
+        good = tagged.filter(valid).join(failed, "run", "left_anti")
+        snapshot_csv(good.select("response_id", F.col("run").alias("run_stamp"), *flat), snapshot_path)
     finally:
         tagged.unpersist()
 
