@@ -173,7 +173,11 @@ def run_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "snapshot_csv")
     flat = flatten_observation(valid_responses(load_responses(spark, tables_dir)))
     day_stamp = F.concat(F.substring("run_stamp", 1, 8), F.lit("_000000"))
-    snapshot_csv(flat.withColumn("run_stamp", day_stamp), out)
+    rows = flat.withColumn("run_stamp", day_stamp).persist()  # counted, then written
+    try:
+        snapshot_csv(rows, out)
+    finally:
+        rows.unpersist()
     return read_csv(spark, out)
 
 
