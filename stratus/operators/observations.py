@@ -49,14 +49,19 @@ def _text(value: Column) -> Column:
     return F.when(_is(value, "STRING"), F.try_variant_get(value, "$", "string"))
 
 
+def _computed_once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a column that is computed once per row, however often later steps read it."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_payload(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """Add the decoded body as struct column ``payload``.
 
     The parse sits in a generator (explode of a one-element array) so the optimizer cannot copy
     the ``from_json`` call into each later filter or projection: the plan holds exactly one
-    parse per row.  The body is parsed as the only member of an outer object: text after the end
-    of the document, which the parser would otherwise ignore, then breaks the syntax or adds a
-    member.  Text fields and the entries of ``weather`` are read with their JSON type, as the
+    parse per row.  So do the checks of JSON types, which would else be repeated for every field
+    read.  The body is parsed as the only member of an outer object: text after the end of the
+    document, which the parser would otherwise ignore, then breaks the syntax or adds a member.  Text fields and the entries of ``weather`` are read with their JSON type, as the
     parser would turn numbers into text; of ``weather`` only the first entry counts and is kept.
     The payload's corrupt-record field is set wherever the body is malformed.
     """
@@ -66,20 +71,20 @@ def parse_payload(responses: DataFrame, body_col: str = "body") -> DataFrame:
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     alone = F.coalesce(F.size(F.json_object_keys(wrapped)) == 1, F.lit(False))
-    one = responses.select("*", F.explode(F.array(F.struct(parsed.alias("p"), alone.alias("alone")))).alias(PAYLOAD_COL))
-    body, first = payload("p.it"), F.get(payload("p.it.weather"), 0)
-    texts = {"name": payload("p.it.name"), "country": payload("p.it.sys.country"),
+    one = _computed_once(responses, F.struct(parsed.alias("p"), alone.alias("alone")), "_parsed")
+    field = lambda path: F.col(f"_parsed.{path}")
+    body, sys, first = field("p.it"), field("p.it.sys"), F.get(field("p.it.weather"), 0)
+    texts = {"name": field("p.it.name"), "country": field("p.it.sys.country"),
              "main": F.try_variant_get(first, "$.main", "variant"), "description": F.try_variant_get(first, "$.description", "variant")}
     mistyped = reduce(lambda a, b: a | b, [_present(v) & ~_is(v, "STRING") for v in texts.values()], _present(first) & ~_is(first, "OBJECT"))
-    broken = payload(f"p.{schemas.CORRUPT_FIELD}").isNotNull() | ~payload("alone") | mistyped
+    broken = field(f"p.{schemas.CORRUPT_FIELD}").isNotNull() | ~field("alone") | mistyped
     condition = F.struct(_text(texts["main"]).alias("main"), _text(texts["description"]).alias("description"))
-    sys = payload("p.it.sys")
-    return one.withColumn(PAYLOAD_COL, F.when(body.isNotNull(), F.struct(
+    return _computed_once(one, F.when(body.isNotNull(), F.struct(
         _text(texts["name"]).alias("name"), *[body[f].alias(f) for f in ("timezone", "dt", "visibility")],
         F.when(sys.isNotNull(), F.struct(_text(texts["country"]).alias("country"), sys["sunrise"].alias("sunrise"), sys["sunset"].alias("sunset"))).alias("sys"),
         F.when(F.size(body["weather"]) > 0, F.array(condition)).alias("weather"),
         *[body[f].alias(f) for f in ("main", "wind", "clouds")],
-        F.when(broken, F.lit(MALFORMED)).alias(schemas.CORRUPT_FIELD))))
+        F.when(broken, F.lit(MALFORMED)).alias(schemas.CORRUPT_FIELD))), PAYLOAD_COL).drop("_parsed")
 
 
 #: Payload fields that an observation needs; ``weather`` stands for its first entry.
