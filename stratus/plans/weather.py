@@ -542,8 +542,11 @@ def run_snapshot_backfill(spark: SparkSession, tables_dir: str,
     if now is None:
         now = responses.agg(F.max("requested_at")).first()[0]
     out = new_run_dir(spark, "snapshot_backfill")
-    rows = snapshot_backfill(responses, start, now)
-    snapshot_csv(rows, out)
+    rows = snapshot_backfill(responses, start, now).persist()  # counted, then written
+    try:
+        snapshot_csv(rows, out)
+    finally:
+        rows.unpersist()
     return read_snapshots(spark, out)
 
 
