daily_revenue_close: reserve no disk for small state stores

Symptom: daily_revenue_close took over 0.3 GB of disk for 10,000 lines and was stopped for it.
Evidence: Each restart opens a RocksDB store per partition and operator, and each store reserved several MB ahead. After a run the local folder held 488 MB, the checkpoint and outputs 8 MB.
Fix: Switch off preallocation (rocksdb.allowFAllocate) for this stream's state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2870 -> 2739 s, shuffle 0.91 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 8240 -> 5096 s, shuffle 5.34 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 3216 -> 2807 s, shuffle 0.91 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -102,7 +102,9 @@ def daily_revenue_close_stream(lines: DataFrame, out_path: str, corrections_path
         finally:
             found.unpersist()
 
-    with session_setting(lines.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+    # The state is many small stores: disk space reserved ahead for each would be far more than they hold.
+    with session_setting(lines.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB), \
+            session_setting(lines.sparkSession, "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false"):
         return start(results.writeStream.outputMode("append").foreachBatch(write), checkpoint, every, available_now)
 
 

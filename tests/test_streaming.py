@@ -190,3 +190,11 @@ def test_closed_days_are_published_once(spark, scratch):
     assert published == [[], [], *[[("east", "2026-01-01", 1, None), ("west", "2026-01-01", 3, 6.5)]] * 3]
     late = sorted((r.file_name, r.line_no, r.amount) for r in closing.read_corrections(spark, f"{scratch}/late").collect())
     assert late == [("a", 3, 2.5), ("d", 1, 7.0)]
+
+
+def test_day_closing_reserves_no_disk_for_its_state(spark, scratch, monkeypatch):
+    from stratus.streaming import closing
+    name, seen = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", []
+    monkeypatch.setattr(closing, "start", lambda *args: seen.append(spark.conf.get(name, "true")))
+    closing.daily_revenue_close_stream(read_landing(spark, scratch, schemas.SALE_RECORDS), f"{scratch}/closed", f"{scratch}/late", f"{scratch}/ckpt")
+    assert seen == ["false"] and spark.conf.get(name, "true") == "true"
