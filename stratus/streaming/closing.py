daily_revenue_close: hand lines to Python as frames, not row by row

Symptom: Most CPU time of daily_revenue_close went into Python, and it grew with every line.
Evidence: Over 1.06 million lines the stage that keeps the sums ran 19 to 36 s of task time a batch with 1 to 3 s of JVM CPU; the rest was Python building a Row from nine columns for each line.
Fix: The sums per region and day are kept with transformWithStateInPandas, and columns that it doesn't need are dropped before its shuffle. Amounts are still added in the same order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2870 -> 2739 s, shuffle 0.91 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 8240 -> 5096 s, shuffle 5.34 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 3216 -> 2807 s, shuffle 0.91 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
@@ -42,29 +43,30 @@ class DayClosing(StatefulProcessor):
         midnight = datetime(day.year, day.month, day.day, tzinfo=timezone.utc) + timedelta(days=self.max_lag_days + 1)
         return int(midnight.timestamp() * 1000)
 
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        region, day = key
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         before = lines, amounts, revenue, published = self.total.get() or (0, 0, 0.0, False)
-        for row in rows:
-            if row.in_time and not published:
-                lines, amounts, revenue = lines + 1, amounts + (row.amount is not None), revenue + (row.amount or 0.0)
-            else:
-                yield Row(region=region, sale_date=day, lines=None, revenue=None, file_name=row.file_name, line_no=row.line_no,
-                          landed_at=row.landed_at, amount=row.amount)
+        for part in rows:
+            counted = part["in_time"] & (not published)
+            amount = part.loc[counted, "amount"]
+            lines, amounts = lines + len(amount), amounts + int(amount.count())
+            for value in amount.dropna().tolist():  # one after another: a sum by halves would differ in its last digits
+                revenue += value
+            if len(amount) < len(part):
+                yield part[~counted].drop(columns="in_time").assign(lines=None, revenue=None)
         if lines > before[0]:
             self.total.update((lines, amounts, revenue, published))
-            self.handle.registerTimer(self._closes_at(day) - 1)  # timers fire once the watermark is past them
-            self.handle.registerTimer(self._closes_at(day) + self.allowance_ms)  # no line in time can come through after that
+            self.handle.registerTimer(self._closes_at(key[1]) - 1)  # timers fire once the watermark is past them
+            self.handle.registerTimer(self._closes_at(key[1]) + self.allowance_ms)  # no line in time can come through after that
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         state = self.total.get()
         if state is None:
             return
         lines, amounts, revenue, published = state
         if not published:
             self.total.update((lines, amounts, revenue, True))
-            yield Row(region=key[0], sale_date=key[1], lines=lines, revenue=revenue if amounts else None, file_name=None,
-                      line_no=None, landed_at=None, amount=None)
+            yield pd.DataFrame({"region": [key[0]], "sale_date": [key[1]], "lines": [lines], "revenue": [revenue if amounts else None],
+                                "file_name": [None], "line_no": [None], "landed_us": [None], "amount": [None]})
         if expiredTimerInfo.getExpiryTimeInMs() >= self._closes_at(key[1]) + self.allowance_ms:
             self.total.clear()
 
@@ -91,14 +93,19 @@ def daily_revenue_close_stream(lines: DataFrame, out_path: str, corrections_path
         .filter(F.when(F.col("event_time").isNotNull(), F.col("complete") & F.col("sale_date").isNotNull())) \
         .withColumn("in_time", F.datediff(utc_date("landed_at"), "sale_date") <= max_lag_days)  # the filter must stay above the watermark
     # Spark's own state knows the lines seen, for as long as a copy of them could still come through.
-    results = kept.dropDuplicatesWithinWatermark(["file_name", "line_no"]).groupBy("region", "sale_date").transformWithState(
-        DayClosing(max_lag_days, allowance_s * 1000), f"{CLOSED}, {CORRECTIONS.split(', ', 2)[2]}", "Append", "EventTime")
+    fresh = kept.dropDuplicatesWithinWatermark(["file_name", "line_no"]).select(
+        "region", "sale_date", "file_name", "line_no", F.unix_micros("landed_at").alias("landed_us"), "amount", "in_time")
+    # Whole groups go to pandas; instants go as numbers, which no session time zone can shift.
+    results = fresh.groupBy("region", "sale_date").transformWithStateInPandas(
+        DayClosing(max_lag_days, allowance_s * 1000), f"{CLOSED}, file_name string, line_no int, landed_us long, amount double",
+        "Append", "EventTime")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         found = batch.withColumn("batch", F.lit(batch_id).cast("long")).persist()
         try:
             partitioned_overwrite(found.filter("lines IS NOT NULL").select("region", "sale_date", "lines", "revenue", "batch"), out_path, "batch")
-            partitioned_overwrite(found.filter("lines IS NULL").drop("lines", "revenue"), corrections_path, "batch")
+            late = found.filter("lines IS NULL").withColumn("landed_at", F.timestamp_micros("landed_us"))
+            partitioned_overwrite(late.select("region", "sale_date", "file_name", "line_no", "landed_at", "amount", "batch"), corrections_path, "batch")
         finally:
             found.unpersist()
 

@@ -198,3 +198,49 @@ def test_day_closing_reserves_no_disk_for_its_state(spark, scratch, monkeypatch)
     monkeypatch.setattr(closing, "start", lambda *args: seen.append(spark.conf.get(name, "true")))
     closing.daily_revenue_close_stream(read_landing(spark, scratch, schemas.SALE_RECORDS), f"{scratch}/closed", f"{scratch}/late", f"{scratch}/ckpt")
     assert seen == ["false"] and spark.conf.get(name, "true") == "true"
+
+
+def test_day_closing_keeps_odd_lines_and_instants(spark, scratch):
+    from stratus.streaming import closing
+    landing = f"{scratch}/landing"
+    last = dt.datetime(2026, 11, 1, 23, 30, tzinfo=dt.timezone.utc)  # the last half hour in which lines of 25 October are in time
+    repeated = dt.datetime(2026, 11, 1, 6, 30, tzinfo=dt.timezone.utc)  # 01:30 for the second time in New York
+
+    def line(name, number, landed, sale_date="2026-10-25", amount="2.5", region="west"):
+        return name, number, "Ann", region, sale_date, amount, landed
+
+    first = [line("a", 1, repeated), line("a", None, repeated, amount="x"), line(None, 3, repeated, region=""), line("a", 4, repeated, region=None),
+             line("a", 5, repeated, "2026-10-01"), line(None, None, repeated, "2026-10-01", "n/a"), line("a", 6, None)]
+    second = [line("b", 1, last + dt.timedelta(minutes=40), "2026-11-01")]  # closes 25 October
+    third = [line("c", 1, last, amount="7"), line("c", 2, last, region="east")]  # in time by their date, but one is published already
+    for part in (first, second, third):
+        _land(spark, part, schemas.SALE_RECORDS, landing)
+        source = read_landing(spark, landing, schemas.SALE_RECORDS)
+        closing.daily_revenue_close_stream(source, f"{scratch}/closed", f"{scratch}/late", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    closed = sorted((r.region, str(r.sale_date), r.lines, r.revenue) for r in closing.read_closed_days(spark, f"{scratch}/closed").collect())
+    assert closed == [("", "2026-10-25", 1, 2.5), ("east", "2026-10-25", 1, 2.5), ("west", "2026-10-25", 2, 2.5)]
+    late = closing.read_corrections(spark, f"{scratch}/late").selectExpr("file_name", "line_no", "unix_seconds(landed_at)", "amount").collect()
+    assert {tuple(r) for r in late} == {("a", 5, int(repeated.timestamp()), 2.5), (None, None, int(repeated.timestamp()), None), ("c", 1, int(last.timestamp()), 7.0)}
+
+
+def test_day_closing_sums_whole_frames():
+    import pandas as pd
+    from stratus.streaming.closing import DayClosing
+
+    class Total:
+        value = None
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    day = dt.date(2026, 1, 1)
+    closing, timers = DayClosing(7, 3_600_000), []
+    closing.total, closing.handle = Total(), type("Handle", (), {"registerTimer": staticmethod(timers.append)})
+    frame = pd.DataFrame({"region": "west", "sale_date": day, "file_name": "a", "line_no": [1, 2, 3], "landed_us": 0,
+                          "amount": [2.5, None, 4.0], "in_time": [True, True, False]})
+    late = pd.concat(closing.handleInputRows(("west", day), iter([frame, frame]), None))
+    assert closing.total.value == (4, 2, 5.0, False) and len(timers) == 2
+    assert list(late["line_no"]) == [3, 3] and late["lines"].isna().all()
