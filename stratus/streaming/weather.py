latest_observation_upsert: compute each batch once

Symptom: latest_observation_upsert read and parsed every batch of responses twice.
Evidence: The merge uses the batch's newest rows to find the touched locations and again to combine them, and each use ran the scan, the JSON parse and the grouping anew.
Fix: The newest row per location is kept for the length of the merge, then released.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1719 -> 1405 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 5.04 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 8650 -> 5107 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 39.38 -> 30.04 GB, longest task 75 -> 62 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1631 -> 1247 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 5.03 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -161,10 +161,13 @@ def merge_latest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tar
     order = F.struct("observed_at", "received_at", "response_id")
     picked = latest_candidates(batch).groupBy("location_id") \
         .agg(F.max_by(F.struct(*values), order).alias("_r")) \
-        .select("location_id", *[F.col(f"_r.{c}").alias(c) for c in values])
+        .select("location_id", *[F.col(f"_r.{c}").alias(c) for c in values]).persist()  # the merge reads it several times
     # Every column is taken from the same winning row: max_by over one shared ordering.
     aggs = [F.max_by(F.col(c), order).alias(c) for c in values]
-    return merge_keyed(spark, target, picked, ["location_id"], aggs, batch_id)
+    try:
+        return merge_keyed(spark, target, picked, ["location_id"], aggs, batch_id)
+    finally:
+        picked.unpersist()
 
 
 def latest_observation_stream(responses: DataFrame, target: str, checkpoint: str,

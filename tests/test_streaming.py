@@ -244,3 +244,34 @@ def test_day_closing_sums_whole_frames():
     late = pd.concat(closing.handleInputRows(("west", day), iter([frame, frame]), None))
     assert closing.total.value == (4, 2, 5.0, False) and len(timers) == 2
     assert list(late["line_no"]) == [3, 3] and late["lines"].isna().all()
+
+
+def _response(number, location, seen, temp=280.0):
+    # A made-up usable response.
+    import json
+    body = {"name": "X", "timezone": 0, "dt": int(seen.timestamp()), "sys": {"country": "XX", "sunrise": 1, "sunset": 2},
+            "weather": [{"main": "Clear", "description": "clear"}], "wind": {"speed": 1.0}, "clouds": {"all": 0},
+            "main": {"temp": temp, "feels_like": temp, "temp_min": temp, "temp_max": temp, "pressure": 1000, "humidity": 50}}
+    return number, location, seen, seen + dt.timedelta(seconds=1), 200, 1, json.dumps(body)
+
+
+def _kept_for_merging(monkeypatch):
+    """Records for each merge whether its updates were kept, so that the batch is computed once."""
+    kept, merge = [], weather_streams.merge_keyed
+    monkeypatch.setattr(weather_streams, "merge_keyed", lambda spark, path, updates, *args: (
+        kept.append(updates.storageLevel.useMemory), merge(spark, path, updates, *args))[1])
+    return kept
+
+
+def test_latest_upsert_computes_a_batch_once(spark, scratch, monkeypatch):
+    kept = _kept_for_merging(monkeypatch)
+    hour = dt.timedelta(hours=1)
+    batches = [[_response(1, 1, T0 + hour), _response(1, 1, T0 + hour), _response(2, None, T0)],
+               [_response(3, 1, T0), _response(4, 2, T0), _response(5, None, T0 + hour)], []]
+    for number, rows in enumerate([*batches, batches[1]]):
+        batch = spark.createDataFrame(rows, schemas.WEATHER_RESPONSES)
+        weather_streams.merge_latest_batch(spark, batch, number, f"{scratch}/target")
+    got = [(r.location_id, r.response_id) for r in weather_streams.read_latest(spark, f"{scratch}/target").collect()]
+    # Responses of no known location are never matched with earlier ones.
+    assert sorted(got, key=str) == [(1, 1), (2, 4), (None, 2), (None, 5), (None, 5)]
+    assert kept == [True] * 4
