@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stratus import schemas
 from stratus.operators.observations import REASON_COL, classify, flatten_observation, payload
 from stratus.plans.weather import LATEST_VALUES, latest_candidates, temperature_f
+from stratus.session import reliable_checkpoint
 from stratus.sinks import partitioned_overwrite
 from stratus.sinks.keyed import merge_keyed, read_version
 from stratus.streaming.common import start
@@ -105,7 +106,8 @@ def city_hourly_stream(responses: DataFrame, target: str, checkpoint: str,
     an observation dated in the future can't make the following ones late.  Repeated fetches of one observation are dropped within the
     watermark (``lateness`` behind the newest observation, longer than the longest delivery
     delay), then each micro-batch's new observations are counted and summed per (location, UTC
-    hour) and merged into the keyed target as version ``batch_id``.
+    hour) and merged into the keyed target as version ``batch_id``.  A batch's sums are first written to
+    the session's checkpoint folder; ``spark.cleaner.referenceTracking.cleanCheckpoints`` removes them.
     """
     valid = classify(responses).filter(F.col(REASON_COL).isNull())
     obs = valid.select("location_id", payload("dt").alias("dt"),
@@ -121,7 +123,8 @@ def city_hourly_stream(responses: DataFrame, target: str, checkpoint: str,
             F.count(F.lit(1)).alias("observations"), F.sum("temperature_f").alias("temp_sum")) \
             .select("location_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "observations", "temp_sum")
-        merge_keyed(spark, target, updates, ["location_id", "window_start"],
+        # The merge reads its updates several times, and each would run the stateful step above again.
+        merge_keyed(spark, target, reliable_checkpoint(updates), ["location_id", "window_start"],
                     [F.first("window_end").alias("window_end"),
                      F.sum("observations").alias("observations"),
                      F.sum("temp_sum").alias("temp_sum")], batch_id)

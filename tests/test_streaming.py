@@ -275,3 +275,20 @@ def test_latest_upsert_computes_a_batch_once(spark, scratch, monkeypatch):
     # Responses of no known location are never matched with earlier ones.
     assert sorted(got, key=str) == [(1, 1), (2, 4), (None, 2), (None, 5), (None, 5)]
     assert kept == [True] * 4
+
+
+def test_hourly_windows_compute_a_batch_once(spark, scratch, monkeypatch):
+    plans, merge = [], weather_streams.merge_keyed
+    monkeypatch.setattr(weather_streams, "merge_keyed", lambda spark, path, updates, *args: (
+        plans.append(updates._jdf.queryExecution().toString()), merge(spark, path, updates, *args)))
+    hour = dt.timedelta(hours=1)
+    batches = [[_response(1, 1, T0), _response(2, 1, T0), _response(3, None, T0)],
+               [_response(4, 1, T0 + hour / 2), _response(5, 1, T0), _response(6, None, T0 + hour / 2)]]
+    for rows in batches:
+        _land(spark, rows, schemas.WEATHER_RESPONSES, f"{scratch}/landing")
+        src = read_landing(spark, f"{scratch}/landing", schemas.WEATHER_RESPONSES)
+        weather_streams.city_hourly_stream(src, f"{scratch}/out", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    got = [(r.location_id, r.observations) for r in weather_streams.read_city_hourly(spark, f"{scratch}/out").collect()]
+    # Observations of no known location are never matched with earlier windows.
+    assert sorted(got, key=str) == [(1, 2), (None, 1), (None, 1)]
+    assert plans and not any("Aggregate" in plan for plan in plans)
